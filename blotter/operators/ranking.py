@@ -15,7 +15,7 @@ def running_totals(
 
     A window over a group would put the whole group into one task. Instead the rows are range-partitioned
     into slices, each slice's offset comes from the sums of the slices before it, and windows run within a
-    slice only. Group columns must not be null, and `order` must tell the rows of a group apart.
+    slice only. Group columns must not be null; rows that tie in `order` are added in any order.
     """
     # Range bounds are sampled anew on each evaluation; the checkpoint fixes them for both uses below.
     sliced = materialize(df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))

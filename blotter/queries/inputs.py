@@ -4,7 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.models.training_set import KEY, TrainingSet
+from blotter.operators.splits import apply_split
 from blotter.sources import schemas
+from blotter.sources.storage import stage
 from blotter.sources.tables import use_utc
 
 # When the standard raw export was taken.
@@ -30,3 +33,23 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table with its declared schema."""
     use_utc(spark)
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
+
+
+def sided_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled model rows with their stored side in `split`, null where the split doesn't list them."""
+    return apply_split(table(spark, data_dir, "model_rows"), table(spark, data_dir, "stored_split"), KEY)
+
+
+def train_and_test(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
+    """Both sides of the stored split, joined once and kept in the shared folder for the many reads to come."""
+    sided = stage(sided_rows(spark, data_dir).where("split IN ('train', 'test')"), "sided-rows")
+    return TrainingSet(sided.where("split = 'train'")), sided.where("split = 'test'")
+
+
+def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    return TrainingSet(stage(sided_rows(spark, data_dir).where("split = 'train'"), "training-rows"))
+
+
+def labelled_rows(spark: SparkSession, data_dir: str) -> TrainingSet:
+    """All model rows with a category, whatever their split."""
+    return TrainingSet(table(spark, data_dir, "model_rows").where("category IS NOT NULL"))
