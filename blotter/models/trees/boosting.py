@@ -12,7 +12,7 @@ a node's rows is an intersection of bitmaps.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 from typing import ClassVar
 
 import numpy as np
@@ -145,7 +145,7 @@ class _Booster:
 
 
 class _Grower:
-    """Chooses splits from summed histograms, which have a (hessian, gradient) pair per node and cell."""
+    """Chooses splits from the summed results of `_histograms`."""
 
     def __init__(self, bins: Bins, candidates: Sequence[BoostingParams], n_classes: int, seed: int) -> None:
         self.bins, self.n_classes, self.seed = bins, n_classes, seed
@@ -171,7 +171,7 @@ class _Grower:
 
     def measure(self, nodes: np.ndarray, round_no: int) -> Callable[["_Rows"], np.ndarray]:
         where = nodes["model"], nodes["label"], nodes["path"]
-        return partial(_histograms, self.bins.n_cells, round_no, self.params["row_share"], *where)
+        return partial(_histograms, self.bins, round_no, self.params["row_share"], *where)
 
     def grow(
         self, blocks: Blocks, nodes: np.ndarray, histograms: np.ndarray, round_no: int
@@ -180,7 +180,7 @@ class _Grower:
         feature_rank = np.random.default_rng([self.seed, round_no]).permutation(self.bins.width)
         n_features = np.maximum(1, self.params["feature_share"] * self.bins.width).astype(int)
         usable = np.append(feature_rank, self.bins.width)[self.bins.slot] < n_features[:, None]
-        nodes["value"] = self._value(nodes, histograms.sum(axis=1) / (self.bins.n_columns * _UNIT))
+        nodes["value"] = self._value(nodes, histograms[:, :, -1] / _UNIT)
 
         leaves, splits = [], []
         for depth in count():
@@ -209,21 +209,24 @@ class _Grower:
 
     def _choose_splits(self, nodes: np.ndarray, histograms: np.ndarray, usable: np.ndarray) -> np.ndarray:
         """Set each node's best `cell` and its `gain`, and return the derivative sums of its two sides."""
-        sums = np.ascontiguousarray(histograms.transpose(2, 0, 1)) / _UNIT
-        through = sums.cumsum(axis=2)
-        whole = through[:, :, -1:] / self.bins.n_columns
-        right = through.take(self.bins.last, axis=2) - through + sums
-        left = whole - right
-        l1, l2, lightest = (self._of(nodes, name)[:, None] for name in ("l1", "l2", "min_child_weight"))
-
-        def merit(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-            return np.maximum(np.abs(gradient) - l1, 0) ** 2 / (hessian + np.maximum(l2, 1e-12))
-
-        allowed = usable[nodes["model"]] & (np.minimum(left[0], right[0]) >= np.maximum(lightest, 1 / _UNIT))
-        merits = (merit(*left) + merit(*right)) * allowed
-        each, best = np.arange(len(nodes)), merits.argmax(axis=1)
-        nodes["cell"], nodes["gain"] = best, merits[each, best] - merit(*whole)[:, 0]
-        return np.stack([left[:, each, best].T, right[:, each, best].T], axis=1)
+        whole = histograms[:, :, -1:]
+        # Single precision is enough to rank the splits; the winner's gain is then taken in full.
+        left, right = (side.astype(np.float32) / _UNIT for side in (whole - histograms, histograms))
+        lightest = self._of(nodes, "min_child_weight").clip(min=1 / _UNIT).astype(np.float32)
+        allowed = usable[nodes["model"]] & (np.minimum(left[:, 0], right[:, 0]) >= lightest[:, None])
+        best = ((self._merit(nodes, left) + self._merit(nodes, right)) * allowed).argmax(axis=1)
+
+        right = np.take_along_axis(histograms, best[:, None, None], axis=2)
+        sums = np.concatenate([whole - right, right, whole], axis=2) / _UNIT
+        nodes["cell"] = best
+        nodes["gain"] = self._merit(nodes, sums) @ (1, 1, -1) * allowed[np.arange(len(nodes)), best]
+        return sums[:, :, :2].swapaxes(1, 2)
+
+    def _merit(self, nodes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """By how much the best penalised leaf value lowers the loss of rows with these derivative sums."""
+        l1, l2 = (self._of(nodes, name).astype(sums.dtype)[:, None] for name in ("l1", "l2"))
+        pull = np.maximum(np.abs(sums[:, 1]) - l1, 0) if l1.any() else sums[:, 1]
+        return pull * pull / (sums[:, 0] + np.maximum(l2, 1e-12))
 
     def _children(self, nodes: np.ndarray, sides: np.ndarray, depth: int) -> np.ndarray:
         children = np.stack([nodes, nodes], axis=1)
@@ -274,7 +277,7 @@ def _members(bitmaps: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _histograms(
-    n_cells: int,
+    bins: Bins,
     round_no: int,
     row_shares: np.ndarray,
     models: np.ndarray,
@@ -282,6 +285,7 @@ def _histograms(
     paths: np.ndarray,
     block: _Rows,
 ) -> np.ndarray:
+    """Per node, the summed hessians and gradients that each split sends right, and last those of all rows."""
     _, n_classes, n_rows = block.log_chances.shape
     sampled = np.packbits(~block.held & (uniforms(block.tickets, round_no) < row_shares[:, None]), axis=1)
     nodes, rows = _members(np.bitwise_and.reduce(block.bitmaps[paths], axis=1) & sampled[models], n_rows)
@@ -292,11 +296,15 @@ def _histograms(
     derivatives[:, 1] = np.rint(_UNIT * (chances - (block.labels[rows] == labels[nodes])))
 
     # Seen as one 64-bit number, a pair is added in one step; the positive hessian never carries over.
-    histograms = np.zeros((len(paths), n_cells, 2), np.int32)
-    sums, pairs, first_cell = histograms.view("<i8").ravel(), derivatives.view("<i8").ravel(), nodes * n_cells
+    pairs, first_cell = derivatives.view("<i8").ravel(), nodes * bins.n_cells
+    sums = np.zeros((len(paths), bins.n_cells), "<i8")
     for cells in block.cells_by_input:
-        np.add.at(sums, first_cell + cells[rows], pairs)
-    return histograms
+        np.add.at(sums.ravel(), first_cell + cells.take(rows), pairs)
+    sums[:, -1] = sums[:, bins.column == 0].sum(axis=1)
+    for start, stop in pairwise(bins.starts):
+        from_top = sums[:, start:stop][:, ::-1]
+        np.cumsum(from_top, axis=1, out=from_top)
+    return sums.view("<i4").reshape(len(paths), -1, 2).swapaxes(1, 2).copy()
 
 
 def _start_round(measure_roots: Callable[[_Rows], np.ndarray], block: _Rows) -> tuple:

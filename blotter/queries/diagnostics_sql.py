@@ -14,7 +14,7 @@ FROM (
     SELECT (count(*) OVER ())::INT AS n_classes, category AS smallest_class, count(*) AS smallest_rows,
         (SELECT 6 + count(DISTINCT (source_column, level)) - 4 FROM {levels_of(LABELLED)})::INT AS predictors
     FROM {LABELLED} GROUP BY category)
-ORDER BY smallest_rows, category LIMIT 1"""
+ORDER BY smallest_rows, smallest_class LIMIT 1"""
 
 DESIGN_MATRIX = f"""
 WITH fitted AS ({preprocessing(LABELLED, "stddev_samp")}),

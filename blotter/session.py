@@ -2,9 +2,10 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -39,11 +40,26 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs from threads, so that one fills the slots that another leaves idle.
 
-    The threads inherit the caller's job group and tags. Results come back in the order of `jobs`.
+    The threads inherit the caller's job group and tags. Results come back in the order of `jobs`. If one
+    fails or the caller is interrupted, the others are cancelled.
     """
+    context, tag = spark.sparkContext, f"blotter-{uuid.uuid4().hex}"
+
+    def run(job: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return job()
+
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        except BaseException:
+            started = [future for future in futures if not future.cancel()]
+            while wait(started, timeout=0.1).not_done:
+                context.cancelJobsWithTag(tag)
+            raise
+    return [future.result() for future in futures]
 
 
 def ship_library(spark: SparkSession) -> None:

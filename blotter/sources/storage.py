@@ -4,6 +4,7 @@ import tempfile
 import threading
 import uuid
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -77,6 +78,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Remove the files that checkpointing `rdd` wrote in this run, once nothing depends on them any more."""
+    if written := rdd.getCheckpointFile():
+        system, location = _locate(spark, written)
+        system.delete(location, True)
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a large table once, into Parquet in the shared folder, so that rereads prune and filter."""
     path = scratch_folder(df.sparkSession, purpose)

@@ -33,8 +33,7 @@ def keep_cleaned(spark: SparkSession, feed: Feed, table: str, as_of: datetime |
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        cleaned = clean_reports(batch, as_of or datetime.now())
-        merge_reports(cleaned.select(*schemas.CLEANED_INCIDENTS, "line_no"), table)
+        merge_reports(clean_reports(batch, as_of or datetime.now()), table)
 
     return feed.start(feed.read(spark, schemas.RAW_REPORTS).writeStream.foreachBatch(merge))
 
