@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at `path`, or only an empty folder."""
+    system, location = _locate(spark, path)
+    return not (system.exists(location) and system.listStatusIterator(location).hasNext())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, sorted."""
     system, location = _locate(spark, pattern)

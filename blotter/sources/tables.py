@@ -59,7 +59,7 @@ def current_files(spark: SparkSession, path: str) -> str | None:
     if complete := snapshots(spark, path):
         return complete[-1]
     begun = storage.glob(spark, f"{path}/{{{_SNAPSHOT}*,_temporary}}")
-    return path if storage.exists(spark, path) and not begun else None
+    return None if begun or storage.is_empty(spark, path) else path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

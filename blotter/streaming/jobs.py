@@ -60,13 +60,16 @@ def keep_monthly_counts(spark: SparkSession, feed: Feed, table: str) -> Streamin
     return feed.publish(dated.groupBy(month_start(), TARGET).agg(F.count("*").alias("incidents")), table)
 
 
-def append_predictions(spark: SparkSession, feed: Feed, table: str, model_path: str) -> StreamingQuery:
+def append_predictions(
+    spark: SparkSession, feed: Feed, table: str, model_path: str, key: str = KEY
+) -> StreamingQuery:
     """Classify model rows as they arrive with a saved model that scores row by row."""
     model = load_model(spark, model_path).model
     if isinstance(model, Forest):
         raise ValueError("Decision trees and forests score by a shuffle; apply them with the batch scoring job.")
-    scored = model.predict(feed.read(spark, schemas.MODEL_ROWS))
-    return feed.append(scored.select(KEY, "predicted", "confidence"), table)
+    schema = {key: "bigint"} | {name: schemas.MODEL_ROWS[name] for name in model.encoder.inputs}
+    scored = model.predict(feed.read(spark, schema))
+    return feed.append(scored.select(key, "predicted", "confidence"), table)
 
 
 def keep_metrics(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from blotter.queries import inputs
 from blotter.session import build_session
 
 
@@ -29,3 +30,18 @@ def small_tables():
 @pytest.fixture(scope="session")
 def medium_tables():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def train_and_test(spark, small_tables):
+    return inputs.train_and_test(spark, small_tables)
+
+
+@pytest.fixture(scope="session")
+def train(train_and_test):
+    return train_and_test[0]
+
+
+@pytest.fixture(scope="session")
+def held_out(train_and_test):
+    return train_and_test[1]

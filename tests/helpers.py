@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import numpy as np
 
 from blotter.operators.bounded import small_frame
 from blotter.queries.inputs import TABLES, table_path
@@ -27,6 +28,21 @@ def rows(df):
     return _sorted_rows(df.toArrow())
 
 
+def dense(encoder, df, classes, scaled=True):
+    """The features and label numbers of model rows, by rising key."""
+    encoded = encoder.encode(df, scaled).withColumn("features", encoder.dense()).orderBy("row_index").collect()
+    return np.array([row.features for row in encoded]), np.array([classes.index(row.category) for row in encoded])
+
+
+def probabilities(model, df):
+    return np.array(column(model.predict(df), "probabilities", "row_index"))
+
+
+def softmax(scores):
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 @contextmanager
 def configured(spark, settings):
     before = {key: spark.conf.get(key) for key in settings}
