@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.diagnostics.design import Design
-from blotter.models.arrays import design_matrix
+from blotter.models.arrays import SparseDesign
 from blotter.models.blocks import Block, Blocks
 from blotter.models.training_set import TrainingSet
 from blotter.operators.bounded import small_frame
@@ -70,5 +70,4 @@ class Collinearity:
 
 
 def _cross_products(width: int, block: Block) -> np.ndarray:
-    design = design_matrix(block.numbers, block.slots, width)
-    return design.T @ design
+    return SparseDesign(block.numbers, block.slots, width).cross_products(np.ones(len(block.labels)))

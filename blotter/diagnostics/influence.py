@@ -6,16 +6,17 @@ against the rest.
 
 import logging
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.diagnostics.design import Design, by_frequency
 from blotter.diagnostics.logit import maximize_likelihood
-from blotter.functions.literals import constant
 from blotter.functions.numbers import with_finite_numbers
+from blotter.models.arrays import matrix, nested_lists
 from blotter.models.blocks import Blocks
 from blotter.models.encoding import NUMBERS, SLOTS
 from blotter.settings import TARGET
@@ -41,27 +42,27 @@ def influential_rows(design: Design, blocks: Blocks, slots: Sequence[int] | None
     effects[[*slots, intercept]] = fit.coefficients[fit.free]
     covariance[np.ix_([*slots, intercept], [*slots, intercept])] = fit.covariance
 
-    # A row has one non-zero predictor per input, so its quadratic form is a short sum that stays in the JVM.
-    entries = [(str(i), f"{NUMBERS}[{i}]") for i in range(len(encoder.numbers))]
-    entries += [(f"{SLOTS}[{i}]", "1D") for i in range(len(encoder.levels))] + [(str(intercept), "1D")]
-    log_odds = " + ".join(f"{value} * _effects[{slot}]" for slot, value in entries)
-    spread = " + ".join(
-        f"{1 if a == b else 2} * {x} * {y} * _covariance[{a}][{b}]"
-        for (a, x), (b, y) in combinations_with_replacement(entries, 2)
-    )
-    model = {
-        "_effects": constant(effects.tolist(), "array<double>"),
-        "_covariance": constant(covariance.tolist(), "array<array<double>>"),
-        "_y": (F.col(TARGET) == chosen).cast("double"),
-    }
+    @F.arrow_udf("array<double>")
+    def project(numbers: pa.Array, hot: pa.Array) -> pa.Array:
+        return nested_lists(_log_odds_and_variance(effects, covariance, matrix(numbers), matrix(hot)))
+
+    # Declared non-deterministic so that Catalyst doesn't evaluate it once more for the filter below.
     measured = (
         encoder.encode(rows)
-        .withColumns(model)
-        # A generator keeps Catalyst from copying both long sums into every term of the filter below.
-        .selectExpr(*rows.columns, "_y", f"inline(array(struct({log_odds} AS _log_odds, {spread} AS _spread)))")
-        .selectExpr("*", "1 / (1 + exp(-_log_odds)) AS _p")
-        .selectExpr("*", "_p * (1 - _p) * _spread AS leverage")
+        .withColumns({"_fit": project.asNondeterministic()(NUMBERS, SLOTS), "_y": F.col(TARGET) == chosen})
+        .selectExpr("*", "1 / (1 + exp(-_fit[0])) AS _p", "_fit[1] AS _variance")
+        .selectExpr("*", "_p * (1 - _p) * _variance AS leverage")
     )
-    distance = f"try_divide(pow(_y - _p, 2) * _spread, {len(slots) + 1} * pow(1 - leverage, 2))"
+    distance = f"try_divide(pow(int(_y) - _p, 2) * _variance, {len(slots) + 1} * pow(1 - leverage, 2))"
     influence = measured.selectExpr(*rows.columns, f"{distance} AS cooks_distance", "leverage")
     return influence.where(F.col("cooks_distance") > 4 / data.n_rows)
+
+
+def _log_odds_and_variance(
+    effects: np.ndarray, covariance: np.ndarray, numbers: np.ndarray, slots: np.ndarray
+) -> np.ndarray:
+    """x'b and x'Vx of each row, summed over its non-zero predictors: one per input, and the intercept."""
+    entries = [*enumerate(numbers.T), *((hot, 1.0) for hot in slots.T), (-1, 1.0)]
+    log_odds = sum(x * effects[at] for at, x in entries)
+    variance = sum(x * y * covariance[a, b] for (a, x), (b, y) in product(entries, repeat=2))
+    return np.column_stack([log_odds, variance])

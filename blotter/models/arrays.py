@@ -1,5 +1,7 @@
 """Helpers for tasks that handle a batch of encoded rows with NumPy."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,13 +21,55 @@ def nested_lists(values: np.ndarray) -> pa.Array:
     return column
 
 
-def design_matrix(numbers: np.ndarray, slots: np.ndarray, width: int, dtype: type = np.float64) -> np.ndarray:
-    """The `width` features of encoded rows, followed by a column of ones in place of the spare slot."""
-    design = np.zeros((len(numbers), width + 1), dtype)
-    design[:, : numbers.shape[1]] = numbers
-    np.put_along_axis(design, slots, 1, axis=1)
-    design[:, width] = 1
-    return design
+def dense_features(numbers: np.ndarray, slots: np.ndarray, width: int, dtype: type) -> np.ndarray:
+    """All `width` features of encoded rows."""
+    features = np.zeros((len(numbers), width + 1), dtype)
+    features[:, : numbers.shape[1]] = numbers
+    np.put_along_axis(features, slots, 1, axis=1)
+    return features[:, :width]
+
+
+class SparseDesign:
+    """The matrix X of encoded rows' `width` features and a final intercept, without its many zeros.
+
+    The cost per row depends on the number of inputs, not on how many levels they have.
+    """
+
+    def __init__(self, numbers: np.ndarray, slots: np.ndarray, width: int) -> None:
+        self._size, self._slots = width + 1, slots.T.astype(np.intp, order="C")
+        self._dense = np.vstack([numbers.T, np.ones(len(numbers))])
+        self._dense_at = [*range(numbers.shape[1]), width]
+        # Each product of an indicator with a number or with a later indicator: its place in X'X and its value.
+        pairs = [(own, i, values) for own in self._slots for i, values in enumerate(self._dense[:-1])]
+        pairs += [(own, other, self._dense[-1]) for own, other in combinations(self._slots, 2)]
+        self._pair_at = np.array([own * self._size + other for own, other, _ in pairs], np.intp).ravel()
+        self._pair_values = np.array([values for _, _, values in pairs]).reshape(-1, len(numbers))
+
+    def scores(self, coefficients: np.ndarray) -> np.ndarray:
+        """Each row of `coefficients` times X transposed."""
+        by_slot = np.pad(coefficients[:, :-1], ((0, 0), (0, 1)))
+        return coefficients[:, self._dense_at] @ self._dense + by_slot.take(self._slots, axis=1).sum(axis=1)
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """X'w."""
+        sums = self._indicator_sums(weights)
+        sums[self._dense_at] = self._dense @ weights
+        return sums
+
+    def cross_products(self, weights: np.ndarray) -> np.ndarray:
+        """X' diag(w) X."""
+        half = np.zeros((self._size, self._size))
+        half.ravel()[:] = np.bincount(self._pair_at, (self._pair_values * weights).ravel(), half.size)
+        half[-1], half[:, -1] = 0, self._indicator_sums(weights)
+        products = half + half.T + np.diag(half[:, -1])
+        products[np.ix_(self._dense_at, self._dense_at)] = (self._dense * weights) @ self._dense.T
+        return products
+
+    def _indicator_sums(self, weights: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._size)
+        for slots in self._slots:
+            sums[:-1] += np.bincount(slots, weights, self._size)[:-1]
+        return sums
 
 
 def log_softmax(scores: np.ndarray, axis: int = 1) -> np.ndarray:

@@ -7,7 +7,7 @@ from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.evaluation.scores import likeliest
@@ -56,47 +56,9 @@ class Classifier(ABC):
         )
 
 
-@dataclass(frozen=True, eq=False)
-class AdditiveClassifier(Classifier):
-    """A model whose class scores are sums of one term per input, scored by generated JVM code.
-
-    A class's score is its `bias`, plus `weights` times the features, plus for each number `curvature` times
-    its squared distance from `centre`. All arrays have one row per class.
-    """
-
-    bias: np.ndarray
-    weights: np.ndarray
-    centre: np.ndarray
-    curvature: np.ndarray
-
-    def _terms(self) -> list[dict]:
-        weights = np.pad(self.weights, ((0, 0), (0, 1)))
-        parts = {"bias": self.bias, "weights": weights, "centre": self.centre, "curvature": self.curvature}
-        return [{name: part[c].tolist() for name, part in parts.items()} for c in range(len(self.classes))]
-
-    @classmethod
-    def score_each(cls, models: Sequence[Self], encoded: DataFrame) -> DataFrame:
-        encoder = models[0].encoder
-
-        def score(own: str) -> str:
-            terms = [f"{own}.bias", *(f"{own}.weights[{SLOTS}[{i}]]" for i in range(len(encoder.levels)))]
-            for i in range(len(encoder.numbers)):
-                distance = f"({NUMBERS}[{i}] - {own}.centre[{i}])"
-                terms.append(f"{own}.weights[{i}] * {NUMBERS}[{i}]")
-                terms.append(f"{own}.curvature[{i}] * {distance} * {distance}")
-            return " + ".join(terms)
-
-        # With the parameters as data, the generated code is the same for every model and is compiled once.
-        kind = "struct<bias:double,weights:array<double>,centre:array<double>,curvature:array<double>>"
-        all_terms = constant([model._terms() for model in models], f"array<array<{kind}>>")
-        scores = F.array(*[F.expr(score(f"_terms[{c}]")) for c in range(len(models[0].classes))])
-        paired = encoded.select("*", F.posexplode(all_terms).alias("candidate", "_terms"))
-        return paired.withColumn("scores", scores).drop("_terms")
-
-
 @dataclass(frozen=True, eq=False)
 class BatchClassifier(Classifier):
-    """A model too large for an expression, scored with NumPy on Arrow batches."""
+    """A model that scores each row by itself, with NumPy on Arrow batches."""
 
     @abstractmethod
     def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -113,3 +75,47 @@ class BatchClassifier(Classifier):
             return nested_lists(np.stack([scorer(*batch) for scorer in scorers], axis=1))
 
         return encoded.select("*", F.posexplode_outer(score(NUMBERS, SLOTS)).alias("candidate", "scores"))
+
+
+@dataclass(frozen=True, eq=False)
+class AdditiveClassifier(BatchClassifier):
+    """A model whose class scores are sums of one term per input, short enough to be scored in the JVM.
+
+    A class's score is its `bias`, plus `weights` times the features, plus for each number `curvature` times
+    its squared distance from `centre`. All arrays have one row per class.
+    """
+
+    bias: np.ndarray
+    weights: np.ndarray
+    centre: np.ndarray
+    curvature: np.ndarray
+
+    @property
+    def _weights_by_slot(self) -> np.ndarray:
+        return np.pad(self.weights, ((0, 0), (0, 1)))
+
+    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        return self._scores
+
+    def _scores(self, numbers: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        scores = self.bias[:, None] + self._weights_by_slot.take(slots.T, axis=1).sum(axis=1)
+        for i, x in enumerate(numbers.T):
+            scores += self.weights[:, [i]] * x + self.curvature[:, [i]] * (x - self.centre[:, [i]]) ** 2
+        return scores.T
+
+    def _score_column(self, c: int) -> Column:
+        terms = [f"{self.bias[c]}D"]
+        for i, (weight, centre, curvature) in enumerate(zip(self.weights[c], self.centre[c], self.curvature[c])):
+            terms += [f"{weight}D * {NUMBERS}[{i}]"] if weight else []
+            terms += [f"{curvature}D * pow({NUMBERS}[{i}] - {centre}D, 2)"] if curvature else []
+        by_slot = constant(self._weights_by_slot[c].tolist(), "array<double>")
+        indicators = (F.get(by_slot, F.col(SLOTS)[i]) for i in range(len(self.encoder.levels)))
+        return sum(indicators, F.expr(" + ".join(terms)))
+
+    @classmethod
+    def score_each(cls, models: Sequence[Self], encoded: DataFrame) -> DataFrame:
+        """One model becomes an expression; a search's many candidates are not worth compiling."""
+        if len(models) > 1:
+            return super().score_each(models, encoded)
+        scores = F.array(*map(models[0]._score_column, range(len(models[0].classes))))
+        return encoded.withColumns({"candidate": F.lit(0), "scores": scores})

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.models.arrays import design_matrix, log_softmax
+from blotter.models.arrays import dense_features, log_softmax
 from blotter.models.blocks import Block, Blocks
 from blotter.models.classifier import BatchClassifier
 from blotter.models.training_set import TrainingSet
@@ -125,7 +125,7 @@ def _initial_state(sizes: Sequence[int], seed: int) -> np.ndarray:
 
 def _scores(sizes: Sequence[int], weights: np.ndarray, numbers: np.ndarray, slots: np.ndarray) -> np.ndarray:
     *hidden, output = _layers(sizes, weights)
-    signal = design_matrix(numbers, slots, sizes[0], weights.dtype)[:, :-1]
+    signal = dense_features(numbers, slots, sizes[0], weights.dtype)
     for layer in hidden:
         signal = np.maximum(signal @ layer[:-1] + layer[-1], 0)
     return signal @ output[:-1] + output[-1]
@@ -138,7 +138,7 @@ def _pass(starts: list[tuple], seeds: tuple[int, int], block: Block) -> tuple:
     for params, sizes, state, steps in starts:
         scores, truth = _scores(sizes, state[0], block.numbers[held], block.slots[held]), block.labels[held]
         val_loss = -log_softmax(scores)[np.arange(len(truth)), truth].sum(dtype=np.float64)
-        features = design_matrix(block.numbers[fitted], block.slots[fitted], sizes[0], np.float32)[:, :-1]
+        features = dense_features(block.numbers[fitted], block.slots[fitted], sizes[0], np.float32)
         random = np.random.default_rng([*seeds, int(block.tickets[0]) % 2**64])
         state, steps, loss = _epoch(params, sizes, state.copy(), steps, features, block.labels[fitted], random)
         trained = (state * len(features), steps * len(features), loss)

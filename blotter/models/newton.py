@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from blotter.models.arrays import design_matrix, log_softmax
+from blotter.models.arrays import SparseDesign, log_softmax
 from blotter.models.blocks import Block, Blocks
 from blotter.operators.bounded import TooLarge
 
@@ -73,22 +73,21 @@ def descend(blocks: Blocks, descents: Sequence[Descent], outcomes: np.ndarray |
 
 
 def _measure(trials: list[np.ndarray], outcomes: np.ndarray | None, block: Block) -> list[Derivatives]:
-    design = design_matrix(block.numbers, block.slots, trials[0].shape[1] - 1)
+    design = SparseDesign(block.numbers, block.slots, trials[0].shape[1] - 1)
     labels = block.labels if outcomes is None else outcomes[block.labels]
     return [_derivatives(design, labels, coefficients) for coefficients in trials]
 
 
-def _derivatives(design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> Derivatives:
+def _derivatives(design: SparseDesign, labels: np.ndarray, coefficients: np.ndarray) -> Derivatives:
     n_classes, n_terms = coefficients.shape
-    log_chances = log_softmax(coefficients @ design.T, axis=0)
+    log_chances = log_softmax(design.scores(coefficients), axis=0)
     chances = np.exp(log_chances)
     truth = labels == np.arange(n_classes)[:, None]
     hessian = np.zeros((n_classes, n_terms, n_classes, n_terms))
     for a, b in combinations(range(n_classes), 2):
-        weighted = design * np.sqrt(chances[a] * chances[b])[:, None]
-        shared = weighted.T @ weighted
+        shared = design.cross_products(chances[a] * chances[b])
         hessian[a, :, b] = hessian[b, :, a] = -shared
         hessian[a, :, a] += shared
         hessian[b, :, b] += shared
-    gradient = ((chances - truth) @ design).ravel()
+    gradient = np.concatenate([design.sums(residuals) for residuals in chances - truth])
     return Derivatives(-log_chances[truth].sum(), gradient, hessian.reshape(gradient.size, gradient.size))

@@ -34,11 +34,11 @@ class Bins:
         self.is_number = self.slot < len(self.cuts)
 
     def cells_of(self, numbers: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The cells of unscaled encoded rows, as a matrix of rows by inputs."""
+        """The cells of unscaled encoded rows, as a matrix of inputs by rows."""
         binned = [start + np.searchsorted(cuts, x) for start, cuts, x in zip(self.starts, self.cuts, numbers.T)]
-        return np.column_stack([*binned, slots + (self.starts[-1] - len(self.cuts))]).astype(np.uint16)
+        return np.array([*binned, *(slots.T + (self.starts[-1] - len(self.cuts)))], np.uint16)
 
     def goes_right(self, splits: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Whether each of `rows`, which index into `cells`, goes right at its entry in `splits`."""
-        own = cells.ravel()[rows * self.n_columns + self.column[splits]]
-        return (own >= splits) & (own <= self.last[splits])
+        own = cells.take((self.column * cells.shape[1]).take(splits) + rows)
+        return (own >= splits) & (own <= self.last.take(splits))

@@ -249,15 +249,15 @@ class _Rows:
     tickets: np.ndarray
     labels: np.ndarray
     held: np.ndarray
-    cells_by_input: np.ndarray
+    cells: np.ndarray
     bitmaps: np.ndarray
     log_chances: np.ndarray
 
 
 def turns_taken(bins: Bins, cells: np.ndarray) -> np.ndarray:
     """For each turn and row, whether the row takes it."""
-    right = bins.goes_right(np.arange(bins.n_cells)[:, None], cells, np.arange(len(cells)))
-    taken = np.ones((2 * bins.n_cells + 1, len(cells)), bool)
+    right = bins.goes_right(np.arange(bins.n_cells)[:, None], cells, np.arange(cells.shape[1]))
+    taken = np.ones((2 * bins.n_cells + 1, cells.shape[1]), bool)
     taken[1::2], taken[2::2] = ~right, right
     return taken
 
@@ -265,8 +265,8 @@ def turns_taken(bins: Bins, cells: np.ndarray) -> np.ndarray:
 def _prepare(bins: Bins, n_models: int, n_classes: int, block: Block) -> _Rows:
     cells = bins.cells_of(block.numbers, block.slots)
     bitmaps = np.packbits(turns_taken(bins, cells), axis=1)
-    undecided = np.full((n_models, n_classes, len(cells)), -np.log(n_classes), np.float32)
-    return _Rows(block.tickets, block.labels, block.held, cells.T.copy(), bitmaps, undecided)
+    undecided = np.full((n_models, n_classes, len(block.labels)), -np.log(n_classes), np.float32)
+    return _Rows(block.tickets, block.labels, block.held, cells, bitmaps, undecided)
 
 
 def _members(bitmaps: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -298,7 +298,7 @@ def _histograms(
     # Seen as one 64-bit number, a pair is added in one step; the positive hessian never carries over.
     pairs, first_cell = derivatives.view("<i8").ravel(), nodes * bins.n_cells
     sums = np.zeros((len(paths), bins.n_cells), "<i8")
-    for cells in block.cells_by_input:
+    for cells in block.cells:
         np.add.at(sums.ravel(), first_cell + cells.take(rows), pairs)
     sums[:, -1] = sums[:, bins.column == 0].sum(axis=1)
     for start, stop in pairwise(bins.starts):

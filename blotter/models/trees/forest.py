@@ -204,7 +204,7 @@ def _samples(
         for tree, splitter in splitters.items():
             at, draws = router.route(tree, cells), splitter.draws(tickets)
             if len(kept := np.flatnonzero(wanted[at] & (draws > 0))):
-                yield splitter, router.keys[at[kept]], cells.take(kept, axis=0), labels[kept], draws[kept]
+                yield splitter, router.keys[at[kept]], cells.take(kept, axis=1), labels[kept], draws[kept]
 
 
 def _count_rows(
@@ -233,7 +233,7 @@ def _place_training_rows(
 
 def _grow_subtree(splitters: Mapping[int, Splitter], rows: pa.Table) -> pa.Table:
     root = rows["subtree"][0].as_py()
-    sample = _unpacked(rows["cells"]), rows["label"].to_numpy(), rows["draws"].to_numpy().astype(np.float64)
+    sample = _unpacked(rows["cells"]), rows["label"].to_numpy(), rows["draws"].to_numpy()
     return _node_table(root, splitters[root // TREE_STRIDE].grow(root, *sample))
 
 
@@ -244,15 +244,15 @@ def _node_table(subtree: int, decisions: Decisions) -> pa.Table:
 
 def _packed(cells: np.ndarray) -> pa.Array:
     """Each row's cells as one binary value, which takes a quarter of the shuffle space of separate columns."""
-    kind = pa.binary(cells.shape[1] * cells.itemsize)
-    return pa.Array.from_buffers(kind, len(cells), [None, pa.py_buffer(cells.tobytes())]).cast(pa.binary())
+    kind, content = pa.binary(len(cells) * cells.itemsize), pa.py_buffer(cells.T.copy())
+    return pa.Array.from_buffers(kind, cells.shape[1], [None, content]).cast(pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
     size = len(column[0].as_py())
     values = column.combine_chunks().cast(pa.binary(size))
     cells = np.frombuffer(values.buffers()[1], np.uint16, len(values) * size // 2, values.offset * size)
-    return cells.reshape(len(values), -1)
+    return cells.reshape(len(values), -1).T.copy()
 
 
 def _votes(models: Sequence[Forest], trees: range, rows: DataFrame, n_scored: int) -> DataFrame:

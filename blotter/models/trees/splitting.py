@@ -23,7 +23,7 @@ _DRAWS_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(
 
 @dataclass(frozen=True)
 class TreeParams:
-    """One tree on all rows or, if `randomised`, trees on bootstrap samples that try √features per split."""
+    """One tree on all rows or, if `randomised`, trees on bootstrap samples that try a few features per split."""
 
     trees: int = 1
     randomised: bool = False
@@ -87,14 +87,16 @@ class Splitter:
     def count(self, nodes: np.ndarray, cells: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> Histogram:
         """Count rows by node, cell and class. `nodes` numbers each row's node from 0 without gaps."""
         n_cells, n_classes = self.bins.n_cells, len(self.class_weights)
-        places = (nodes * n_cells)[:, None] + cells
+        places = nodes * n_cells + cells
         occupied = np.zeros((nodes.max() + 1) * n_cells, bool)
-        occupied[places] = True
+        occupied[places.ravel()] = True
         entries = np.flatnonzero(occupied)
         entry_at = np.empty(len(occupied), np.int32)
         entry_at[entries] = np.arange(len(entries), dtype=np.int32)
-        targets = entry_at[places] + (labels.astype(np.int64) * len(entries))[:, None]
-        counts = np.bincount(targets.ravel(), draws.repeat(cells.shape[1]), n_classes * len(entries))
+        counts, class_start = np.zeros(n_classes * len(entries)), labels.astype(np.int64) * len(entries)
+        weights = draws.astype(np.float64)
+        for of_input in places:
+            np.add.at(counts, class_start + entry_at.take(of_input), weights)
         node = entries // n_cells
         return Histogram(node, entries - node * n_cells, counts.reshape(n_classes, -1))
 
@@ -146,7 +148,7 @@ class Splitter:
             moving = np.flatnonzero(is_split[nodes])
             nodes = nodes[moving]
             nodes = 2 * (is_split.cumsum() - 1)[nodes] + self.bins.goes_right(level.cell[nodes], cells, moving)
-            cells, labels, draws = cells.take(moving, axis=0), labels[moving], draws[moving]
+            cells, labels, draws = cells.take(moving, axis=1), labels[moving], draws[moving]
             keys = (left_child(keys[is_split])[:, None] + (0, 1)).ravel()
         return Decisions(*map(np.concatenate, zip(*levels)))
 
@@ -155,7 +157,7 @@ class Splitter:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Put each node's features in random order; return the entries to try and their place in it.
 
-        A randomised tree tries the first √features, or the first that varies if none of those does.
+        Of n features a randomised tree tries the first sqrt(n), or the first that varies if none of those does.
         """
         node, width = histogram.node[entries], self.bins.width
         order = scramble(scramble(keys % TREE_STRIDE, self.salt)[:, None], np.arange(width))
@@ -193,7 +195,7 @@ class Router:
     def route(self, tree: int, cells: np.ndarray, stops: np.ndarray | bool = False) -> np.ndarray:
         """For each row, the position in `keys` of the first leaf, or node marked in `stops`, on its way."""
         passes = (self.splits != LEAF) & ~np.asarray(stops)
-        at = np.full(len(cells), np.searchsorted(self.keys, tree * TREE_STRIDE + 1))
+        at = np.full(cells.shape[1], np.searchsorted(self.keys, tree * TREE_STRIDE + 1))
         moving = np.flatnonzero(passes[at])
         while len(moving):
             here = at[moving]

@@ -5,18 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.sources.storage import materialize
+from blotter.sources.storage import materialize, materialize_counted
+
+MAX_WINDOW_ROWS = 250_000
 
 
 def running_totals(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Sequence[str],
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add `running_<amount>`, the sum up to and including the row, and `total_<amount>`, its group's sum.
 
-    A window over a group would put the whole group into one task. Instead the rows are range-partitioned
-    into slices, each slice's offset comes from the sums of the slices before it, and windows run within a
-    slice only. Group columns must not be null; rows that tie in `order` are added in any order.
+    A window over a group puts the whole group into one task, so it is used only if `df`, typically a table
+    of counts, proves small. Otherwise the rows are range-partitioned into slices, each slice's offset comes
+    from the sums of the slices before it, and windows run within a slice only.
+
+    Group columns must not be null; rows that tie in `order` are added in any order. Pass `n_rows` if `df` is
+    materialized and counted already.
     """
+    if n_rows is None:
+        df, n_rows = materialize_counted(df)
+    if n_rows > MAX_WINDOW_ROWS:
+        return _running_totals_by_slice(df, groups, order, amounts)
+    ordered = Window.partitionBy(*groups).orderBy(*order)
+    frames = {
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        "running": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+    }
+    return df.withColumns(
+        {f"{name}_{amount}": F.sum(amount).over(frame) for name, frame in frames.items() for amount in amounts}
+    )
+
+
+def _running_totals_by_slice(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
     # Range bounds are sampled anew on each evaluation; the checkpoint fixes them for both uses below.
     sliced = materialize(df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*groups, "_slice"]

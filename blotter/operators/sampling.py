@@ -1,76 +1,83 @@
 """Random samples of an exact size, drawn without sorting or shuffling the table.
 
-Each row gets a lottery ticket from its key. Drawing k rows of a stratum means finding its k-th smallest
-ticket: a histogram of the tickets' leading bits tells which bucket holds it, and only that bucket is ranked.
-Membership is then a comparison per row, whatever share of the table a stratum holds.
+Each row gets a lottery ticket from its key, and drawing k rows of a stratum means finding its k-th smallest
+ticket. Tickets are uniform, so among m rows that one lies in a known bracket of at most 9 * sqrt(m) + 100
+tickets, and only those are ranked. Membership is then a comparison per row, however large a stratum is.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.lottery import ticket
-from blotter.operators.bounded import broadcast_if_small, collect_bounded, small_frame
+from blotter.operators.bounded import collect_bounded, small_frame
 from blotter.settings import SEED
-from blotter.sources.storage import materialize
 
 MAX_STRATA = 100_000
-_BUCKET_BITS = 16
+_LOWEST_TICKET, _HIGHEST_TICKET = -(2**63), 2**63 - 1
 
 # From the sizes of all strata to the sizes of the nested draws to make in each.
 Quotas = Callable[[list[int]], list[list[int]]]
 
 
 def draw(df: DataFrame, strata: Sequence[str], tickets: Column, quotas: Quotas) -> DataFrame:
-    """Make nested random draws from each stratum.
+    """Make nested random draws from each stratum. The keys behind `tickets` must be unique.
 
     Adds `drawn`, the number of its stratum's draws that a row is in, and `stratum_rows`, the stratum's size.
-    Sizes are exact as long as the keys behind `tickets` are unique.
     """
+    spark = df.sparkSession
     stratum = F.struct(*strata) if strata else F.struct(F.lit(0).alias("everything"))
     rows = df.withColumns({"_stratum": stratum, "_ticket": tickets})
-    bucketed = rows.selectExpr("_stratum", "_ticket", f"shiftright(_ticket, {64 - _BUCKET_BITS}) AS bucket")
-    histogram = materialize(bucketed.groupBy("_stratum", "bucket").count())
-
-    wanted = _wanted_ranks(histogram, quotas)
-    rank_in_bucket = F.row_number().over(Window.partitionBy("_stratum", "draw_no").orderBy("_ticket"))
-    last_tickets = (
-        bucketed.join(broadcast_if_small(_buckets_holding(histogram, wanted)), ["_stratum", "bucket"])
-        .withColumn("is_last", rank_in_bucket == F.col("rank_in_bucket"))
-        .where("is_last")
-        .groupBy("_stratum")
-        .agg(F.collect_list("_ticket").alias("_last"))
+    sizes = collect_bounded(rows.groupBy("_stratum").count().orderBy("_stratum"), MAX_STRATA, "strata")
+    wanted = [(*found, rank) for found, ranks in zip(sizes, quotas([size for _, size in sizes])) for rank in ranks]
+
+    last_tickets = defaultdict(list)
+    whole = [(name, _HIGHEST_TICKET) for name, size, rank in wanted if rank >= size]
+    for name, last in whole + _tickets_at(rows, [entry for entry in wanted if 0 < entry[2] < entry[1]]):
+        last_tickets[name].append(last)
+    schema = rows.selectExpr("_stratum", "0L AS stratum_rows", "array(0L) AS _last").schema
+    limits = small_frame(spark, [(name, size, last_tickets[name]) for name, size in sizes], schema)
+    most_draws = max(map(len, last_tickets.values()), default=0)
+    drawn = " + ".join(f"IF(_ticket <= get(_last, {i}), 1, 0)" for i in range(most_draws)) or "0"
+    return rows.join(F.broadcast(limits), "_stratum").select(
+        *df.columns, F.expr(drawn).alias("drawn"), "stratum_rows"
     )
-    limits = broadcast_if_small(wanted.drop("ranks").join(last_tickets, "_stratum", "left"))
-    drawn = F.zeroifnull(F.array_size(F.filter("_last", lambda last: F.col("_ticket") <= last)))
-    return rows.join(limits, "_stratum").select(*df.columns, drawn.alias("drawn"), "stratum_rows")
-
-
-def _wanted_ranks(histogram: DataFrame, quotas: Quotas) -> DataFrame:
-    sizes = histogram.groupBy("_stratum").agg(F.sum("count").alias("stratum_rows"))
-    found = collect_bounded(sizes.orderBy("_stratum"), MAX_STRATA, "strata")
-    ranks = quotas([size for _, size in found])
-    schema = sizes.withColumn("ranks", F.array("stratum_rows")).schema
-    return small_frame(histogram.sparkSession, [(*row, cuts) for row, cuts in zip(found, ranks)], schema)
-
-
-def _buckets_holding(histogram: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each wanted rank, its bucket and its rank there. The window spans at most 2**16 counts."""
-    before = F.sum("count").over(Window.partitionBy("_stratum").orderBy("bucket")) - F.col("count")
-    ranks = wanted.select("_stratum", F.posexplode("ranks").alias("draw_no", "rank"))
-    return (
-        histogram.withColumn("before", before)
-        .join(ranks, "_stratum")
-        .where("rank > before AND rank <= before + count")
-        .selectExpr("_stratum", "bucket", "draw_no", "rank - before AS rank_in_bucket")
+
+
+def _bracket(size: int, rank: int) -> list[int]:
+    """Bounds of the rank-th smallest of `size` tickets; by Bernstein's inequality they fail once in 10**17."""
+    margin = 9 * math.sqrt(rank * (size - rank) / size) + 50
+    bounds = (_LOWEST_TICKET + int(2**64 * position / size) for position in (rank - margin, rank + margin))
+    return [min(max(bound, _LOWEST_TICKET), _HIGHEST_TICKET) for bound in bounds]
+
+
+def _tickets_at(rows: DataFrame, wanted: list[tuple[Row, int, int]]) -> list[tuple[Row, int]]:
+    """For each (stratum, size, rank), the stratum and its ticket of that rank."""
+    if not wanted:
+        return []
+    schema = rows.selectExpr("_stratum", "0 AS draw_no", "0L AS rank", "0L AS low", "0L AS high").schema
+    brackets = [(name, no, rank, *_bracket(size, rank)) for no, (name, size, rank) in enumerate(wanted)]
+    # Tickets below a bracket are only counted, as if all were at its lower bound.
+    counts = (
+        rows.join(F.broadcast(small_frame(rows.sparkSession, brackets, schema)), "_stratum")
+        .where("_ticket <= high")
+        .groupBy("draw_no", "rank", "low", F.greatest("_ticket", "low").alias("ticket"))
+        .count()
     )
+    ranked = counts.withColumn("through", F.sum("count").over(Window.partitionBy("draw_no").orderBy("ticket")))
+    found = dict(ranked.where("through = rank").select("draw_no", "ticket").collect())
+    if len(found) < len(wanted):
+        raise ValueError("Cannot draw an exact sample, because the key column has repeated values.")
+    return [(name, found[no]) for no, (name, _, _) in enumerate(wanted)]
 
 
 def uniform_sample(df: DataFrame, key: str, size: int, purpose: str, seed: int = SEED) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, each with the same chance."""
-    drawn = draw(df, [], ticket(key, purpose, seed), lambda sizes: [[min(size, rows)] for rows in sizes])
+    drawn = draw(df, [], ticket(key, purpose, seed), lambda sizes: [[size] for _ in sizes])
     return drawn.where("drawn = 1").select(*df.columns)
 
 

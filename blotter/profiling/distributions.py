@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from blotter.functions import incident
 from blotter.functions.numbers import percent
 from blotter.operators.bounded import broadcast_if_small, small_frame
-from blotter.operators.quantiles import exact_quantiles, stack, value_counts, with_quantiles
+from blotter.operators.quantiles import stack, value_counts, with_quantiles
 from blotter.profiling.columns import measured_columns
 from blotter.settings import TARGET
-from blotter.sources.storage import materialize
 
 _QUARTILES = ("quantiles[1] AS q1", "quantiles[2] AS median", "quantiles[3] AS q3")
 
@@ -26,23 +25,19 @@ def age_histogram(incidents: DataFrame, bin_counts: Sequence[int] = (40, 60)) ->
 
     Bins include their lower edge, and the last also its upper. A single age gets a range of width 1.
     """
-    ages = materialize(value_counts(incidents, {"vict_age": incident.known_age()}))
-    span = (
-        exact_quantiles(ages, ["column_name"], parts=2)
-        .selectExpr("*", "IF(quantiles[0] = quantiles[2], 0.5D, 0D) AS margin")
-        .selectExpr(
-            "column_name",
-            "quantiles[0] - margin AS lo",
-            "quantiles[2] + margin AS hi",
-            "quantiles[1] AS median_age",
-        )
+    counts = value_counts(incidents, {"vict_age": incident.known_age()})
+    ages = (
+        with_quantiles(counts, ["column_name"], parts=2)
+        .selectExpr("*", "IF(quantiles[0] = quantiles[2], 0.5D, 0D) AS margin", "quantiles[1] AS median_age")
+        .selectExpr("*", "quantiles[0] - margin AS lo", "quantiles[2] + margin AS hi")
+        .withColumn("bins", F.explode(F.lit(list(bin_counts))))
     )
-    layouts = materialize(span.withColumn("bins", F.explode(F.lit(list(bin_counts)))))
-    filled = ages.join(F.broadcast(layouts), "column_name").selectExpr(
-        *layouts.columns, "int(least(floor(bins * (value - lo) / (hi - lo)), bins - 1)) AS bin_no", "count"
+    layout = ["bins", "lo", "hi", "median_age"]
+    filled = ages.selectExpr(*layout, "int(least(floor(bins * (value - lo) / (hi - lo)), bins - 1))", "count")
+    every_bin = ages.where("value = quantiles[0]").selectExpr(
+        *layout, "explode(sequence(0, bins - 1)) AS bin_no", "0L AS count"
     )
-    empty = layouts.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin_no", "0L AS count")
-    histogram = filled.union(empty).groupBy(*layouts.columns, "bin_no").agg(F.sum("count").alias("incidents"))
+    histogram = every_bin.union(filled).groupBy(*layout, "bin_no").agg(F.sum("count").alias("incidents"))
     return histogram.selectExpr(
         "bins",
         "bin_no",

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.models.training_set import KEY, TrainingSet
 from blotter.operators.splits import apply_split
+from blotter.session import configure
 from blotter.sources import schemas
 from blotter.sources.storage import stage
-from blotter.sources.tables import use_utc
 
 # When the standard raw export was taken.
 AS_OF = datetime(2025, 1, 1)
@@ -31,7 +31,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table with its declared schema."""
-    use_utc(spark)
+    configure(spark)
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 

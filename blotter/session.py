@@ -17,9 +17,15 @@ from blotter.sources import storage
 
 T = TypeVar("T")
 
+RUNTIME_SETTINGS = {
+    # Incident times are wall-clock times without a zone; in UTC no date shifts and no hour is skipped.
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM only interprets methods above this size, ten times slower. Parsing and scoring can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 SESSION_DEFAULTS = {
+    **RUNTIME_SETTINGS,
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -37,6 +43,12 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def configure(spark: SparkSession) -> None:
+    """Apply the `RUNTIME_SETTINGS` to a session made elsewhere. Every reader of the library does so."""
+    for name, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs from threads, so that one fills the slots that another leaves idle.
 

@@ -5,7 +5,8 @@ import threading
 import uuid
 
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -84,6 +85,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, counted on the way. Repeated tasks may overstate it."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
+
+
 def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
     """Remove the files that checkpointing `rdd` wrote in this run, once nothing depends on them any more."""
     if written := rdd.getCheckpointFile():

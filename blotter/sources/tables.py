@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.session import in_parallel
+from blotter.session import configure, in_parallel
 from blotter.sources import storage
 from blotter.sources.schemas import Schema
 
@@ -40,11 +40,6 @@ class MissingInput(FileNotFoundError):
     """A table, file or column that a job cannot do without is not there."""
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Incident times are wall-clock times without a zone; in UTC no date shifts and no hour is skipped."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def snapshots(spark: SparkSession, path: str) -> list[str]:
     """The completely written snapshots of a table, oldest first."""
     markers = storage.glob(spark, f"{path}/{_SNAPSHOT}*/_SUCCESS")
@@ -74,7 +69,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None, adv
     files = current_files(spark, path)
     if files is None:
         raise MissingInput(f"There is no complete table at {path}. {advice}".strip())
-    use_utc(spark)
+    configure(spark)
     table = spark.read.parquet(files)
     stored = dict(table.dtypes)
     wanted = {name: "timestamp" for name in stored if stored[name] == "timestamp_ntz"} | dict(schema or {})

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter.session import configure
 from blotter.sources import storage
 from blotter.sources.schemas import Schema, ddl
-from blotter.sources.tables import MissingInput, use_utc, write_table
+from blotter.sources.tables import MissingInput, write_table
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class Feed:
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         if not storage.exists(spark, self.source):
             raise MissingInput(f"There is no folder to watch at {self.source}.")
-        use_utc(spark)
+        configure(spark)
         source = self.source
         if storage.is_file(spark, source):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from blotter.operators import ranking
 from blotter.queries import inputs
 from blotter.session import build_session
 
@@ -45,3 +46,8 @@ def train(train_and_test):
 @pytest.fixture(scope="session")
 def held_out(train_and_test):
     return train_and_test[1]
+
+
+@pytest.fixture(params=[ranking.MAX_WINDOW_ROWS, 0], ids=["by_window", "by_slices"])
+def both_ways_of_ranking(request, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", request.param)

@@ -1,7 +1,6 @@
 """Preprocessing, naive Bayes, logistic regression and the network, and what all families must do."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pytest

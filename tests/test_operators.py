@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import percent
-from blotter.operators import splits
+from blotter.operators import ranking, splits
 from blotter.operators.bounded import TooLarge, collect_bounded, small_frame
 from blotter.operators.correlation import pairwise_correlations
 from blotter.operators.quantiles import describe, exact_quantiles, value_counts
@@ -28,7 +28,8 @@ def labelled(spark):
     return small_frame(spark, zip([None, *range(1, len(labels))], labels), "key long, category string")
 
 
-def test_running_totals_of_a_dominant_group_are_spread_over_tasks(spark):
+def test_running_totals_of_a_dominant_group_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 1_000)
     table = spark.range(4_000).selectExpr("IF(id % 50 = 0, 'rare', 'hot') AS g", "id", "id % 7 AS amount")
     result = running_totals(table, ["g"], [F.desc("id")], ["amount"]).toPandas().sort_values("id", ascending=False)
     amounts = result.groupby("g").amount
@@ -39,6 +40,7 @@ def test_running_totals_of_a_dominant_group_are_spread_over_tasks(spark):
     assert placed[placed.g == "hot"].task.nunique() > 1
 
 
+@pytest.mark.usefixtures("both_ways_of_ranking")
 @pytest.mark.parametrize("parts", [2, 10, 256])
 def test_quantiles_equal_numpys(spark, parts):
     random = np.random.default_rng(parts)
@@ -124,6 +126,11 @@ def test_uniform_sample_has_the_exact_size(spark, size):
     assert sample.count() == sample.distinct().count() == min(size, 300_000)
 
 
+def test_repeated_keys_fail_rather_than_give_another_size(spark):
+    with pytest.raises(ValueError, match="repeated values"):
+        uniform_sample(spark.range(1_000).selectExpr("id % 2 AS key"), "key", 10, "test")
+
+
 def test_cap_rounds_half_to_even_and_keeps_every_stratum(spark):
     sizes = {"a": 25, "b": 35, "c": 39, None: 1}
     table = small_frame(spark, enumerate(Counter(sizes).elements()), "key long, g string")

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from blotter.operators import bounded, categories, ranking
 from blotter.queries import (
     cleaning,
     cleaning_sql,
@@ -24,7 +25,7 @@ from blotter.queries import (
     streaming_sql,
 )
 from blotter.queries.inputs import TABLES, table_path
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, configured, run_sql
 
 STATED_IN_SQL = {
     cleaning.clean_incidents: cleaning_sql.CLEANED_REPORTS,
@@ -126,3 +127,12 @@ def test_query_equals_its_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(STATED_IN_SQL[query], data_dir)
     assert_same_table(query(spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_is_the_same_when_nothing_counts_as_small(spark, hostile_tables, monkeypatch, query):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(categories, "MAX_INLINE_CODES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_table(query(spark, hostile_tables).toArrow(), run_sql(STATED_IN_SQL[query], hostile_tables))
