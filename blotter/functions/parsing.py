@@ -9,9 +9,6 @@ from blotter.functions.numbers import finite
 _NUMERAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _CLOCK_TIME = r"^\d\d?/\d\d?/(?!0000)\d{4} (?:0?[1-9]|1[0-2]):\d\d:\d\d [AaPp][Mm]\z"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-
 
 def parse_number(text: Column) -> Column:
     """An ASCII decimal numeral with optional sign, point and exponent, as a double."""
@@ -39,12 +36,28 @@ def parse_clock_time(text: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The unquoted fields of one RFC 4180 line, or null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    well_formed = line.rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(fields, _unquoted))
-
+    """The unquoted fields of one RFC 4180 line, or null if its quoting is broken.
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    Cut at its quotes, a line alternates between pieces outside and inside of them. Commas separate only
+    outside, and an empty piece between two inside ones is a doubled quote.
+    """
+    # Passing the pieces through a lambda names them, so that the line is cut only once.
+    decoded = F.transform(F.array(F.split(line, '"')), _decode_pieces)
+    whole = F.transform(decoded, lambda pieces: F.when(~F.exists(pieces, F.isnull), F.array_join(pieces, "")))
+    return F.when(~line.contains("\n"), F.split(whole[0], "\n"))
+
+
+def _decode_pieces(pieces: Column) -> Column:
+    """Turn separators into line breaks, which no field can hold, and broken pieces into nulls."""
+    last = F.array_size(pieces) - 1
+
+    def decode(piece: Column, position: Column) -> Column:
+        opens, closes = position == 0, position == last
+        borders_on_commas = (opens | piece.startswith(",")) & (closes | piece.endswith(","))
+        return (
+            F.when(position % 2 == 1, F.when(~closes, piece))
+            .when(piece == "", F.when(opens | closes, "").otherwise('"'))
+            .when(borders_on_commas, F.replace(piece, F.lit(","), F.lit("\n")))
+        )
+
+    return F.transform(pieces, decode)

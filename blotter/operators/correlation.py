@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.literals import constant
 from blotter.functions.numbers import finite
 from blotter.operators.bounded import small_frame
 
@@ -22,16 +23,16 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not pairs:
         return small_frame(df.sparkSession, [], _SCHEMA)
     numbers = df.select(*[finite(column).alias(column) for column in columns])
-    figures = F.array(*[F.expr(_pair_figures(*pair)) for pair in pairs])
-    return numbers.agg(figures.alias("pairs")).select(F.inline("pairs"))
-
-
-def _pair_figures(earlier: str, later: str) -> str:
-    x, y = f"nvl2(`{later}`, `{earlier}`, NULL)", f"nvl2(`{earlier}`, `{later}`, NULL)"
+    entries = ", ".join(f"{number}, `{earlier}`, `{later}`" for number, (earlier, later) in enumerate(pairs))
+    paired = numbers.selectExpr(f"stack({len(pairs)}, {entries}) AS (pair, a, b)")
+    complete = paired.selectExpr("*", "nvl2(b, a, NULL) AS x", "nvl2(a, b, NULL) AS y")
     # Merging partial variances leaves rounding noise, so constancy is read from the extremes.
-    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return (
-        f"struct('{earlier}' AS earlier, '{later}' AS later, count({x}) AS n, IF({both_vary}, {r}, NULL) AS r,"
-        f" least(count(`{earlier}`), count(`{later}`)) AS fewest_values, count(*) AS table_rows)"
+    both_vary = F.expr("min(x) < max(x) AND min(y) < max(y)")
+    figures = complete.groupBy("pair").agg(
+        F.expr("count(x) AS n"),
+        F.when(both_vary, F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")).alias("r"),
+        F.expr("least(count(a), count(b)) AS fewest_values"),
+        F.expr("count(*) AS table_rows"),
     )
+    names = constant(pairs, "array<array<string>>")[F.col("pair")]
+    return figures.select(names[0].alias("earlier"), names[1].alias("later"), *figures.drop("pair").columns)

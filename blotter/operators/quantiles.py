@@ -9,10 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import broadcast_if_small
+from blotter.operators.bounded import broadcast_if_small, small_frame
 from blotter.operators.ranking import running_totals
 from blotter.sources.storage import materialize_counted
 
+_SKETCH_ACCURACY = 2_000
+
 
 def stack(df: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """One row (`by`, column_name, value) per non-null value of the measures, which must share a type."""
@@ -53,6 +55,31 @@ def exact_quantiles(
     return neighbours.groupBy(*groups, "n").agg(F.sort_array(F.collect_list(point)).value.alias("quantiles"))
 
 
+def bracketed_summary(df: DataFrame, measures: Mapping[str, Column], parts: int) -> DataFrame:
+    """Per measure: n, mean, sample deviation `std`, and a few exact `quantiles`, for nearly unique values.
+
+    Value counts would shuffle such a column whole. Here a first scan sketches a narrow bracket around each
+    quantile. The second moves all values between two brackets down to the lower one, which leaves the ranks
+    inside the brackets as they are and the counts few.
+    """
+    margin = 3 / _SKETCH_ACCURACY
+    ends = [end for k in range(parts) for end in (k / parts + margin, (k + 1) / parts - margin)]
+    sketches = [
+        F.struct(F.count(value), F.avg(value), F.stddev(value), F.percentile_approx(value, ends, _SKETCH_ACCURACY))
+        for value in measures.values()
+    ]
+    moments, narrowed = [], dict(measures)
+    for (name, value), (n, mean, std, bounds) in zip(measures.items(), df.agg(*sketches).first()):
+        moments.append((name, n, mean, std))
+        # With fewer values the margin would not cover a quantile's neighbours.
+        if n >= 10 * _SKETCH_ACCURACY:
+            gaps = [F.when((value > low) & (value < high), low) for low, high in zip(bounds[::2], bounds[1::2])]
+            narrowed[name] = F.coalesce(*gaps, value)
+    summary = small_frame(df.sparkSession, moments, "column_name string, n bigint, mean double, std double")
+    quantiles = exact_quantiles(value_counts(df, narrowed), ["column_name"], parts)
+    return summary.join(quantiles.drop("n"), "column_name", "left")
+
+
 def with_quantiles(counts: DataFrame, groups: Sequence[str], parts: int) -> DataFrame:
     """The value counts, each with the `n` and `quantiles` of its group."""
     counts, n_counts = materialize_counted(counts)

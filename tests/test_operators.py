@@ -13,7 +13,7 @@ from blotter.functions.numbers import percent
 from blotter.operators import ranking, splits
 from blotter.operators.bounded import TooLarge, collect_bounded, small_frame
 from blotter.operators.correlation import pairwise_correlations
-from blotter.operators.quantiles import describe, exact_quantiles, value_counts
+from blotter.operators.quantiles import bracketed_summary, describe, exact_quantiles, value_counts
 from blotter.operators.ranking import running_totals
 from blotter.operators.sampling import proportional_cap, uniform_sample
 from blotter.session import in_parallel
@@ -58,6 +58,15 @@ def test_quantiles_equal_numpys(spark, parts):
         assert row.quantiles == pytest.approx(np.quantile(samples[row.g], np.linspace(0, 1, parts + 1)))
 
 
+def test_bracketed_quantiles_are_exact(spark):
+    measures = {"unique": F.expr("double(id * id)"), "lumpy": F.expr("IF(id % 3 = 0, 0.5D, sin(id))")}
+    table = spark.range(200_002, numPartitions=16)
+    values = table.withColumns(measures).toPandas()
+    for name, n, mean, std, quantiles in bracketed_summary(table, measures, 4).collect():
+        assert quantiles == pytest.approx(np.quantile(values[name], np.linspace(0, 1, 5)), rel=1e-14)
+        assert [n, mean, std] == pytest.approx(values[name].agg(["count", "mean", "std"]).tolist())
+
+
 def test_deviations_of_large_close_values_stay_accurate(spark):
     measures = {"close": F.col("id") + 2e15, "constant": F.lit(0.1)}
     squares = dict(describe(spark.range(5), measures, 2).select("column_name", "squares").collect())
