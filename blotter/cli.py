@@ -16,6 +16,7 @@ from blotter.settings import SEED
 from blotter.sources.tables import MissingInput
 from blotter.streaming import jobs
 from blotter.streaming.feed import Feed
+from blotter.streaming.merge import publish_merged
 
 Arguments = argparse.Namespace
 
@@ -109,6 +110,11 @@ def _stream_clean(spark: SparkSession, args: Arguments) -> None:
     jobs.keep_cleaned(spark, _feed(args), args.table, args.as_of).awaitTermination()
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Write the current state of a table kept by 'stream-clean' as a cleaned table for the batch jobs."""
+    publish_merged(spark, args.table, args.cleaned)
+
+
 def _stream_features(spark: SparkSession, args: Arguments) -> None:
     """Append the features of arriving cleaned incidents."""
     settings = _feature_settings(args)
@@ -146,6 +152,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "learn": (_learn, "cleaned model --family --seed"),
     "classify": (_classify, "model export predictions --as-of"),
     "stream-clean": (_stream_clean, "source checkpoint table --interval --as-of"),
+    "publish": (_publish, "table cleaned"),
     "stream-features": (_stream_features, "source checkpoint table premises --interval --without --top-premises"),
     "stream-counts": (_stream_counts, "source checkpoint table --interval"),
     "stream-score": (_stream_score, "source checkpoint table model --interval --key"),

@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.evaluation.roc import auc_by_class
 from blotter.evaluation.scores import RUN, Scores, likeliest
+from blotter.functions.literals import constant
 from blotter.functions.numbers import percent, ratio_or_zero
 from blotter.settings import TARGET
-from blotter.sources.storage import materialize
 
 METRICS = ("accuracy", "macro_precision", "macro_recall", "macro_f1", "macro_roc_auc", "log_loss")
 SMALLEST_PROBABILITY = 2.0**-52
@@ -69,16 +68,16 @@ def macro_f1(predictions: DataFrame, runs: Sequence[str]) -> DataFrame:
     return summarize_cells(cells, runs).select(*runs, "n_rows", "macro_f1")
 
 
-def run_metrics(scores: Scores) -> DataFrame:
+def run_metrics(cells: DataFrame, auc_by_class: DataFrame) -> DataFrame:
     """The six `METRICS` of each run. The macro AUC is null unless every class has an AUC."""
     every_auc = F.expr("IF(count(auc) = count(*), avg(auc), NULL) AS macro_roc_auc")
-    auc = auc_by_class(scores).groupBy(*RUN).agg(every_auc)
-    return summarize_cells(confusion_cells(scores)).join(auc, list(RUN)).select(*RUN, "n_rows", *METRICS)
+    auc = auc_by_class.groupBy(*RUN).agg(every_auc)
+    return summarize_cells(cells).join(auc, list(RUN)).select(*RUN, "n_rows", *METRICS)
 
 
-def class_report(scores: Scores) -> DataFrame:
+def class_report(cells: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, followed by their macro and weighted averages."""
-    lines = _class_figures(confusion_cells(scores), RUN).selectExpr(
+    lines = _class_figures(cells, RUN).selectExpr(
         *RUN,
         *_CLASS_FIGURES,
         "support",
@@ -90,17 +89,27 @@ def class_report(scores: Scores) -> DataFrame:
     )
 
 
-def confusion_matrix(scores: Scores) -> DataFrame:
+def confusion_matrix(cells: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Every true class against every predicted class, as rows and as percent of the true class."""
-    cell = [*RUN, TARGET, "predicted"]
-    cells = materialize(confusion_cells(scores).drop("loss"))
-    runs = cells.select(*RUN).distinct()
-    grid = runs.withColumn(TARGET, F.explode(scores.labels)).withColumn("predicted", F.explode(scores.labels))
-    true_rows = F.sum("count").over(Window.partitionBy(*RUN, TARGET))
-    return grid.join(cells, cell, "left").fillna({"count": 0}).select(
-        *RUN,
-        F.col(TARGET).alias("true_class"),
-        F.col("predicted").alias("predicted_class"),
-        F.col("count").alias("n_rows"),
-        percent(F.col("count"), true_rows).alias("pct_of_true"),
+    every_class = F.explode(constant(classes, "array<string>"))
+    found = F.map_from_entries(F.collect_list(F.struct(F.array(TARGET, "predicted"), "count")))
+    grid = (
+        cells.groupBy(*RUN)
+        .agg(found.alias("found"))
+        .withColumn("true_class", every_class)
+        .withColumn("predicted_class", every_class)
+        .withColumn("n_rows", F.expr("coalesce(found[array(true_class, predicted_class)], 0)"))
+    )
+    true_rows = F.sum("n_rows").over(Window.partitionBy(*RUN, "true_class"))
+    return grid.drop("found").withColumn("pct_of_true", percent(F.col("n_rows"), true_rows))
+
+
+def run_conclusions(cells: DataFrame) -> DataFrame:
+    """Per run, its commonest true class and the classes with its highest and lowest F1; ties go by label."""
+    return _class_figures(cells, RUN).groupBy(*RUN).agg(
+        F.expr("min_by(label, struct(-support, label)) AS commonest_class"),
+        F.expr("min_by(label, struct(-f1, label)) AS strongest_class"),
+        F.expr("max(f1) AS strongest_f1"),
+        F.expr("min_by(label, struct(f1, label)) AS weakest_class"),
+        F.expr("min(f1) AS weakest_f1"),
     )

@@ -8,14 +8,12 @@ from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.evaluation.metrics import macro_f1
 from blotter.evaluation.scores import likeliest
 from blotter.models.classifier import Classifier
-from blotter.models.training_set import KEY, TrainingSet
+from blotter.models.training_set import TrainingSet
 from blotter.operators.bounded import small_frame
-from blotter.operators.splits import stratified_folds
 from blotter.session import in_parallel
 from blotter.settings import FOLDS
 
@@ -60,16 +58,13 @@ class GridSearch:
 
     def tune(self, train: TrainingSet, with_baseline: bool = False) -> Tuning:
         train.require_rows()
-        spark, dealt = train.rows.sparkSession, stratified_folds(train.rows, KEY, self.folds, train.seed)
 
-        def score_fold(fold: int) -> list[float]:
-            is_held = F.col("fold") == fold
-            models = self.fit(TrainingSet(dealt.where(~is_held), train.seed), self.candidates)
-            return held_out_f1(models, dealt.where(is_held))
+        def score_fold(fitted: TrainingSet, held: DataFrame) -> list[float]:
+            return held_out_f1(self.fit(fitted, self.candidates), held)
 
         # The refit's preprocessing doesn't depend on the outcome, so it is learned meanwhile.
-        jobs = [partial(score_fold, fold) for fold in range(self.folds)]
-        *per_fold, _ = in_parallel(spark, [*jobs, lambda: train.encoder])
+        jobs = [partial(score_fold, *fold) for fold in train.folds(self.folds)]
+        *per_fold, _ = in_parallel(train.rows.sparkSession, [*jobs, lambda: train.encoder])
         fold_scores = [list(scores) for scores in zip(*per_fold)]
         means = [statistics.fmean(scores) for scores in fold_scores]
         figures = [

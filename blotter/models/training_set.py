@@ -1,8 +1,11 @@
 """Labelled rows to learn from, with the facts about them that every model needs."""
 
 import math
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions.literals import constant
 from blotter.models.encoding import Encoder, fit_encoder
 from blotter.operators.bounded import collect_bounded
-from blotter.operators.splits import validation_carve
+from blotter.operators.splits import stratified_folds, validation_carve
 from blotter.settings import NUMBER_INPUTS, SEED, TARGET, TEXT_INPUTS
 from blotter.sources.tables import MissingInput, has_columns, present, require_columns
 
@@ -39,6 +42,21 @@ def partitions_for(n_rows: int) -> int:
     return max(balanced, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
+def _once(method: Callable) -> Callable:
+    """Remember a method's result per object and arguments. Threads wait for it rather than repeat the work."""
+
+    @wraps(method)
+    def remembered(self: object, *arguments: Any) -> Any:
+        memory = vars(self).setdefault("_memory", {})
+        lock, result = memory.setdefault((method.__name__, arguments), (threading.Lock(), []))
+        with lock:
+            if not result:
+                result.append(method(self, *arguments))
+        return result[0]
+
+    return remembered
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """`rows` has a unique `KEY`, a category that is never null, and inputs. It is read many times."""
@@ -46,7 +64,8 @@ class TrainingSet:
     rows: DataFrame
     seed: int = SEED
 
-    @cached_property
+    @property
+    @_once
     def class_sizes(self) -> dict[str, int]:
         """The rows per class, in code-point order."""
         return dict(sorted(collect_bounded(self.rows.groupBy(TARGET).count(), MAX_CLASSES, "classes")))
@@ -67,15 +86,23 @@ class TrainingSet:
     def texts(self) -> list[str]:
         return present(self.rows, TEXT_INPUTS)
 
-    @cached_property
+    @property
+    @_once
     def encoder(self) -> Encoder:
         return fit_encoder(self.rows, self.n_rows, self.numbers, self.texts)
 
-    @cached_property
+    @property
+    @_once
     def carved(self) -> DataFrame:
         """The rows with their `role`: 'fit', or 'validation' for those held back for early stopping."""
         return validation_carve(self.rows, KEY, seed=self.seed)
 
+    @_once
+    def folds(self, n_folds: int) -> list[tuple["TrainingSet", DataFrame]]:
+        """For each stratified fold, the rows outside it to fit on, and its own rows."""
+        dealt, fold = stratified_folds(self.rows, KEY, n_folds, self.seed), F.col("fold")
+        return [(TrainingSet(dealt.where(fold != k), self.seed), dealt.where(fold == k)) for k in range(n_folds)]
+
     def label_index(self) -> Column:
         """The position of a row's category among `classes`."""
         positions = {label: position for position, label in enumerate(self.classes)}
@@ -84,3 +111,9 @@ class TrainingSet:
     def require_rows(self) -> None:
         if not self.n_rows:
             raise MissingInput("There are no labelled training rows.")
+
+
+def both_sides(sided: DataFrame, seed: int = SEED) -> tuple[TrainingSet, DataFrame]:
+    """The training set and the test rows of labelled rows with a `split`."""
+    train, test = (sided.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    return TrainingSet(train, seed), test

@@ -23,6 +23,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not pairs:
         return small_frame(df.sparkSession, [], _SCHEMA)
     numbers = df.select(*[finite(column).alias(column) for column in columns])
+    # One more row of nulls gives every pair a result, also for an empty table.
+    numbers = numbers.union(small_frame(df.sparkSession, [[None] * len(columns)], numbers.schema))
     entries = ", ".join(f"{number}, `{earlier}`, `{later}`" for number, (earlier, later) in enumerate(pairs))
     paired = numbers.selectExpr(f"stack({len(pairs)}, {entries}) AS (pair, a, b)")
     complete = paired.selectExpr("*", "nvl2(b, a, NULL) AS x", "nvl2(a, b, NULL) AS y")
@@ -32,7 +34,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("count(x) AS n"),
         F.when(both_vary, F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")).alias("r"),
         F.expr("least(count(a), count(b)) AS fewest_values"),
-        F.expr("count(*) AS table_rows"),
+        F.expr("count(*) - 1 AS table_rows"),
     )
     names = constant(pairs, "array<array<string>>")[F.col("pair")]
     return figures.select(names[0].alias("earlier"), names[1].alias("later"), *figures.drop("pair").columns)

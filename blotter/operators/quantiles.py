@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.bounded import broadcast_if_small, small_frame
 from blotter.operators.ranking import running_totals
-from blotter.sources.storage import materialize_counted
+from blotter.sources.storage import materialize
 
 _SKETCH_ACCURACY = 2_000
 
@@ -23,20 +23,17 @@ def stack(df: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = ())
 
 
 def value_counts(df: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    """How often each non-null value of each measure occurs: (`by`, column_name, value, count)."""
-    return stack(df, measures, by).groupBy(*by, "column_name", "value").count()
+    """How often each non-null value of each measure occurs, materialized as (`by`, column_name, value, count)."""
+    return materialize(stack(df, measures, by).groupBy(*by, "column_name", "value").count())
 
 
-def exact_quantiles(
-    counts: DataFrame, groups: Sequence[str], parts: int, n_counts: int | None = None
-) -> DataFrame:
+def exact_quantiles(counts: DataFrame, groups: Sequence[str], parts: int) -> DataFrame:
     """Per group, the number of values `n` and the `quantiles` that cut them into equal parts.
 
     Quantile k, from 0 (the minimum) to `parts` (the maximum), lies at position k * (n - 1) / parts of the
-    sorted values and is interpolated linearly. Positions are worked out in whole numbers. Pass `n_counts` if
-    `counts` is materialized and counted already.
+    sorted values and is interpolated linearly. Positions are worked out in whole numbers.
     """
-    ranked = running_totals(counts, groups, ["value"], ["count"], n_counts).selectExpr(
+    ranked = running_totals(counts, groups, ["value"], ["count"]).selectExpr(
         *groups, "value", "total_count AS n", "running_count - count AS below", "running_count AS through"
     )
     # A value fills positions below .. through - 1, and is a neighbour of every position less than 1 away.
@@ -82,8 +79,7 @@ def bracketed_summary(df: DataFrame, measures: Mapping[str, Column], parts: int)
 
 def with_quantiles(counts: DataFrame, groups: Sequence[str], parts: int) -> DataFrame:
     """The value counts, each with the `n` and `quantiles` of its group."""
-    counts, n_counts = materialize_counted(counts)
-    return counts.join(broadcast_if_small(exact_quantiles(counts, groups, parts, n_counts)), list(groups))
+    return counts.join(broadcast_if_small(exact_quantiles(counts, groups, parts)), list(groups))
 
 
 def describe(df: DataFrame, measures: Mapping[str, Column], parts: int) -> DataFrame:

@@ -5,17 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.sources.storage import materialize, materialize_counted
+from blotter.sources.storage import materialize
 
 MAX_WINDOW_ROWS = 250_000
 
 
 def running_totals(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Sequence[str],
-    n_rows: int | None = None,
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add `running_<amount>`, the sum up to and including the row, and `total_<amount>`, its group's sum.
 
@@ -23,12 +19,10 @@ def running_totals(
     of counts, proves small. Otherwise the rows are range-partitioned into slices, each slice's offset comes
     from the sums of the slices before it, and windows run within a slice only.
 
-    Group columns must not be null; rows that tie in `order` are added in any order. Pass `n_rows` if `df` is
-    materialized and counted already.
+    `df` is read more than once, so materialize it first. Group columns must not be null; rows that tie in
+    `order` are added in any order.
     """
-    if n_rows is None:
-        df, n_rows = materialize_counted(df)
-    if n_rows > MAX_WINDOW_ROWS:
+    if df.count() > MAX_WINDOW_ROWS:
         return _running_totals_by_slice(df, groups, order, amounts)
     ordered = Window.partitionBy(*groups).orderBy(*order)
     frames = {

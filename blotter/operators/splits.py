@@ -71,16 +71,17 @@ def apply_split(df: DataFrame, split: DataFrame, key: str) -> DataFrame:
 
 
 def _rows_per_side(sided: DataFrame) -> DataFrame:
-    return sided.groupBy(TARGET).agg(
+    counts = sided.groupBy(TARGET).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(split = 'train') AS train_rows"),
         F.expr("count_if(split = 'test') AS test_rows"),
     )
+    return materialize(counts)
 
 
 def class_shares(sided: DataFrame) -> DataFrame:
     """Each class's rows on both sides of a split and on neither, and its percentage of each side."""
-    counts = materialize(_rows_per_side(sided))
+    counts = _rows_per_side(sided)
     totals = counts.selectExpr("struct(sum(train_rows) AS train, sum(test_rows) AS test)").scalar()
     return counts.withColumn("total", totals).select(
         TARGET,

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,12 @@ from blotter.models.catalogue import SEARCHES
 from blotter.models.classifier import Classifier
 from blotter.models.search import GridSearch, Tuning
 from blotter.models.store import save_model
-from blotter.models.training_set import KEY, TrainingSet, model_inputs
+from blotter.models.training_set import KEY, TrainingSet, both_sides, model_inputs
 from blotter.plans.comparison import model_folder, upsert_comparison
 from blotter.plans.split import shared_split
 from blotter.session import in_parallel
 from blotter.settings import SEED, TARGET
+from blotter.sources.storage import materialize
 from blotter.sources.tables import Report, read_table, write_reports, write_table
 
 log = logging.getLogger(__name__)
@@ -45,11 +46,11 @@ def read_model_inputs(spark: SparkSession, features: str, key: str) -> DataFrame
 
 def split_features(
     spark: SparkSession, features: str, split: str, report_folder: str, settings: ModelSettings
-) -> DataFrame:
-    """The labelled model inputs with their side of the shared split, which is created if none is stored."""
+) -> tuple[TrainingSet, DataFrame]:
+    """The model inputs on the training and test side of the shared split, which is created if none is stored."""
     inputs = read_model_inputs(spark, features, settings.key).withColumnRenamed(KEY, settings.key)
     sided = shared_split(inputs, settings.key, split, report_folder, seed=settings.seed)
-    return sided.withColumnRenamed(settings.key, KEY)
+    return both_sides(sided.withColumnRenamed(settings.key, KEY), settings.seed)
 
 
 def run_model(
@@ -61,32 +62,29 @@ def run_model(
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Run one model family's job on a feature table, and return both runs' predictions for the test rows."""
-    sided = split_features(spark, features, split, model_folder(results_folder, model_key), settings)
-    return train_and_evaluate(model_key, sided, results_folder, settings)
+    train, test = split_features(spark, features, split, model_folder(results_folder, model_key), settings)
+    return train_and_evaluate(model_key, settings.searches[model_key], train, test, results_folder)
 
 
 def train_and_evaluate(
-    model_key: str, sided: DataFrame, results_folder: str, settings: ModelSettings
+    model_key: str, search: GridSearch, train: TrainingSet, test: DataFrame, results_folder: str
 ) -> DataFrame:
-    """`run_model` on inputs that already have their `split`."""
-    spark, folder = sided.sparkSession, model_folder(results_folder, model_key)
-    train = TrainingSet(sided.where("split = 'train'").drop("split"), settings.seed)
-    test = sided.where("split = 'test'").drop("split")
-    tuning = tune_and_save(settings.searches[model_key], train, folder, with_baseline=True)
+    """`run_model` on rows that are split already."""
+    spark, folder = test.sparkSession, model_folder(results_folder, model_key)
+    tuning = tune_and_save(search, train, folder, with_baseline=True)
 
     def predict(run_kind: str, model: Classifier) -> DataFrame:
         columns = [F.lit(run_kind).alias("run_kind"), KEY, TARGET, "predicted", "probabilities"]
         return model.predict(test).select(*columns)
 
     def evaluate() -> DataFrame:
-        both = reduce(DataFrame.union, [predict("baseline", tuning.baseline), predict("tuned", tuning.tuned)])
+        both = predict("baseline", tuning.baseline).union(predict("tuned", tuning.tuned))
         predictions = write_table(both, f"{folder}/predictions")
         scores = Scores(predictions.withColumn("model_key", F.lit(model_key)), train.classes)
-        upsert_comparison(_write_quality(scores, folder), results_folder, comparison, settings.seed)
+        upsert_comparison(_write_quality(scores, folder), results_folder, comparison_table(results_folder), train.seed)
         return predictions
 
-    comparison = comparison_table(results_folder)
-    explanations = _explanations(spark, model_key, tuning.tuned, test, settings.seed)
+    explanations = _explanations(spark, model_key, tuning.tuned, test, train.seed)
     predictions, _ = in_parallel(spark, [evaluate, partial(write_reports, spark, folder, explanations)])
     return predictions
 
@@ -107,15 +105,22 @@ def tune_and_save(search: GridSearch, train: TrainingSet, folder: str, with_base
 
 def _write_quality(scores: Scores, folder: str) -> DataFrame:
     """Write every quality table of a model's runs, and return their metrics."""
+    spark = scores.table.sparkSession
+    cells, ranked = in_parallel(
+        spark, [partial(materialize, metrics.confusion_cells(scores)), partial(roc.rank_scores, scores)]
+    )
+
+    def measure() -> DataFrame:
+        return metrics.run_metrics(cells, write_table(roc.auc_by_class(ranked), f"{folder}/roc_auc"))
+
     reports = {
-        "metrics": metrics.run_metrics,
-        "class_report": metrics.class_report,
-        "confusion_matrix": metrics.confusion_matrix,
-        "roc_points": roc.roc_points,
-        "roc_auc": roc.auc_by_class,
+        "metrics": measure,
+        "class_report": partial(metrics.class_report, cells),
+        "confusion_matrix": partial(metrics.confusion_matrix, cells, scores.classes),
+        "conclusions": partial(metrics.run_conclusions, cells),
+        "roc_points": partial(roc.roc_points, ranked),
     }
-    builders = {name: partial(build, scores) for name, build in reports.items()}
-    run_metrics = write_reports(scores.table.sparkSession, folder, builders)["metrics"]
+    run_metrics = write_reports(spark, folder, reports)["metrics"]
     write_table(tuning_effect(run_metrics), f"{folder}/baseline_vs_tuned")
     return run_metrics
 

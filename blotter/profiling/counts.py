@@ -71,7 +71,7 @@ def section_counts(incidents: DataFrame) -> DataFrame:
         .agg(F.sum("incidents").alias("incidents"), F.lit(1).alias("labels"))
     )
     order = F.coalesce(*[F.when(F.col("section") == name, s.order()) for name, s in sections.items()])
-    ranked = running_totals(counts, ["section"], [order, "label"], ["labels", "incidents"])
+    ranked = running_totals(materialize(counts), ["section"], [order, "label"], ["labels", "incidents"])
     limit = constant({name: s.limit for name, s in sections.items()}, "map<string,int>")[F.col("section")]
     return ranked.where(limit.isNull() | (F.col("running_labels") <= limit)).select(
         "section",

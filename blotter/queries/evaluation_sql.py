@@ -46,6 +46,12 @@ SELECT model_key, run_kind, label AS true_class, predicted_class,
 FROM (SELECT *, unnest(classes) AS predicted_class FROM per_class)
 GROUP BY model_key, run_kind, label, predicted_class"""
 
+RUN_CONCLUSIONS = f"""{_SCORED}
+SELECT model_key, run_kind, first(label ORDER BY support DESC, label) AS commonest_class,
+    first(label ORDER BY round(f1, 12) DESC, label) AS strongest_class, max(f1) AS strongest_f1,
+    first(label ORDER BY round(f1, 12), label) AS weakest_class, min(f1) AS weakest_f1
+FROM occurring GROUP BY model_key, run_kind"""
+
 AUC_BY_CLASS = f"""{_SCORED}
 SELECT model_key, run_kind, label AS class_label, support AS positives, negatives, auc FROM figures"""
 

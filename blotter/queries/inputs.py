@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.models.training_set import KEY, TrainingSet
+from blotter.models.training_set import KEY, TrainingSet, both_sides
 from blotter.operators.splits import apply_split
 from blotter.session import configure
 from blotter.sources import schemas
@@ -40,10 +40,13 @@ def sided_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_split(table(spark, data_dir, "model_rows"), table(spark, data_dir, "stored_split"), KEY)
 
 
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows on either side, joined once and kept in the shared folder for the many reads to come."""
+    return stage(sided_rows(spark, data_dir).where("split IN ('train', 'test')"), "split-rows")
+
+
 def train_and_test(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
-    """Both sides of the stored split, joined once and kept in the shared folder for the many reads to come."""
-    sided = stage(sided_rows(spark, data_dir).where("split IN ('train', 'test')"), "sided-rows")
-    return TrainingSet(sided.where("split = 'train'")), sided.where("split = 'test'")
+    return both_sides(split_rows(spark, data_dir))
 
 
 def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:

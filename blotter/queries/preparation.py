@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.models.store import save_encoder
-from blotter.models.training_set import KEY
+from blotter.models.training_set import KEY, TrainingSet
 from blotter.operators import splits
 from blotter.plans.split import shared_split
-from blotter.queries.inputs import labelled_rows, sided_rows, table, train_and_test, training_set
+from blotter.queries.inputs import labelled_rows, sided_rows, split_rows, table, training_set
 from blotter.settings import TARGET
 from blotter.sources.storage import scratch_folder, stage
 
@@ -60,9 +60,9 @@ def fit_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_model_features(spark: SparkSession, data_dir: str, dense: bool = False) -> DataFrame:
     """Encode training and test rows by what the training rows teach; `dense` adds all features as an array."""
-    train, test = train_and_test(spark, data_dir)
-    encoder = train.encoder
-    return encoder.encode(train.rows.union(test)).select(
+    rows = split_rows(spark, data_dir)
+    encoder = TrainingSet(rows.where("split = 'train'")).encoder
+    return encoder.encode(rows).select(
         KEY,
         "split",
         labelled_rows(spark, data_dir).label_index().alias("label_index"),

@@ -9,9 +9,10 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.parsing import parse_whole
 from blotter.session import configure, in_parallel
 from blotter.sources import storage
 from blotter.sources.schemas import Schema
@@ -49,7 +50,7 @@ def snapshots(spark: SparkSession, path: str) -> list[str]:
 def current_files(spark: SparkSession, path: str) -> str | None:
     """Where a table's data lies now, or None if there is none.
 
-    Plain Parquet files and folders from other tools count too, unless a Spark write into them broke off.
+    Plain files and folders from other tools count too, unless a Spark write into them broke off.
     """
     if complete := snapshots(spark, path):
         return complete[-1]
@@ -62,7 +63,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema | None = None, advice: str = "") -> DataFrame:
-    """Read the current state of a Parquet table, or raise `MissingInput` with `advice`.
+    """Read the current state of a Parquet or CSV table, or raise `MissingInput` with `advice`.
 
     Columns that `schema` lists get its types if they are present; other columns pass as they are.
     """
@@ -70,12 +71,17 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None, adv
     if files is None:
         raise MissingInput(f"There is no complete table at {path}. {advice}".strip())
     configure(spark)
-    table = spark.read.parquet(files)
+    is_csv = files.endswith(".csv") or storage.glob(spark, f"{files}/part-00000*.csv")
+    table = spark.read.csv(files, **_FORMAT_OPTIONS["csv"]) if is_csv else spark.read.parquet(files)
     stored = dict(table.dtypes)
     wanted = {name: "timestamp" for name in stored if stored[name] == "timestamp_ntz"} | dict(schema or {})
-    return table.withColumns(
-        {name: F.col(name).cast(kind) for name, kind in wanted.items() if stored.get(name, kind) != kind}
-    )
+
+    def converted(name: str, kind: str) -> Column:
+        is_code = stored[name] == "string" and kind in ("int", "bigint")
+        return parse_whole(F.col(name), kind) if is_code else F.col(name).cast(kind)
+
+    differing = {name: kind for name, kind in wanted.items() if stored.get(name, kind) != kind}
+    return table.withColumns({name: converted(name, kind) for name, kind in differing.items()})
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

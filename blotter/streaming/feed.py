@@ -1,15 +1,17 @@
 """Arriving files as a stream, and the two plain ways in which a stream keeps a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter.operators.dedup import keep_first
 from blotter.session import configure
 from blotter.sources import storage
 from blotter.sources.schemas import Schema, ddl
-from blotter.sources.tables import MissingInput, write_table
+from blotter.sources.tables import MissingInput, read_table, table_exists, write_table
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,23 @@ class Feed:
         """Append each row exactly once; the file sink's log hides what a stopped batch left behind."""
         return self.start(rows.writeStream.format("parquet").option("path", table))
 
-    def publish(
-        self, aggregate: DataFrame, table: str, finish: Callable[[DataFrame], DataFrame] | None = None
+    def upsert(
+        self,
+        aggregate: DataFrame,
+        table: str,
+        keys: Sequence[str],
+        finish: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Keep a table equal to a small running aggregate, or to what `finish` makes of it.
+        """Keep a small running aggregate, or what `finish` makes of it, in a table; rows with other keys stay.
 
-        Each batch stores the complete state, so repeating one after a stop changes nothing.
+        Each batch stores totals, not increments, so repeating one after a stop changes nothing.
         """
 
         def store(state: DataFrame, _: int) -> None:
-            write_table(finish(state) if finish else state, table)
+            spark, rows = state.sparkSession, finish(state) if finish else state
+            if table_exists(spark, table):
+                stored = read_table(spark, table).withColumn("_age", F.lit(1))
+                rows = keep_first(rows.withColumn("_age", F.lit(0)).unionByName(stored), keys, ["_age"]).drop("_age")
+            write_table(rows, table)
 
         return self.start(aggregate.writeStream.outputMode("complete").foreachBatch(store))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.evaluation.metrics import confusion_cells, summarize_cells
-from blotter.evaluation.scores import Scores
+from blotter.evaluation.scores import RUN, Scores
 from blotter.models.store import load_model
 from blotter.models.training_set import KEY
 from blotter.models.trees.forest import Forest
@@ -57,7 +57,8 @@ def append_features(
 def keep_monthly_counts(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the incidents per month and category current. The state is one counter for each."""
     dated = feed.read(spark, schemas.CLEANED_INCIDENTS).where("date_occ IS NOT NULL")
-    return feed.publish(dated.groupBy(month_start(), TARGET).agg(F.count("*").alias("incidents")), table)
+    counts = dated.groupBy(month_start(), TARGET).agg(F.count("*").alias("incidents"))
+    return feed.upsert(counts, table, ["month_start", TARGET])
 
 
 def append_predictions(
@@ -75,4 +76,4 @@ def append_predictions(
 def keep_metrics(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep each run's metrics current as scored rows arrive. The state is the runs' confusion cells."""
     cells = confusion_cells(Scores.from_columns(feed.read(spark, schemas.HOLDOUT_SCORES)))
-    return feed.publish(cells, table, summarize_cells)
+    return feed.upsert(cells, table, RUN, summarize_cells)

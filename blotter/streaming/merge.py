@@ -43,3 +43,8 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
     rows = spark.read.parquet(*changes)
     displaced = rows.where("replaces IS NOT NULL").selectExpr("replaces AS displaced")
     return rows.drop("replaces").join(displaced, F.expr("line_no = displaced"), "anti")
+
+
+def publish_merged(spark: SparkSession, table: str, cleaned: str) -> DataFrame:
+    """Write the current rows as an ordinary cleaned table, for the batch jobs to read."""
+    return write_table(read_merged(spark, table).drop("line_no"), cleaned)

@@ -67,6 +67,7 @@ STATED_IN_SQL = {
     evaluation.classifier_metrics: evaluation_sql.RUN_METRICS,
     evaluation.per_class_report: evaluation_sql.CLASS_REPORT,
     evaluation.confusion_matrix_shares: evaluation_sql.CONFUSION_MATRIX,
+    evaluation.strongest_and_weakest_classes: evaluation_sql.RUN_CONCLUSIONS,
     evaluation.roc_auc_by_class: evaluation_sql.AUC_BY_CLASS,
     evaluation.roc_curve_points: evaluation_sql.ROC_POINTS,
     evaluation.baseline_vs_tuned: evaluation_sql.TUNING_EFFECT,

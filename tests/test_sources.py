@@ -15,7 +15,7 @@ from blotter.operators.bounded import small_frame
 from blotter.plans.cleaning import CleaningSettings, clean_csv_folder, load_method_codes
 from blotter.sources import exports, method_codes
 from blotter.sources.lines import read_lines
-from blotter.sources.schemas import FILE_LINES, ddl
+from blotter.sources.schemas import CLEANED_INCIDENTS, FILE_LINES, ddl
 from blotter.sources.tables import MissingInput, read_table, snapshots, table_exists, write_table
 from tests.helpers import column, configured, rows
 
@@ -114,7 +114,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_a_folder_of_csv_files_is_cleaned_into_csv(spark, tmp_path):
     folder, output = tmp_path / "export", str(tmp_path / "cleaned")
     folder.mkdir()
-    (folder / "b.csv").write_text("DR_NO,Crm Cd\n1,110\n2,510\n")
+    (folder / "b.csv").write_text("DR_NO,Crm Cd,DATE OCC\n1,110\n2,510,3/1/2020 1:05:00 PM\n")
     (folder / "a.csv").write_text('\ufeff"Crm Cd",DR_NO,LOCATION\n310,1.0," x, ""y"" "\n110,2,,extra\n')
     (folder / "notes.txt").write_text("DR_NO\n3\n")
     settings = CleaningSettings(file_format="csv")
@@ -124,6 +124,8 @@ def test_a_folder_of_csv_files_is_cleaned_into_csv(spark, tmp_path):
         (1, "Property", "Unknown", "a.csv", 2),
         (2, "Vehicle", "Unknown", "b.csv", 3),
     ]
+    reread = read_table(spark, output, CLEANED_INCIDENTS)
+    assert rows(reread.select(*CLEANED_INCIDENTS)) == rows(cleaned.select(*CLEANED_INCIDENTS))
     parts = Path(snapshots(spark, output)[-1].removeprefix("file:")).glob("*.csv")
     records = [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
     assert sorted(record["location"] for record in records) == ["", ' x, "y" ']

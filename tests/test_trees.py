@@ -106,7 +106,8 @@ def plain_boosting(goes_right, y, params):
         return np.sign(gradient) * np.maximum(np.abs(gradient) - params.l1, 0)
 
     def tree(members, g, h, depth):
-        g_all, h_all, g_right, h_right = g @ members, h @ members, goes_right @ (g * members), goes_right @ (h * members)
+        g_all, h_all = g @ members, h @ members
+        g_right, h_right = goes_right @ (g * members), goes_right @ (h * members)
         gains = pull(g_right) ** 2 / (h_right + params.l2) - pull(g_all) ** 2 / (h_all + params.l2)
         gains += pull(g_all - g_right) ** 2 / (h_all - h_right + params.l2)
         gains[np.minimum(h_right, h_all - h_right) < params.min_child_weight] = -1
