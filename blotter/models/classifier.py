@@ -16,6 +16,21 @@ from blotter.models.arrays import matrix, nested_lists
 from blotter.models.encoding import NUMBERS, SLOTS, Encoder
 from blotter.session import ship_library
 
+# From a batch's numbers and slots to its scores, all with one row per row.
+Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def score_batches(encoded: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
+    """Each encoded row once per scorer, with its position as `candidate` and its `scores`."""
+    ship_library(encoded.sparkSession)
+
+    @F.arrow_udf("array<array<double>>")
+    def score(numbers: pa.Array, slots: pa.Array) -> pa.Array:
+        batch = matrix(numbers), matrix(slots)
+        return nested_lists(np.stack([scorer(*batch) for scorer in scorers], axis=1))
+
+    return encoded.select("*", F.posexplode_outer(score(NUMBERS, SLOTS)).alias("candidate", "scores"))
+
 
 @dataclass(frozen=True, eq=False)
 class Classifier(ABC):
@@ -61,20 +76,12 @@ class BatchClassifier(Classifier):
     """A model that scores each row by itself, with NumPy on Arrow batches."""
 
     @abstractmethod
-    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A function from a batch's numbers and slots to its class scores, holding no more than it needs."""
+    def scorer(self) -> Scorer:
+        """The function that tasks get, holding no more of the model than it needs."""
 
     @classmethod
     def score_each(cls, models: Sequence[Self], encoded: DataFrame) -> DataFrame:
-        ship_library(encoded.sparkSession)
-        scorers = [model.scorer() for model in models]
-
-        @F.arrow_udf("array<array<double>>")
-        def score(numbers: pa.Array, slots: pa.Array) -> pa.Array:
-            batch = matrix(numbers), matrix(slots)
-            return nested_lists(np.stack([scorer(*batch) for scorer in scorers], axis=1))
-
-        return encoded.select("*", F.posexplode_outer(score(NUMBERS, SLOTS)).alias("candidate", "scores"))
+        return score_batches(encoded, [model.scorer() for model in models])
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,7 +101,7 @@ class AdditiveClassifier(BatchClassifier):
     def _weights_by_slot(self) -> np.ndarray:
         return np.pad(self.weights, ((0, 0), (0, 1)))
 
-    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def scorer(self) -> Scorer:
         return self._scores
 
     def _scores(self, numbers: np.ndarray, slots: np.ndarray) -> np.ndarray:

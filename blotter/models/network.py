@@ -4,7 +4,7 @@ Spark ML's perceptron has none of these. Here every block of rows runs one epoch
 same weights, and the results are averaged (local SGD), so an epoch is one pass with no shuffle of rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.models.arrays import dense_features, log_softmax
 from blotter.models.blocks import Block, Blocks
-from blotter.models.classifier import BatchClassifier
+from blotter.models.classifier import BatchClassifier, Scorer
 from blotter.models.training_set import TrainingSet
 from blotter.operators.bounded import small_frame
 
@@ -48,7 +48,7 @@ class Network(BatchClassifier):
     history: np.ndarray
     best_epoch: int
 
-    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def scorer(self) -> Scorer:
         return partial(_scores, self.sizes, self.weights.astype(np.float64))
 
     def loss_curve(self, spark: SparkSession) -> DataFrame:

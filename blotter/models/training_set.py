@@ -101,7 +101,14 @@ class TrainingSet:
     def folds(self, n_folds: int) -> list[tuple["TrainingSet", DataFrame]]:
         """For each stratified fold, the rows outside it to fit on, and its own rows."""
         dealt, fold = stratified_folds(self.rows, KEY, n_folds, self.seed), F.col("fold")
-        return [(TrainingSet(dealt.where(fold != k), self.seed), dealt.where(fold == k)) for k in range(n_folds)]
+        return [
+            (TrainingSet(dealt.where(fold != k), self.seed), self.spread(dealt.where(fold == k)))
+            for k in range(n_folds)
+        ]
+
+    def spread(self, rows: DataFrame, key: str = KEY) -> DataFrame:
+        """Partition these or related rows for model work, which costs much more per byte than a scan."""
+        return rows.repartition(partitions_for(self.n_rows), key)
 
     def label_index(self) -> Column:
         """The position of a row's category among `classes`."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.models.arrays import log_softmax, uniforms
 from blotter.models.blocks import BLOCK_ROWS, Block, Blocks
-from blotter.models.classifier import BatchClassifier
+from blotter.models.classifier import BatchClassifier, Scorer
 from blotter.models.training_set import TrainingSet
 from blotter.models.trees.bins import Bins
 from blotter.operators.bounded import small_frame
@@ -73,7 +73,7 @@ class BoostedTrees(BatchClassifier):
     def bins(self) -> Bins:
         return Bins(self.encoder, BINS_PER_NUMBER)
 
-    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def scorer(self) -> Scorer:
         return partial(_raw_scores, self.bins, len(self.classes), self.labels, self.paths, self.values)
 
     def loss_curve(self, spark: SparkSession) -> DataFrame:

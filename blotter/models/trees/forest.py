@@ -1,53 +1,27 @@
 """Decision trees and random forests whose nodes are a Spark table.
 
-Trees with single-row leaves grow with the data, so unlike Spark ML's they never gather in one process.
-The crown of a tree, its root and all nodes with more than `SUBTREE_ROWS` rows, is grown level by level from
-aggregated class counts. The rows are then shuffled by the crown's outlets, and each bounded group grows the
-subtree below its outlet. Scoring takes the same way: through the broadcast crown, then to the subtrees.
+Trees with single-row leaves grow with the data, so unlike Spark ML's they never have to fit one process.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from typing import ClassVar, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.lottery import ticket
-from blotter.models.arrays import matrix, nested_lists
 from blotter.models.classifier import Classifier
 from blotter.models.encoding import NUMBERS, SLOTS
-from blotter.models.training_set import KEY, TrainingSet, partitions_for
+from blotter.models.training_set import KEY, TrainingSet
 from blotter.models.trees.bins import Bins
-from blotter.models.trees.splitting import (
-    DEEPEST,
-    LEAF,
-    TREE_STRIDE,
-    Decisions,
-    Histogram,
-    Router,
-    Splitter,
-    TreeParams,
-    left_child,
-)
-from blotter.operators.bounded import small_frame
+from blotter.models.trees.growing import grow_trees
+from blotter.models.trees.layout import LEAF, TREE_STRIDE, batches, nodes_of
+from blotter.models.trees.splitting import Splitter, TreeParams
+from blotter.models.trees.voting import Voter, with_votes
 from blotter.session import ship_library
-from blotter.sources.storage import stage
-
-SUBTREE_ROWS = 500_000
-MAX_CROWN_NODES = 4_000_000
-CROWN = -1
-
-_NODE_SCHEMA = "subtree long, node long, cell int, gain double, counts array<long>, right_rows long"
-_ROWS_PER_TASK = 4_000_000
-
-# Votes are whole numbers, so that their sums, and with them ties, don't depend on the order of adding.
-_FULL_VOTE = 2**44
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,7 +53,7 @@ class Forest(Classifier):
         number = F.col("node") % TREE_STRIDE
         rows = F.expr(" + ".join(f"counts[{c}]" for c in range(len(self.classes))))
         splits = (F.col("cell") != LEAF) & (number < 2**self.params.depth)
-        return _of_trees(self.nodes, self.trees).select(
+        return nodes_of(self.nodes, self.trees).select(
             F.expr(f"int(node DIV {TREE_STRIDE}) - {self.first_tree} AS tree"),
             number.alias("number"),
             F.when(splits & (rows >= self.params.min_samples_split), F.col("cell")).alias("cell"),
@@ -89,15 +63,8 @@ class Forest(Classifier):
 
     @classmethod
     def score_each(cls, models: Sequence[Self], encoded: DataFrame) -> DataFrame:
-        ship_library(encoded.sparkSession)
-        n_scored = encoded.count()
-        rows = encoded.select(KEY, F.xxhash64(KEY).alias("ticket"), NUMBERS, SLOTS)
-        rows = rows.repartition(partitions_for(n_scored), "ticket")
-        trees = range(min(model.trees.start for model in models), max(model.trees.stop for model in models))
-        votes = [_votes(models, batch, rows, n_scored) for batch in _batches(trees, models[0].n_rows)]
-        sums = F.array(*[F.sum(f"vote_{c}") for c in range(len(models[0].classes))])
-        ballots = reduce(DataFrame.union, votes).groupBy("voted_on", "candidate").agg(sums.alias("scores"))
-        return encoded.join(ballots, F.col(KEY).eqNullSafe(F.col("voted_on"))).drop("voted_on")
+        voters = [Voter(model.trees, model.params, model.class_weights) for model in models]
+        return with_votes(encoded, voters, models[0].nodes, models[0].bins, models[0].n_rows)
 
     def _with_probabilities(self, scored: DataFrame) -> DataFrame:
         votes = [f"scores[{c}]" for c in range(len(self.classes))]
@@ -133,10 +100,12 @@ def fit_forests(train: TrainingSet, candidates: Sequence[TreeParams]) -> list[Fo
     rows = encoder.encode(train.rows, scaled=False).select(
         ticket(KEY, "bootstrap", train.seed).alias("ticket"), train.label_index().alias("label"), NUMBERS, SLOTS
     )
-    rows = rows.repartition(partitions_for(train.n_rows), "ticket").persist()
+    rows = train.spread(rows, "ticket").persist()
     try:
-        batches = _batches(range(len(splitters)), train.n_rows)
-        grown = [_grow(rows, train.n_rows, {tree: splitters[tree] for tree in batch}) for batch in batches]
+        grown = [
+            grow_trees(rows, train.n_rows, {tree: splitters[tree] for tree in batch})
+            for batch in batches(range(len(splitters)), train.n_rows)
+        ]
     finally:
         rows.unpersist()
     nodes = reduce(DataFrame.union, grown)
@@ -144,186 +113,3 @@ def fit_forests(train: TrainingSet, candidates: Sequence[TreeParams]) -> list[Fo
         Forest(encoder, train.classes, p, weights[p.class_weight], train.n_rows, first_tree[p], nodes)
         for p in candidates
     ]
-
-
-def _batches(trees: range, n_rows: int) -> list[range]:
-    """Runs of trees whose crowns fit one broadcast: a level holds at most n_rows / SUBTREE_ROWS nodes."""
-    size = max(1, MAX_CROWN_NODES // (1 + DEEPEST * (n_rows // SUBTREE_ROWS)))
-    return [trees[start : start + size] for start in range(0, len(trees), size)]
-
-
-def _of_trees(nodes: DataFrame, trees: range) -> DataFrame:
-    return nodes.where(F.col("node").between(trees.start * TREE_STRIDE, trees.stop * TREE_STRIDE))
-
-
-def _tasks(df: DataFrame, n_rows: int) -> int:
-    """Partitions for work on subtrees. Adaptive execution would merge them by bytes, but they cost CPU."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
-
-
-def _roots(trees: Sequence[int]) -> np.ndarray:
-    return np.array(trees) * TREE_STRIDE + 1
-
-
-def _grow(rows: DataFrame, n_rows: int, splitters: Mapping[int, Splitter]) -> DataFrame:
-    spark, any_tree = rows.sparkSession, next(iter(splitters.values()))
-    classes = [f"class_{c}" for c in range(len(any_tree.class_weights))]
-    count_schema = ", ".join(f"{name} long" for name in ("node", "cell", *classes))
-
-    large = roots = _roots(list(splitters))
-    router, levels = Router(any_tree.bins, roots, roots[:0], roots[:0]), []
-    while len(large):
-        count = partial(_count_rows, splitters, spark.sparkContext.broadcast((router, large)))
-        counts = rows.mapInArrow(count, count_schema).groupBy("node", "cell").sum(*classes)
-        by_node = counts.repartition(_tasks(rows, len(large) * any_tree.bins.n_cells), "node").groupBy("node")
-        levels.append(by_node.applyInArrow(lambda cells: _decide_node(splitters, cells), _NODE_SCHEMA).toArrow())
-        crown, large = pa.concat_tables(levels), _large_children(levels[-1])
-        router = Router(any_tree.bins, roots, crown["node"].to_numpy(), crown["cell"].to_numpy())
-
-    place = partial(_place_training_rows, splitters, spark.sparkContext.broadcast(router))
-    placed = rows.mapInArrow(place, "subtree long, cells binary, label int, draws tinyint")
-    by_subtree = placed.repartition(_tasks(rows, n_rows * len(splitters)), "subtree").groupBy("subtree")
-    subtrees = by_subtree.applyInArrow(lambda group: _grow_subtree(splitters, group), _NODE_SCHEMA)
-    return stage(subtrees.union(spark.createDataFrame(crown, subtrees.schema).coalesce(1)), "tree-nodes")
-
-
-def _large_children(level: pa.Table) -> np.ndarray:
-    is_split = level["cell"].to_numpy() != LEAF
-    left, right_rows = left_child(level["node"].to_numpy()), level["right_rows"].to_numpy()
-    left_rows = matrix(level["counts"]).sum(axis=1) - right_rows
-    return np.r_[left[is_split & (left_rows > SUBTREE_ROWS)], left[is_split & (right_rows > SUBTREE_ROWS)] + 1]
-
-
-def _samples(
-    splitters: Mapping[int, Splitter], router: Router, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[Splitter, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per batch and tree, the sampled rows that end in a wanted node: its key, their cells, labels, draws."""
-    for batch in batches:
-        cells = router.bins.cells_of(matrix(batch[NUMBERS]), matrix(batch[SLOTS]))
-        tickets, labels = batch["ticket"].to_numpy(), batch["label"].to_numpy()
-        for tree, splitter in splitters.items():
-            at, draws = router.route(tree, cells), splitter.draws(tickets)
-            if len(kept := np.flatnonzero(wanted[at] & (draws > 0))):
-                yield splitter, router.keys[at[kept]], cells.take(kept, axis=1), labels[kept], draws[kept]
-
-
-def _count_rows(
-    splitters: Mapping[int, Splitter], crown: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    router, large = crown.value
-    for splitter, keys, *sample in _samples(splitters, router, np.isin(router.keys, large), batches):
-        reached, nodes = np.unique(keys, return_inverse=True)
-        histogram = splitter.count(nodes, *sample)
-        counts = {f"class_{c}": row for c, row in enumerate(histogram.counts.astype(np.int64))}
-        yield pa.record_batch({"node": reached[histogram.node], "cell": histogram.cell, **counts})
-
-
-def _decide_node(splitters: Mapping[int, Splitter], cells: pa.Table) -> pa.Table:
-    keys, cell, *counts = (column.to_numpy() for column in cells.sort_by("cell").columns)
-    histogram = Histogram(np.zeros(len(cell), np.int64), cell, np.array(counts, np.float64))
-    return _node_table(CROWN, splitters[keys[0] // TREE_STRIDE].decide(keys[:1], histogram))
-
-
-def _place_training_rows(
-    splitters: Mapping[int, Splitter], crown: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for _, keys, cells, labels, draws in _samples(splitters, crown.value, crown.value.undecided, batches):
-        yield pa.record_batch({"subtree": keys, "cells": _packed(cells), "label": labels, "draws": draws})
-
-
-def _grow_subtree(splitters: Mapping[int, Splitter], rows: pa.Table) -> pa.Table:
-    root = rows["subtree"][0].as_py()
-    sample = _unpacked(rows["cells"]), rows["label"].to_numpy(), rows["draws"].to_numpy()
-    return _node_table(root, splitters[root // TREE_STRIDE].grow(root, *sample))
-
-
-def _node_table(subtree: int, decisions: Decisions) -> pa.Table:
-    columns = decisions._asdict() | {"counts": nested_lists(decisions.counts)}
-    return pa.table({"subtree": np.full(len(decisions.node), subtree), **columns})
-
-
-def _packed(cells: np.ndarray) -> pa.Array:
-    """Each row's cells as one binary value, which takes a quarter of the shuffle space of separate columns."""
-    kind, content = pa.binary(len(cells) * cells.itemsize), pa.py_buffer(cells.T.copy())
-    return pa.Array.from_buffers(kind, cells.shape[1], [None, content]).cast(pa.binary())
-
-
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    size = len(column[0].as_py())
-    values = column.combine_chunks().cast(pa.binary(size))
-    cells = np.frombuffer(values.buffers()[1], np.uint16, len(values) * size // 2, values.offset * size)
-    return cells.reshape(len(values), -1).T.copy()
-
-
-def _votes(models: Sequence[Forest], trees: range, rows: DataFrame, n_scored: int) -> DataFrame:
-    """One row per scored row, tree and model that uses the tree, with the leaf's vote for each class."""
-    spark, nodes = rows.sparkSession, _of_trees(models[0].nodes, trees).drop("gain", "right_rows")
-    top = nodes.where(F.col("subtree") == CROWN).toArrow().sort_by("node")
-    keys, splits = top["node"].to_numpy(), top["cell"].to_numpy()
-    router = Router(models[0].bins, _roots(trees), keys, splits)
-    crown = spark.sparkContext.broadcast((router, keys, splits, matrix(top["counts"])))
-
-    key_type = rows.schema[KEY].dataType.simpleString()
-    placed_schema = f"outlet long, cells binary, voted_on {key_type}, ticket long"
-    placed = rows.mapInArrow(partial(_place_scored_rows, trees, crown), placed_schema)
-
-    # Scored rows may crowd into one subtree. It is then copied, and its rows are dealt among the copies.
-    crowded = []
-    if n_scored > SUBTREE_ROWS:
-        crowds = placed.groupBy("outlet").count().where(F.col("count") > SUBTREE_ROWS)
-        crowded = [(outlet, math.ceil(count / SUBTREE_ROWS)) for outlet, count in crowds.collect()]
-    copies = F.broadcast(small_frame(spark, crowded, "crowded long, copies int"))
-    dealt = placed.join(copies, F.expr("outlet = crowded"), "left").selectExpr(
-        "outlet", "int(pmod(ticket, coalesce(copies, 1))) AS share", "cells", "voted_on"
-    )
-    below = nodes.where(F.col("subtree") != CROWN).join(copies, F.expr("subtree = crowded"), "left")
-    copied = below.selectExpr(*nodes.columns, "explode(sequence(0, coalesce(copies, 1) - 1)) AS copy")
-
-    tasks = _tasks(rows, (n_scored + models[0].n_rows) * len(trees))
-    scored_groups = dealt.repartition(tasks, "outlet", "share").groupBy("outlet", "share")
-    node_groups = copied.repartition(tasks, "subtree", "copy").groupBy("subtree", "copy")
-    voters = [(model.trees, model.params, model.class_weights) for model in models]
-    vote_columns = ", ".join(f"vote_{c} long" for c in range(len(models[0].classes)))
-    return scored_groups.cogroup(node_groups).applyInArrow(
-        lambda scored, subtree: _vote(voters, crown, scored, subtree),
-        f"voted_on {key_type}, candidate int, {vote_columns}",
-    )
-
-
-def _place_scored_rows(
-    trees: range, crown: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    router = crown.value[0]
-    for batch in batches:
-        cells = router.bins.cells_of(matrix(batch[NUMBERS]), matrix(batch[SLOTS]))
-        shared = {"cells": _packed(cells), "voted_on": batch[KEY], "ticket": batch["ticket"]}
-        for tree in trees:
-            yield pa.record_batch({"outlet": router.keys[router.route(tree, cells)], **shared})
-
-
-def _vote(voters: list[tuple], crown: Broadcast, scored: pa.Table, subtree: pa.Table) -> pa.Table:
-    if not scored.num_rows:
-        return pa.table({})
-    tree, number = divmod(scored["outlet"][0].as_py(), TREE_STRIDE)
-    # A model may stop above the outlet, so rows start again at the root, along the outlet's ancestors.
-    crown_router, keys, splits, counts = crown.value
-    ancestors = tree * TREE_STRIDE + (number >> np.arange(number.bit_length()))
-    above = crown_router.source[np.searchsorted(crown_router.keys, ancestors)]
-    above = above[above >= 0]
-    router = Router(
-        crown_router.bins,
-        _roots([tree]),
-        np.r_[keys[above], subtree["node"].to_numpy()],
-        np.r_[splits[above], subtree["cell"].to_numpy()],
-    )
-    below = matrix(subtree["counts"]).reshape(-1, counts.shape[1])
-    counts = np.vstack([counts[above], below, np.zeros_like(counts[:1])])[router.source]
-    cells, ballots = _unpacked(scored["cells"]), []
-    for candidate, (trees, params, class_weights) in enumerate(voters):
-        if tree in trees:
-            weights = counts.T * class_weights[:, None]
-            votes = np.rint(weights / np.maximum(weights.sum(axis=0), 1e-300) * _FULL_VOTE).astype(np.int64)
-            at = router.route(tree, cells, stops=~params.may_split(router.keys, counts.sum(axis=1)))
-            ballot = {"voted_on": scored["voted_on"], "candidate": np.full(len(at), candidate, np.int32)}
-            ballots.append(pa.table(ballot | {f"vote_{c}": vote[at] for c, vote in enumerate(votes)}))
-    return pa.concat_tables(ballots)

@@ -1,8 +1,4 @@
-"""Choosing the splits of a classification tree from class counts per histogram cell.
-
-A node's key holds its tree in the upper 32 bits and its number in the lower: the root is 1, and the children
-of node i are 2i and 2i + 1.
-"""
+"""Choosing the splits of a classification tree from class counts per histogram cell."""
 
 import math
 from dataclasses import dataclass
@@ -12,10 +8,7 @@ import numpy as np
 
 from blotter.models.arrays import scramble, uniforms
 from blotter.models.trees.bins import Bins
-
-DEEPEST = 30
-TREE_STRIDE = 2**32
-LEAF = -1
+from blotter.models.trees.layout import DEEPEST, LEAF, TREE_STRIDE, left_child
 
 # How often a bootstrap sample of a large table draws a row is Poisson distributed with mean 1.
 _DRAWS_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
@@ -65,10 +58,6 @@ class Decisions(NamedTuple):
     right_rows: np.ndarray
 
 
-def left_child(keys: np.ndarray) -> np.ndarray:
-    return keys + keys % TREE_STRIDE
-
-
 @dataclass(frozen=True)
 class Splitter:
     """The rules of one tree. Random choices are hashes, so it doesn't matter which task decides a node."""
@@ -177,28 +166,3 @@ class Splitter:
         if self.params.criterion == "gini":
             return total - (weights * weights).sum(axis=0) / total
         return total * np.log2(total) - (weights * np.log2(np.maximum(weights, 1e-300))).sum(axis=0)
-
-
-class Router:
-    """Sends rows down a part of some trees. Children that the part lacks are added as `undecided` leaves."""
-
-    def __init__(self, bins: Bins, roots: np.ndarray, keys: np.ndarray, splits: np.ndarray) -> None:
-        children = left_child(keys[splits != LEAF])
-        self.bins = bins
-        self.keys, positions = np.unique(np.r_[keys, roots, children, children + 1], return_inverse=True)
-        self.source = np.full(len(self.keys), -1)
-        self.source[positions[: len(keys)]] = np.arange(len(keys))
-        self.undecided = self.source < 0
-        self.splits = np.append(splits, LEAF)[self.source]
-        self._left = np.searchsorted(self.keys, left_child(self.keys))
-
-    def route(self, tree: int, cells: np.ndarray, stops: np.ndarray | bool = False) -> np.ndarray:
-        """For each row, the position in `keys` of the first leaf, or node marked in `stops`, on its way."""
-        passes = (self.splits != LEAF) & ~np.asarray(stops)
-        at = np.full(cells.shape[1], np.searchsorted(self.keys, tree * TREE_STRIDE + 1))
-        moving = np.flatnonzero(passes[at])
-        while len(moving):
-            here = at[moving]
-            at[moving] = onward = self._left[here] + self.bins.goes_right(self.splits[here], cells, moving)
-            moving = moving[passes[onward]]
-        return at

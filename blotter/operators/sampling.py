@@ -30,7 +30,8 @@ def draw(df: DataFrame, strata: Sequence[str], tickets: Column, quotas: Quotas)
     Adds `drawn`, the number of its stratum's draws that a row is in, and `stratum_rows`, the stratum's size.
     """
     spark = df.sparkSession
-    stratum = F.struct(*strata) if strata else F.struct(F.lit(0).alias("everything"))
+    # Without strata the key is 0 for all, but not as a literal, which would turn the hash joins into loops.
+    stratum = F.struct(*strata) if strata else F.struct((tickets % 1).alias("everything"))
     rows = df.withColumns({"_stratum": stratum, "_ticket": tickets})
     sizes = collect_bounded(rows.groupBy("_stratum").count().orderBy("_stratum"), MAX_STRATA, "strata")
     wanted = [(*found, rank) for found, ranks in zip(sizes, quotas([size for _, size in sizes])) for rank in ranks]

@@ -75,7 +75,7 @@ def train_and_evaluate(
 
     def predict(run_kind: str, model: Classifier) -> DataFrame:
         columns = [F.lit(run_kind).alias("run_kind"), KEY, TARGET, "predicted", "probabilities"]
-        return model.predict(test).select(*columns)
+        return model.predict(train.spread(test)).select(*columns)
 
     def evaluate() -> DataFrame:
         both = predict("baseline", tuning.baseline).union(predict("tuned", tuning.tuned))

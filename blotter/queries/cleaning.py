@@ -38,12 +38,13 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CSV lines that a load sets aside, with the reason, for the sender to correct."""
-    return exports.parse_export(table(spark, data_dir, "export_lines")).rejected
+    lines = table(spark, data_dir, "export_lines")
+    return exports.parse_export(lines, exports.find_headers(lines)).rejected
 
 
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each CSV file's known, unknown, clashing and missing columns before a load."""
-    return exports.check_headers(table(spark, data_dir, "export_lines"))
+    return exports.check_headers(exports.find_headers(table(spark, data_dir, "export_lines")))
 
 
 def parse_mo_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

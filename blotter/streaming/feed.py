@@ -13,6 +13,9 @@ from blotter.sources import storage
 from blotter.sources.schemas import Schema, ddl
 from blotter.sources.tables import MissingInput, read_table, table_exists, write_table
 
+STATE_PARTITIONS = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -64,4 +67,11 @@ class Feed:
                 rows = keep_first(rows.withColumn("_age", F.lit(0)).unionByName(stored), keys, ["_age"]).drop("_age")
             write_table(rows, table)
 
-        return self.start(aggregate.writeStream.outputMode("complete").foreachBatch(store))
+        # A stream keeps one state store per shuffle partition of the moment at which it first starts.
+        settings = aggregate.sparkSession.conf
+        partitions = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+        try:
+            return self.start(aggregate.writeStream.outputMode("complete").foreachBatch(store))
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, partitions)

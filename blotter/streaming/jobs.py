@@ -13,7 +13,6 @@ from blotter.evaluation.metrics import confusion_cells, summarize_cells
 from blotter.evaluation.scores import RUN, Scores
 from blotter.models.store import load_model
 from blotter.models.training_set import KEY
-from blotter.models.trees.forest import Forest
 from blotter.operators.bounded import small_frame
 from blotter.operators.cleaning import clean_reports
 from blotter.operators.features import FeatureSettings, commonest_premises, derive_features
@@ -64,10 +63,8 @@ def keep_monthly_counts(spark: SparkSession, feed: Feed, table: str) -> Streamin
 def append_predictions(
     spark: SparkSession, feed: Feed, table: str, model_path: str, key: str = KEY
 ) -> StreamingQuery:
-    """Classify model rows as they arrive with a saved model that scores row by row."""
+    """Classify model rows as they arrive with a saved model."""
     model = load_model(spark, model_path).model
-    if isinstance(model, Forest):
-        raise ValueError("Decision trees and forests score by a shuffle; apply them with the batch scoring job.")
     schema = {key: "bigint"} | {name: schemas.MODEL_ROWS[name] for name in model.encoder.inputs}
     scored = model.predict(feed.read(spark, schema))
     return feed.append(scored.select(key, "predicted", "confidence"), table)

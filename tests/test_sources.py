@@ -70,7 +70,7 @@ def test_each_file_is_read_by_its_own_header(spark, monkeypatch, broadcast_rows)
         c=["status,STATUS ", "x,y"],
         d=['"dr_no', "9"],
     )
-    export = exports.parse_export(lines, ["dr_no", "status", "lat"])
+    export = exports.parse_export(lines, exports.find_headers(lines), ["dr_no", "status", "lat"])
     assert rows(export.accepted) == [
         ("a", 3, "1", ' a, "b"', None),
         ("a", 4, "2", None, None),
@@ -89,7 +89,7 @@ def test_each_file_is_read_by_its_own_header(spark, monkeypatch, broadcast_rows)
 
 def test_header_check_names_every_finding(spark):
     lines = file_lines(spark, a=[" Part 1-2 ,Vict/Age,A(b),ab,"], blank=[" "])
-    assert rows(exports.check_headers(lines, ["part_1_2", "lat"])) == [
+    assert rows(exports.check_headers(exports.find_headers(lines), ["part_1_2", "lat"])) == [
         ("a", None, "lat", "missing"),
         ("a", 1, "part_1_2", "known"),
         ("a", 2, "vict_age", "unknown"),

@@ -7,7 +7,7 @@ import pytest
 
 from blotter.models import blocks
 from blotter.models.training_set import TrainingSet
-from blotter.models.trees import forest
+from blotter.models.trees import layout
 from blotter.models.trees.boosting import BoostingParams, fit_boosting
 from blotter.models.trees.forest import fit_forests
 from blotter.models.trees.splitting import TreeParams
@@ -71,7 +71,7 @@ def test_a_tree_cut_back_equals_one_grown_with_the_limits(train, held_out):
     assert (probabilities(cut_back, held_out) == probabilities(alone, held_out)).all()
 
 
-def test_deep_crowns_batches_and_crowded_subtrees_change_nothing(train, monkeypatch):
+def test_the_ways_for_large_forests_change_nothing(train, monkeypatch):
     """A third of the rows are copies of one, which no split can divide and no task may gather."""
     copies = train.rows.orderBy("row_index").limit(1).drop("row_index", "category")
     copies = copies.selectExpr("*", "explode(sequence(-300, -1)) AS row_index")
@@ -82,13 +82,14 @@ def test_deep_crowns_batches_and_crowded_subtrees_change_nothing(train, monkeypa
     expected = fit_forests(skewed, candidates)
     expected_chances = [probabilities(model, skewed.rows) for model in expected]
 
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", 100)
-    monkeypatch.setattr(forest, "MAX_CROWN_NODES", 600)
+    monkeypatch.setattr(layout, "SUBTREE_ROWS", 100)
+    monkeypatch.setattr(layout, "MAX_BROADCAST_NODES", 600)
     found = fit_forests(skewed, candidates)
     assert rows(found[0].nodes.drop("subtree")) == rows(expected[0].nodes.drop("subtree"))
     assert max(sum(node.counts) for node in found[0].nodes.where("subtree = node").collect()) <= 100
 
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", 20)
+    monkeypatch.setattr(layout, "SUBTREE_ROWS", 20)
+    monkeypatch.setattr(layout, "MAX_BROADCAST_NODES", 0)
     for model, chances in zip(found, expected_chances):
         assert (probabilities(model, skewed.rows) == chances).all()
 
