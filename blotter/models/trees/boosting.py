@@ -3,36 +3,35 @@
 Spark ML boosts two classes only. Here a boosting round adds one tree per class, fitted to the first two
 derivatives of the softmax loss. All trees of all candidates grow together, one level per pass: blocks sum the
 derivatives into histograms, and splits are chosen from their total.
-
-A node is described by its path, the list of turns that lead to it: turn 2c + 1 goes left and turn 2c + 2 goes
-right at the split of cell c, and turn 0 pads short paths. Blocks keep a bitmap of rows per turn, so finding
-a node's rows is an intersection of bitmaps.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.models.arrays import log_softmax, uniforms
-from blotter.models.blocks import BLOCK_ROWS, Block, Blocks
+from blotter.models.blocks import Blocks
 from blotter.models.classifier import BatchClassifier, Scorer
 from blotter.models.training_set import TrainingSet
 from blotter.models.trees.bins import Bins
+from blotter.models.trees.gradients import (
+    UNIT,
+    BoostedRows,
+    add_leaves,
+    prepare_rows,
+    raw_scores,
+    start_round,
+    sum_derivatives,
+)
 from blotter.operators.bounded import small_frame
 
 BINS_PER_NUMBER = 64
-
-# Derivatives are counted in whole multiples of 1 / _UNIT. Their sums are then exact in any order, so trees
-# don't depend on partitioning, and a block's sums fit 32 bits.
-_UNIT = 2**30 // BLOCK_ROWS
 _SMALLEST_GAIN = 1e-6
-_LEAVES_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ class BoostedTrees(BatchClassifier):
         return Bins(self.encoder, BINS_PER_NUMBER)
 
     def scorer(self) -> Scorer:
-        return partial(_raw_scores, self.bins, len(self.classes), self.labels, self.paths, self.values)
+        return partial(raw_scores, self.bins, len(self.classes), self.labels, self.paths, self.values)
 
     def loss_curve(self, spark: SparkSession) -> DataFrame:
         rows = [(number, *pair, number == self.best_round) for number, pair in enumerate(self.losses, 1)]
@@ -92,13 +91,13 @@ def fit_boosting(train: TrainingSet, candidates: Sequence[BoostingParams]) -> li
     boosters = [_Booster(params) for params in candidates]
     grower = _Grower(bins, candidates, n_classes, train.seed)
 
-    prepare = partial(_prepare, bins, len(candidates), n_classes)
+    prepare = partial(prepare_rows, bins, len(candidates), n_classes)
     with Blocks(train, encoder.encode(rows, scaled=False), held, prepare) as blocks:
         running = list(range(len(boosters)))
         for round_no in count(1):
             # The pass for the roots also applies the round before and measures its losses.
             roots = grower.roots(running)
-            histograms, (losses, sizes) = blocks.total(partial(_start_round, grower.measure(roots, round_no)))
+            histograms, (losses, sizes) = blocks.total(partial(start_round, grower.measure(roots, round_no)))
             if round_no > 1:
                 running = [m for m in running if boosters[m].goes_on(losses[m] / np.maximum(sizes, 1))]
             if not running:
@@ -108,7 +107,7 @@ def fit_boosting(train: TrainingSet, candidates: Sequence[BoostingParams]) -> li
             for m in running:
                 boosters[m].add_round(leaves[leaves["model"] == m], splits[splits["model"] == m])
             trees = leaves["model"] * n_classes + leaves["label"]
-            blocks.update(partial(_add_leaves, trees, leaves["path"], leaves["value"]))
+            blocks.update(partial(add_leaves, trees, leaves["path"], leaves["value"]))
     return [BoostedTrees(encoder, train.classes, *booster.arrays(bins)) for booster in boosters]
 
 
@@ -145,7 +144,7 @@ class _Booster:
 
 
 class _Grower:
-    """Chooses splits from the summed results of `_histograms`."""
+    """Chooses splits from the summed results of `sum_derivatives`."""
 
     def __init__(self, bins: Bins, candidates: Sequence[BoostingParams], n_classes: int, seed: int) -> None:
         self.bins, self.n_classes, self.seed = bins, n_classes, seed
@@ -169,9 +168,9 @@ class _Grower:
         roots["model"], roots["label"], roots["share"] = np.c_[models], np.arange(self.n_classes), 1
         return roots.ravel()
 
-    def measure(self, nodes: np.ndarray, round_no: int) -> Callable[["_Rows"], np.ndarray]:
+    def measure(self, nodes: np.ndarray, round_no: int) -> Callable[[BoostedRows], np.ndarray]:
         where = nodes["model"], nodes["label"], nodes["path"]
-        return partial(_histograms, self.bins, round_no, self.params["row_share"], *where)
+        return partial(sum_derivatives, self.bins, round_no, self.params["row_share"], *where)
 
     def grow(
         self, blocks: Blocks, nodes: np.ndarray, histograms: np.ndarray, round_no: int
@@ -180,7 +179,7 @@ class _Grower:
         feature_rank = np.random.default_rng([self.seed, round_no]).permutation(self.bins.width)
         n_features = np.maximum(1, self.params["feature_share"] * self.bins.width).astype(int)
         usable = np.append(feature_rank, self.bins.width)[self.bins.slot] < n_features[:, None]
-        nodes["value"] = self._value(nodes, histograms[:, :, -1] / _UNIT)
+        nodes["value"] = self._value(nodes, histograms[:, :, -1] / UNIT)
 
         leaves, splits = [], []
         for depth in count():
@@ -211,13 +210,13 @@ class _Grower:
         """Set each node's best `cell` and its `gain`, and return the derivative sums of its two sides."""
         whole = histograms[:, :, -1:]
         # Single precision is enough to rank the splits; the winner's gain is then taken in full.
-        left, right = (side.astype(np.float32) / _UNIT for side in (whole - histograms, histograms))
-        lightest = self._of(nodes, "min_child_weight").clip(min=1 / _UNIT).astype(np.float32)
+        left, right = (side.astype(np.float32) / UNIT for side in (whole - histograms, histograms))
+        lightest = self._of(nodes, "min_child_weight").clip(min=1 / UNIT).astype(np.float32)
         allowed = usable[nodes["model"]] & (np.minimum(left[:, 0], right[:, 0]) >= lightest[:, None])
         best = ((self._merit(nodes, left) + self._merit(nodes, right)) * allowed).argmax(axis=1)
 
         right = np.take_along_axis(histograms, best[:, None, None], axis=2)
-        sums = np.concatenate([whole - right, right, whole], axis=2) / _UNIT
+        sums = np.concatenate([whole - right, right, whole], axis=2) / UNIT
         nodes["cell"] = best
         nodes["gain"] = self._merit(nodes, sums) @ (1, 1, -1) * allowed[np.arange(len(nodes)), best]
         return sums[:, :, :2].swapaxes(1, 2)
@@ -240,107 +239,3 @@ class _Grower:
         hessian, gradient = sums[..., 0], sums[..., 1]
         pull = -np.sign(gradient) * np.maximum(np.abs(gradient) - self._of(nodes, "l1"), 0)
         return self._of(nodes, "learning_rate") * pull / np.maximum(hessian + self._of(nodes, "l2"), 1e-12)
-
-
-@dataclass(frozen=True)
-class _Rows:
-    """A block during boosting: `log_chances` holds each row's current prediction per candidate and class."""
-
-    tickets: np.ndarray
-    labels: np.ndarray
-    held: np.ndarray
-    cells: np.ndarray
-    bitmaps: np.ndarray
-    log_chances: np.ndarray
-
-
-def turns_taken(bins: Bins, cells: np.ndarray) -> np.ndarray:
-    """For each turn and row, whether the row takes it."""
-    right = bins.goes_right(np.arange(bins.n_cells)[:, None], cells, np.arange(cells.shape[1]))
-    taken = np.ones((2 * bins.n_cells + 1, cells.shape[1]), bool)
-    taken[1::2], taken[2::2] = ~right, right
-    return taken
-
-
-def _prepare(bins: Bins, n_models: int, n_classes: int, block: Block) -> _Rows:
-    cells = bins.cells_of(block.numbers, block.slots)
-    bitmaps = np.packbits(turns_taken(bins, cells), axis=1)
-    undecided = np.full((n_models, n_classes, len(block.labels)), -np.log(n_classes), np.float32)
-    return _Rows(block.tickets, block.labels, block.held, cells, bitmaps, undecided)
-
-
-def _members(bitmaps: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The node and row of every set bit in the nodes' bitmaps."""
-    positions = np.flatnonzero(np.unpackbits(bitmaps, axis=1, count=n_rows).view(bool))
-    nodes = positions // n_rows
-    return nodes, positions - nodes * n_rows
-
-
-def _histograms(
-    bins: Bins,
-    round_no: int,
-    row_shares: np.ndarray,
-    models: np.ndarray,
-    labels: np.ndarray,
-    paths: np.ndarray,
-    block: _Rows,
-) -> np.ndarray:
-    """Per node, the summed hessians and gradients that each split sends right, and last those of all rows."""
-    _, n_classes, n_rows = block.log_chances.shape
-    sampled = np.packbits(~block.held & (uniforms(block.tickets, round_no) < row_shares[:, None]), axis=1)
-    nodes, rows = _members(np.bitwise_and.reduce(block.bitmaps[paths], axis=1) & sampled[models], n_rows)
-
-    chances = np.exp(block.log_chances.ravel()[((models * n_classes + labels) * n_rows)[nodes] + rows])
-    derivatives = np.empty((len(rows), 2), np.int32)
-    derivatives[:, 0] = np.maximum(np.rint(2 * _UNIT * chances * (1 - chances)), 1)
-    derivatives[:, 1] = np.rint(_UNIT * (chances - (block.labels[rows] == labels[nodes])))
-
-    # Seen as one 64-bit number, a pair is added in one step; the positive hessian never carries over.
-    pairs, first_cell = derivatives.view("<i8").ravel(), nodes * bins.n_cells
-    sums = np.zeros((len(paths), bins.n_cells), "<i8")
-    for cells in block.cells:
-        np.add.at(sums.ravel(), first_cell + cells.take(rows), pairs)
-    sums[:, -1] = sums[:, bins.column == 0].sum(axis=1)
-    for start, stop in pairwise(bins.starts):
-        from_top = sums[:, start:stop][:, ::-1]
-        np.cumsum(from_top, axis=1, out=from_top)
-    return sums.view("<i4").reshape(len(paths), -1, 2).swapaxes(1, 2).copy()
-
-
-def _start_round(measure_roots: Callable[[_Rows], np.ndarray], block: _Rows) -> tuple:
-    """The roots' histograms, each candidate's summed loss on fitted and held rows, and their numbers."""
-    row_losses = -block.log_chances[:, block.labels, np.arange(len(block.labels))].astype(np.float64)
-    sides = np.column_stack([~block.held, block.held])
-    return measure_roots(block), (row_losses @ sides, sides.sum(axis=0))
-
-
-def _leaf_sums(
-    bitmaps: np.ndarray, shape: tuple[int, int], trees: np.ndarray, paths: np.ndarray, values: np.ndarray
-) -> np.ndarray:
-    """For each group of `trees` and each row, the summed values of the leaves that the row reaches."""
-    sums = np.zeros(shape)
-    for start in range(0, len(values), _LEAVES_AT_ONCE):
-        part = slice(start, start + _LEAVES_AT_ONCE)
-        leaves, rows = _members(np.bitwise_and.reduce(bitmaps[paths[part]], axis=1), shape[1])
-        np.add.at(sums.ravel(), (trees[part] * shape[1])[leaves] + rows, values[part][leaves])
-    return sums
-
-
-def _add_leaves(trees: np.ndarray, paths: np.ndarray, values: np.ndarray, block: _Rows) -> _Rows:
-    n_models, n_classes, n_rows = block.log_chances.shape
-    steps = _leaf_sums(block.bitmaps, (n_models * n_classes, n_rows), trees, paths, values)
-    moved = block.log_chances + steps.reshape(block.log_chances.shape).astype(np.float32)
-    return replace(block, log_chances=log_softmax(moved))
-
-
-def _raw_scores(
-    bins: Bins,
-    n_classes: int,
-    labels: np.ndarray,
-    paths: np.ndarray,
-    values: np.ndarray,
-    numbers: np.ndarray,
-    slots: np.ndarray,
-) -> np.ndarray:
-    bitmaps = np.packbits(turns_taken(bins, bins.cells_of(numbers, slots)), axis=1)
-    return _leaf_sums(bitmaps, (n_classes, len(numbers)), labels, paths, values).T

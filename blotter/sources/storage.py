@@ -1,8 +1,10 @@
 """Files on any Hadoop file system, and the shared folder in which jobs cut their lineage."""
 
+import atexit
 import tempfile
 import threading
 import uuid
+from pathlib import Path
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +60,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -69,7 +71,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif not current:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+            temporary = tempfile.TemporaryDirectory(prefix="blotter-", ignore_cleanup_errors=True)
+            atexit.register(temporary.cleanup)
+            context.setCheckpointDir(Path(temporary.name).as_uri())
         return context.getCheckpointDir()
 
 
