@@ -163,6 +163,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("blotter", description="Clean, profile and classify incident reports.")
     parser.add_argument("--master", help="Spark master URL (default: as given to spark-submit, else local)")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -176,7 +177,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
+    config = dict(setting.split("=", 1) for setting in args.conf)
     try:
-        args.job(build_session(args.master), args)
+        args.job(build_session(args.master, config), args)
     except MissingInput as error:
         raise SystemExit(f"blotter: {error}") from error

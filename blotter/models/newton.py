@@ -17,6 +17,7 @@ from blotter.models.blocks import Block, Blocks
 from blotter.operators.bounded import TooLarge
 
 MAX_PASSES = 100
+FIRST_REACH = 4.0
 MAX_COEFFICIENTS = 4_000
 
 
@@ -42,21 +43,28 @@ class Descent:
     coefficients: np.ndarray = field(init=False)
     derivatives: Derivatives = field(init=False)
     objective: float = field(default=np.inf, init=False)
+    reach: float = field(default=FIRST_REACH, init=False)
     converged: bool = field(default=False, init=False)
     finished: bool = field(default=False, init=False)
 
     def observe(self, derivatives: Derivatives) -> None:
-        """Accept the trial point if it is no worse and plan the next; otherwise halve the step."""
+        """Accept the trial point if it is no worse and plan the next; otherwise halve the step.
+
+        No coefficient moves further than `reach` at once, since full steps overshoot for rare classes.
+        """
         objective = derivatives.loss + (self.penalty(self.trial) if self.penalty else 0.0)
         if not objective <= self.objective * (1 + 1e-12):
             self.trial = (self.trial + self.coefficients) / 2
+            self.reach = np.abs(self.trial - self.coefficients).max()
             return
         self.coefficients, self.derivatives, self.objective = self.trial, derivatives, objective
         step = self.direction(derivatives, self.coefficients.ravel())
         self.converged = step is not None and bool(np.abs(step).max() < self.tolerance)
         self.finished = step is None or self.converged
         if not self.finished:
-            self.trial = self.coefficients + step.reshape(self.coefficients.shape)
+            length = min(1.0, self.reach / np.abs(step).max())
+            self.trial = self.coefficients + length * step.reshape(self.coefficients.shape)
+            self.reach *= 2 if length < 1 else 1
 
 
 def descend(blocks: Blocks, descents: Sequence[Descent], outcomes: np.ndarray | None = None) -> None:

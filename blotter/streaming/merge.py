@@ -1,9 +1,12 @@
 """A table that keeps the row with the lowest line number per report, in whatever order rows arrive.
 
 Rewriting the table for every batch would cost as much as the table is large. A batch therefore only appends
-the rows that are new or beat a stored one, and notes in `replaces` the line that such a row displaces.
+the rows that are new or beat a stored one, and notes in `replaces` the line that such a row displaces. Now and
+then the changes are folded into one base, so that readers open few folders.
 """
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,35 +15,47 @@ from blotter.operators.cleaning import REPORT_KEY
 from blotter.sources.storage import stage
 from blotter.sources.tables import MissingInput, snapshots, write_table
 
+CHANGES_PER_BASE = 200
+
+
+def _parts(spark: SparkSession, table: str) -> list[str]:
+    """The newest base, which is filed under the last change that it holds, and all later changes."""
+    base = snapshots(spark, f"{table}/bases/*")[-1:]
+    folded = base[0].split("/")[-2] if base else ""
+    return base + [change for change in snapshots(spark, f"{table}/changes") if basename(change) > folded]
 
-def _changes(table: str) -> str:
-    return f"{table}/changes"
+
+def _displacing_nothing(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("replaces", F.lit(None).cast("bigint"))
 
 
 def merge_reports(batch: DataFrame, table: str) -> None:
     """Merge rows with distinct report numbers. No row beats itself, so a repeated batch adds nothing."""
     spark = batch.sparkSession
-    if not (earlier := snapshots(spark, _changes(table))):
-        write_table(batch.withColumn("replaces", F.lit(None).cast("bigint")), _changes(table))
+    if not (parts := _parts(spark, table)):
+        write_table(_displacing_nothing(batch), f"{table}/changes")
         return
+    if len(parts) > CHANGES_PER_BASE:
+        write_table(_displacing_nothing(read_merged(spark, table)), f"{table}/bases/{basename(parts[-1])}")
+
     batch = stage(batch, "arrived-reports")
     same_report = F.col(REPORT_KEY).eqNullSafe(F.col("stored_report"))
     rivals = (
-        spark.read.parquet(*earlier)
+        spark.read.parquet(*parts)
         .select(F.col(REPORT_KEY).alias("stored_report"), "line_no")
         .join(broadcast_if_small(batch.select(REPORT_KEY)), same_report, "semi")
         .groupBy("stored_report")
         .agg(F.min("line_no").alias("replaces"))
     )
     winners = batch.join(rivals, same_report, "left").where("replaces IS NULL OR line_no < replaces")
-    write_table(winners.drop("stored_report"), _changes(table))
+    write_table(winners.drop("stored_report"), f"{table}/changes")
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The current row of every report."""
-    if not (changes := snapshots(spark, _changes(table))):
+    if not (parts := _parts(spark, table)):
         raise MissingInput(f"No batch has been merged into {table} yet.")
-    rows = spark.read.parquet(*changes)
+    rows = spark.read.parquet(*parts)
     displaced = rows.where("replaces IS NOT NULL").selectExpr("replaces AS displaced")
     return rows.drop("replaces").join(displaced, F.expr("line_no = displaced"), "anti")
 

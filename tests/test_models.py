@@ -155,6 +155,14 @@ def test_a_model_is_the_same_after_reloading_and_from_another_layout(spark, trai
     assert loaded.predict(held_out.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("model_key", ["logistic_regression", "naive_bayes"])
+def test_expressions_and_batches_give_the_same_scores(train, held_out, model_key):
+    model = fit_quickly(model_key, train)
+    alone, among_others = (model.score_each([model] * copies, model.encode(held_out)) for copies in (1, 2))
+    expected = column(alone, "scores", "row_index")
+    np.testing.assert_allclose(column(among_others.where("candidate = 1"), "scores", "row_index"), expected)
+
+
 @pytest.mark.parametrize("model_key", QUICK)
 @pytest.mark.parametrize("inputs, labels", [("lat", "abab"), ("area_name", "abab"), ("lon", "aaaa")])
 def test_a_model_learns_from_a_few_odd_rows(spark, model_key, inputs, labels):

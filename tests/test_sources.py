@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from blotter.functions.parsing import csv_fields
 from blotter.operators import bounded
 from blotter.operators.bounded import small_frame
 from blotter.plans.cleaning import CleaningSettings, clean_csv_folder, load_method_codes
-from blotter.sources import exports, method_codes
+from blotter.sources import exports, method_codes, storage
 from blotter.sources.lines import read_lines
 from blotter.sources.schemas import CLEANED_INCIDENTS, FILE_LINES, ddl
 from blotter.sources.tables import MissingInput, read_table, snapshots, table_exists, write_table
@@ -145,3 +146,14 @@ def test_lookup_is_cut_at_its_first_and_last_comma(spark, tmp_path, caplog):
 
 def test_lookup_is_empty_without_a_file(spark, tmp_path):
     assert method_codes.parse_lookup(method_codes.read_lookup_lines(spark, [str(tmp_path)])).isEmpty()
+
+
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
+    configured_folder = storage.qualified(spark, spark.conf.get("spark.checkpoint.dir"))
+    assert storage.scratch_folder(spark, "test").startswith(configured_folder)
+
+
+def test_a_cluster_gets_no_temporary_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
