@@ -29,7 +29,7 @@ class Design:
     @cached_property
     def encoder(self) -> Encoder:
         data = self.data
-        full = fit_encoder(data.rows, data.n_rows, data.numbers, data.texts, sample_deviation=True)
+        full = fit_encoder(data.tally, data.n_rows, data.numbers, data.texts, sample_deviation=True)
         return replace(full, levels={column: levels[1:] for column, levels in full.levels.items()})
 
     @cached_property

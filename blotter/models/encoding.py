@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from blotter.functions.literals import constant
 from blotter.functions.numbers import finite
 from blotter.operators.bounded import collect_bounded, small_frame
-from blotter.operators.quantiles import describe, stack
+from blotter.operators.quantiles import describe
 from blotter.session import in_parallel
+from blotter.sources.storage import materialize
 
 NUMBERS = "_numbers"
 SLOTS = "_slots"
@@ -111,13 +112,30 @@ def level_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(MISSING))
 
 
+def tally_inputs(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count each number's values and each text's levels in one scan: (`by`, column_name, value, level, count).
+
+    Tallies add up, so one by fold serves the encoders of all folds.
+    """
+
+    def entry(name: str, value: Column, level: Column) -> Column:
+        return F.struct(value.alias("value"), level.alias("level")).alias(name)
+
+    entries = [entry(name, finite(name), F.lit(None).cast("string")) for name in numbers]
+    entries += [entry(name, F.lit(None).cast("double"), level_of(name)) for name in texts]
+    stacked = rows.select(*by, *entries).unpivot(list(by), None, "column_name", "entry")
+    return materialize(stacked.groupBy(*by, "column_name", "entry.value", "entry.level").count())
+
+
 def fit_encoder(
-    rows: DataFrame, n_rows: int, numbers: Sequence[str], texts: Sequence[str], sample_deviation: bool = False
+    tally: DataFrame, n_rows: int, numbers: Sequence[str], texts: Sequence[str], sample_deviation: bool = False
 ) -> Encoder:
-    """Learn exact medians, means, deviations and levels from the `n_rows` given rows."""
-    summaries, levels = in_parallel(
-        rows.sparkSession, [partial(_summarize_numbers, rows, numbers), partial(find_levels, rows, texts)]
-    )
+    """Learn exact medians, means, deviations and levels from the tally of `n_rows` rows."""
+
+    def summarize() -> dict[str, Row]:
+        return {row.column_name: row for row in describe(tally.where("value IS NOT NULL"), QUANTILE_PARTS).collect()}
+
+    summaries, levels = in_parallel(tally.sparkSession, [summarize, partial(find_levels, tally, texts)])
     inputs = [
         _filled(summaries[name], n_rows, n_rows - sample_deviation) if name in summaries else NumberInput(name)
         for name in numbers
@@ -125,22 +143,13 @@ def fit_encoder(
     return Encoder(inputs, levels)
 
 
-def find_levels(rows: DataFrame, texts: Sequence[str]) -> dict[str, list[str]]:
+def find_levels(tally: DataFrame, texts: Sequence[str]) -> dict[str, list[str]]:
     """The levels of each text column in code-point order, with null as the level 'Missing'."""
-    if not texts:
-        return {}
-    distinct = stack(rows, {column: level_of(column) for column in texts}).distinct()
+    distinct = tally.where(F.col("column_name").isin(list(texts))).select("column_name", "level").distinct()
     found = collect_bounded(distinct, MAX_LEVELS, "levels to one-hot encode")
     return {column: sorted(level for source, level in found if source == column) for column in texts}
 
 
-def _summarize_numbers(rows: DataFrame, numbers: Sequence[str]) -> dict[str, Row]:
-    if not numbers:
-        return {}
-    summaries = describe(rows, {name: finite(name) for name in numbers}, QUANTILE_PARTS)
-    return {summary.column_name: summary for summary in summaries.collect()}
-
-
 def _filled(summary: Row, n_rows: int, degrees_of_freedom: int) -> NumberInput:
     """Extend the moments of a column's values to the column in which nulls take the median."""
     median = summary.quantiles[QUANTILE_PARTS // 2]

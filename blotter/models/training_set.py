@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.literals import constant
-from blotter.models.encoding import Encoder, fit_encoder
+from blotter.models.encoding import Encoder, fit_encoder, tally_inputs
 from blotter.operators.bounded import collect_bounded
 from blotter.operators.splits import stratified_folds, validation_carve
 from blotter.settings import NUMBER_INPUTS, SEED, TARGET, TEXT_INPUTS
@@ -59,16 +59,24 @@ def _once(method: Callable) -> Callable:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """`rows` has a unique `KEY`, a category that is never null, and inputs. It is read many times."""
+    """`rows` has a unique `KEY`, a category that is never null, and inputs. It is read many times.
+
+    `known_tally` spares a scan where the rows' inputs and categories have been tallied already.
+    """
 
     rows: DataFrame
     seed: int = SEED
+    known_tally: DataFrame | None = None
 
     @property
     @_once
     def class_sizes(self) -> dict[str, int]:
         """The rows per class, in code-point order."""
-        return dict(sorted(collect_bounded(self.rows.groupBy(TARGET).count(), MAX_CLASSES, "classes")))
+        if self.known_tally is None:
+            sizes = self.rows.groupBy(TARGET).count()
+        else:
+            sizes = self.known_tally.where(F.col("column_name") == TARGET).groupBy("level").sum("count")
+        return dict(sorted(collect_bounded(sizes, MAX_CLASSES, "classes")))
 
     @property
     def classes(self) -> list[str]:
@@ -86,10 +94,15 @@ class TrainingSet:
     def texts(self) -> list[str]:
         return present(self.rows, TEXT_INPUTS)
 
+    @property
+    @_once
+    def tally(self) -> DataFrame:
+        return tally_inputs(self.rows, self.numbers, self.texts) if self.known_tally is None else self.known_tally
+
     @property
     @_once
     def encoder(self) -> Encoder:
-        return fit_encoder(self.rows, self.n_rows, self.numbers, self.texts)
+        return fit_encoder(self.tally, self.n_rows, self.numbers, self.texts)
 
     @property
     @_once
@@ -100,10 +113,11 @@ class TrainingSet:
     @_once
     def folds(self, n_folds: int) -> list[tuple["TrainingSet", DataFrame]]:
         """For each stratified fold, the rows outside it to fit on, and its own rows."""
-        dealt, fold = stratified_folds(self.rows, KEY, n_folds, self.seed), F.col("fold")
+        dealt = stratified_folds(self.rows, KEY, n_folds, self.seed)
+        tally = tally_inputs(dealt, self.numbers, [*self.texts, TARGET], ["fold"])
         return [
-            (TrainingSet(dealt.where(fold != k), self.seed), self.spread(dealt.where(fold == k)))
-            for k in range(n_folds)
+            (TrainingSet(dealt.where(~held), self.seed, tally.where(~held)), self.spread(dealt.where(held)))
+            for held in (F.col("fold") == fold for fold in range(n_folds))
         ]
 
     def spread(self, rows: DataFrame, key: str = KEY) -> DataFrame:

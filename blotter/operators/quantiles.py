@@ -82,13 +82,13 @@ def with_quantiles(counts: DataFrame, groups: Sequence[str], parts: int) -> Data
     return counts.join(broadcast_if_small(exact_quantiles(counts, groups, parts)), list(groups))
 
 
-def describe(df: DataFrame, measures: Mapping[str, Column], parts: int) -> DataFrame:
-    """Per measure with values: n, quantiles for an even number of parts, mean and `squares`.
+def describe(counts: DataFrame, parts: int) -> DataFrame:
+    """Per measure in the value counts: n, quantiles for an even number of parts, mean and `squares`.
 
     `squares` is the sum of squared deviations from the mean. Sums are taken around the median, which keeps
     them accurate for large values that lie close together, and exactly 0 for a constant.
     """
-    counts = with_quantiles(value_counts(df, measures), ["column_name"], parts)
+    counts = with_quantiles(counts, ["column_name"], parts)
     median = f"quantiles[{parts // 2}]"
     sums = counts.groupBy("column_name", "n", "quantiles").agg(
         F.expr(f"sum(count * (value - {median})) AS excess"),

@@ -69,7 +69,7 @@ def test_bracketed_quantiles_are_exact(spark):
 
 def test_deviations_of_large_close_values_stay_accurate(spark):
     measures = {"close": F.col("id") + 2e15, "constant": F.lit(0.1)}
-    squares = dict(describe(spark.range(5), measures, 2).select("column_name", "squares").collect())
+    squares = dict(describe(value_counts(spark.range(5), measures), 2).select("column_name", "squares").collect())
     assert squares == {"close": 10.0, "constant": 0.0}
 
 
