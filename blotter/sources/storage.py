@@ -5,6 +5,7 @@ import tempfile
 import threading
 import uuid
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -95,8 +97,18 @@ def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
         system.delete(location, True)
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+def stage(df: DataFrame, purpose: str, **write_options) -> DataFrame:
     """Compute a large table once, into Parquet in the shared folder, so that rereads prune and filter."""
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.save(path, "parquet", **write_options)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _staged[staged] = path
+    return staged
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that `stage` returned in this run. Any other table is left alone."""
+    for table in tables:
+        if path := _staged.pop(table, None):
+            system, location = _locate(table.sparkSession, path)
+            system.delete(location, True)
