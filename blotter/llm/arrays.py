@@ -1,6 +1,6 @@
 """NumPy and Arrow steps on the rows that one task holds."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,19 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int, column: str = "
     return (batch[rows] for batch in batches for rows in text_portions(batch[column], limit))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches that are sorted by numeric `keys` so that no group is split; with the offsets of the groups."""
+    last_group = None
+    for batch in filter(len, batches):
+        rows = batch if last_group is None else pa.concat_batches([last_group, batch])
+        starts = np.unique(np.concatenate([run_starts(rows[key].to_numpy()) for key in keys]))
+        if starts[-1]:
+            yield rows[: starts[-1]], starts
+        last_group = rows[starts[-1] :]
+    if last_group is not None:
+        yield last_group, np.array([0, len(last_group)])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the offsets between them."""
     _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -10,9 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.session import ship_library
+from blotter.sources.storage import stage
 
 Batches = Iterator[pa.RecordBatch]
 
+# What tells rows apart even if ids are null or repeat. Rows that agree in both are copies of one another.
+ROW_KEY = ("doc_id", "digest")
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -29,6 +36,28 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(named(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
 
 
+def with_row_key(texts: DataFrame) -> DataFrame:
+    """Complete the `ROW_KEY` of what `id_and_text` returned."""
+    return texts.withColumn("digest", F.xxhash64("text"))
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that end in here free their shuffle files at once, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def settle(df: DataFrame, purpose: str, **write_options) -> DataFrame:
+    """Write `df` to the shared folder, where it outlives any executor, and free the shuffles behind it."""
+    with releasing_shuffles(df.sparkSession):
+        return stage(df, purpose, **write_options)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """`wanted`, with as many underscores before it as it takes to differ from all columns of `df`."""
     taken = {name.lower() for name in df.columns}

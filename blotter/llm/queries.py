@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import personal_data, quality
+from blotter.llm import decontamination, packing, personal_data, quality, simhash, token_files
+from blotter.llm.tokens import Vocabulary
+from blotter.sources.storage import scratch_folder
 
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 CORE_PERSONAL_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -12,6 +16,31 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of 4-word shingles in hex, and its component at up to 4 differing bits."""
+    found = simhash.simhash_components(corpus_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, Vocabulary.load(BYTE_VOCABULARY), capacity=2048, end_id=0).drop("ids")
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and report each one's place and checksum as read back from them."""
+    docs, folder = corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "token-files")
+    token_files.write_token_files(docs, folder, Vocabulary.load(WORD_VOCABULARY), end_id=2)
+    return token_files.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the benchmark items of which it holds a passage with up to a tenth of its characters edited."""
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its personal data as `kind:start:end`, and counts and a digest of the four core kinds."""
 
