@@ -4,6 +4,7 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -106,8 +107,20 @@ def stage(df: DataFrame, purpose: str, **write_options) -> DataFrame:
     return staged
 
 
+def stage_bucketed(df: DataFrame, purpose: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Like `stage`, in buckets sorted by `keys`. Two such tables with as many buckets join without a shuffle."""
+    spark, name = df.sparkSession, f"blotter_{uuid.uuid4().hex}"
+    path = scratch_folder(spark, purpose)
+    df.write.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, "parquet", path=path)
+    staged = spark.table(name)
+    # The resolved table keeps its layout and files; only the catalog's entry goes.
+    spark.sql(f"DROP TABLE {name}")
+    _staged[staged] = path
+    return staged
+
+
 def discard(*tables: DataFrame) -> None:
-    """Remove the files of tables that `stage` returned in this run. Any other table is left alone."""
+    """Remove the files of tables that were staged in this run. Any other table is left alone."""
     for table in tables:
         if path := _staged.pop(table, None):
             system, location = _locate(table.sparkSession, path)
