@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, packing, personal_data, quality, simhash, token_files
+from blotter.llm import decontamination, packing, personal_data, pitman_yor, quality, repeats, simhash, token_files
 from blotter.llm.tokens import Vocabulary
 from blotter.sources.storage import scratch_folder
 
@@ -22,6 +22,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a Pitman-Yor model of nine tenths of them, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return pitman_yor.score_documents(corpus_table(spark, data_dir, "documents"), held_out)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -41,6 +47,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contamination(docs, benchmark)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in strings of 400 bytes that recur anywhere, and a digest of the rest."""
+    return repeats.remove_repeats(corpus_table(spark, data_dir, "documents"), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its personal data as `kind:start:end`, and counts and a digest of the four core kinds."""
 
