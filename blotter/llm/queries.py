@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, packing, personal_data, pitman_yor, quality, repeats, simhash, token_files
+from blotter.llm import (
+    decontamination,
+    extraction,
+    packing,
+    personal_data,
+    pitman_yor,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+)
 from blotter.llm.tokens import Vocabulary
 from blotter.sources.storage import scratch_folder
 
@@ -58,6 +68,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, by a model fitted on new layouts of a sample of these pages."""
+    pages = corpus_table(spark, data_dir, "pages")
+    model = extraction.fit_extractor(extraction.training_pages(pages))
+    return extraction.extract_main_text(pages, model).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its personal data as `kind:start:end`, and counts and a digest of the four core kinds."""
 
