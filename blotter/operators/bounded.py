@@ -29,13 +29,12 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join whose other side may have hot keys.
 
-    A lookup that proves small is broadcast. A larger one is checkpointed for a shuffle join, in which
-    adaptive execution splits the partitions of hot keys.
+    The lookup is checkpointed and measured in Spark. If it proves small it is broadcast; a larger one goes
+    into a shuffle join, in which adaptive execution splits the partitions of hot keys.
     """
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    lookup = materialize(df)
+    n_rows, n_bytes = lookup.selectExpr("count(*)", "zeroifnull(sum(octet_length(to_json(struct(*)))))").collect()[0]
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES else lookup
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

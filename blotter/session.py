@@ -6,6 +6,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from contextvars import copy_context
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -52,6 +53,16 @@ def configure(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which no job of the original sees."""
+    own = spark.newSession()
+    defaults = own.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if defaults.get(name) != value:
+            own.conf.set(name, value)
+    return own
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs from threads, so that one fills the slots that another leaves idle.
 
@@ -65,7 +76,7 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]
         return job()
 
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), job) for job in jobs]
         try:
             for future in as_completed(futures):
                 future.result()

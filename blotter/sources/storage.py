@@ -4,7 +4,9 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -15,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
 _staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: set[str] = set()
+_staged_by_job: ContextVar[list[DataFrame]] = ContextVar("staged_by_job")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,6 +54,37 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Every file in `folder` and its subfolders, by its path from there."""
+    system, location = _locate(spark, folder)
+    prefix, listing = f"{qualified(spark, folder).rstrip('/')}/", system.listFiles(location, True)
+    while listing.hasNext():
+        yield listing.next().getPath().toString().removeprefix(prefix)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    system, location = _locate(spark, path)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {path} to {target}.")
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Note that this run is about to make the folder `path`, so that it may `release` it later."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already.")
+    _own_folders.add(qualified(spark, path))
+    return path
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has claimed and made, or a partition of one. Any other is left alone."""
+    own = qualified(spark, path)
+    if own in _own_folders or own.rpartition("/")[0] in _own_folders:
+        _own_folders.discard(own)
+        system, location = _locate(spark, own)
+        system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fail if it exists."""
     system, location = _locate(spark, path)
@@ -98,24 +133,39 @@ def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
         system.delete(location, True)
 
 
+@contextmanager
+def temporary_staging() -> Iterator[None]:
+    """Remove at the end all that is staged in here. For jobs whose results are written elsewhere."""
+    token = _staged_by_job.set(staged := [])
+    try:
+        yield
+    finally:
+        _staged_by_job.reset(token)
+        discard(*staged)
+
+
 def stage(df: DataFrame, purpose: str, **write_options) -> DataFrame:
     """Compute a large table once, into Parquet in the shared folder, so that rereads prune and filter."""
-    path = scratch_folder(df.sparkSession, purpose)
+    spark = df.sparkSession
+    path = claim(spark, scratch_folder(spark, purpose))
     df.write.save(path, "parquet", **write_options)
-    staged = df.sparkSession.read.schema(df.schema).parquet(path)
-    _staged[staged] = path
-    return staged
+    return _noted(spark.read.schema(df.schema).parquet(path), path)
 
 
 def stage_bucketed(df: DataFrame, purpose: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """Like `stage`, in buckets sorted by `keys`. Two such tables with as many buckets join without a shuffle."""
     spark, name = df.sparkSession, f"blotter_{uuid.uuid4().hex}"
-    path = scratch_folder(spark, purpose)
+    path = claim(spark, scratch_folder(spark, purpose))
     df.write.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, "parquet", path=path)
     staged = spark.table(name)
     # The resolved table keeps its layout and files; only the catalog's entry goes.
     spark.sql(f"DROP TABLE {name}")
+    return _noted(staged, path)
+
+
+def _noted(staged: DataFrame, path: str) -> DataFrame:
     _staged[staged] = path
+    _staged_by_job.get([]).append(staged)
     return staged
 
 
@@ -123,5 +173,4 @@ def discard(*tables: DataFrame) -> None:
     """Remove the files of tables that were staged in this run. Any other table is left alone."""
     for table in tables:
         if path := _staged.pop(table, None):
-            system, location = _locate(table.sparkSession, path)
-            system.delete(location, True)
+            release(table.sparkSession, path)

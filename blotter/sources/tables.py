@@ -84,16 +84,23 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None, adv
     return table.withColumns({name: converted(name, kind) for name, kind in differing.items()})
 
 
-def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Make `df` the current state of the table at `path`, and return the written rows."""
+def write_table(
+    df: DataFrame, path: str, file_format: str = "parquet", kept_snapshots: int | None = None, **write_options
+) -> DataFrame:
+    """Make `df` the current state of the table at `path`, and return the written rows.
+
+    With `kept_snapshots`, older ones than those are removed, as far as this run wrote them.
+    """
     spark = df.sparkSession
     begun = storage.glob(spark, f"{path}/{_SNAPSHOT}*")
     number = int(begun[-1].rpartition(_SNAPSHOT)[2]) + 1 if begun else 1
-    snapshot = f"{path}/{_SNAPSHOT}{number:08d}"
+    snapshot = storage.claim(spark, f"{path}/{_SNAPSHOT}{number:08d}")
     options = _FORMAT_OPTIONS[file_format]
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.save(snapshot, file_format, **options)
+    writer.save(snapshot, file_format, **options | write_options)
     log.info("Wrote %s", snapshot)
+    for outdated in [*begun, snapshot][:-kept_snapshots] if kept_snapshots else ():
+        storage.release(spark, outdated)
     return spark.read.load(snapshot, file_format, df.schema, **options)
 
 
