@@ -14,6 +14,7 @@ from blotter.functions.parsing import csv_fields
 from blotter.operators import bounded
 from blotter.operators.bounded import small_frame
 from blotter.plans.cleaning import CleaningSettings, clean_csv_folder, load_method_codes
+from blotter.session import in_parallel
 from blotter.sources import exports, method_codes, storage
 from blotter.sources.lines import read_lines
 from blotter.sources.schemas import CLEANED_INCIDENTS, FILE_LINES, ddl
@@ -112,6 +113,40 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert found == [*expected, ("packed.csv.gz", 1, "one"), ("packed.csv.gz", 2, "two")]
 
 
+def test_nested_and_equally_named_files_are_read_by_their_own_headers(spark, tmp_path, caplog):
+    files = {
+        "year=2020/export.csv": "DR_NO,AREA\n1,11\n",
+        "year=2021/export.csv": "AREA,DR_NO\n12,2\n",
+        "b.Csv": "DR_NO,AREA\n3,13\n",
+        "notes.txt": "DR_NO\n4\n",
+        "_old/c.csv": "DR_NO\n5\n",
+    }
+    for name, content in files.items():
+        (path := tmp_path / "all exports" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+    lines = exports.read_export_lines(spark, f"{tmp_path}/all exports/")
+    accepted = exports.parse_export(lines, exports.find_headers(lines), ["dr_no", "area"]).accepted
+    assert rows(accepted) == [
+        ("b.Csv", 2, "3", "13"),
+        ("year=2020/export.csv", 2, "1", "11"),
+        ("year=2021/export.csv", 2, "2", "12"),
+    ]
+    assert sorted(record.args[0] for record in caplog.records if "Leaving" in record.msg) == ["_old/c.csv", "notes.txt"]
+
+
+def test_only_what_this_run_made_is_removed(spark, tmp_path):
+    with storage.temporary_staging():
+        (staged,) = in_parallel(spark, [lambda: storage.stage(spark.range(3), "numbers")])
+        file = staged.inputFiles()[0]
+        assert storage.exists(spark, file)
+    assert not storage.exists(spark, file)
+
+    spark.range(1).write.parquet(f"{tmp_path}/snapshot-00000001")
+    for _ in range(4):
+        write_table(spark.range(1), str(tmp_path), kept_snapshots=2)
+    assert [int(path[-8:]) for path in snapshots(spark, str(tmp_path))] == [1, 4, 5]
+
+
 def test_a_folder_of_csv_files_is_cleaned_into_csv(spark, tmp_path):
     folder, output = tmp_path / "export", str(tmp_path / "cleaned")
     folder.mkdir()
