@@ -46,6 +46,7 @@ SEARCHES = {
             "min_split_gain": (0.0, 1.0),
         },
         search_base=BoostingParams(rounds=300, patience=None, row_share=1, feature_share=1, l1=0, l2=1),
+        baseline_meanwhile=True,
     ),
     "neural_network": ValidationSearch(
         fit_networks,

@@ -38,7 +38,8 @@ class GridSearch:
 
     Choices replace fields of `search_base` during the search and of `refit_base` afterwards; both default
     to the `baseline`. Unlike with Spark ML's `CrossValidator`, a fold's candidates go to `fit` together, so
-    that they share preprocessing and passes over the rows.
+    that they share preprocessing and passes over the rows. The baseline shares those of the refit, unless
+    `baseline_meanwhile` has it fitted during the search, which pays where a fit is a long chain of short jobs.
     """
 
     fit: Fit
@@ -47,6 +48,7 @@ class GridSearch:
     search_base: Params = None
     refit_base: Params = None
     folds: int = FOLDS
+    baseline_meanwhile: bool = False
 
     @property
     def combinations(self) -> list[dict[str, Any]]:
@@ -62,9 +64,12 @@ class GridSearch:
         def score_fold(fitted: TrainingSet, held: DataFrame) -> list[float]:
             return held_out_f1(self.fit(fitted, self.candidates), held)
 
+        baselines = [self.baseline] if with_baseline else []
+        early, late = (baselines, []) if self.baseline_meanwhile else ([], baselines)
         # The refit's preprocessing doesn't depend on the outcome, so it is learned meanwhile.
         jobs = [partial(score_fold, *fold) for fold in train.folds(self.folds)]
-        *per_fold, _ = in_parallel(train.rows.sparkSession, [*jobs, lambda: train.encoder])
+        meanwhile = [lambda: train.encoder, lambda: self.fit(train, early) if early else []]
+        *per_fold, _, fitted_early = in_parallel(train.rows.sparkSession, [*jobs, *meanwhile])
         fold_scores = [list(scores) for scores in zip(*per_fold)]
         means = [statistics.fmean(scores) for scores in fold_scores]
         figures = [
@@ -73,17 +78,14 @@ class GridSearch:
         ]
         columns = "fold_scores array<double>, mean_test_score double, std_test_score double, rank_test_score int"
         best = replace(self.refit_base or self.baseline, **self.combinations[means.index(max(means))])
-        models = self.fit(train, [best, self.baseline] if with_baseline else [best])
+        models = [*self.fit(train, [best, *late]), *fitted_early]
         return Tuning(self._results(train, means, figures, columns), *models)
 
     def _results(self, train: TrainingSet, scores: list[float], figures: list[tuple], columns: str) -> DataFrame:
         """One row per combination, by falling score: its choices, then its `figures`."""
-        kinds = {
-            name: _SPARK_TYPES[next((type(value) for value in values if value is not None), int)]
-            for name, values in self.choices.items()
-        }
+        kinds = {name: _column_type(values) for name, values in self.choices.items()}
         rows = [
-            (*(str(list(value)) if isinstance(value, tuple) else value for value in chosen.values()), *rest)
+            (*(_as_cell(value, kinds[name]) for name, value in chosen.items()), *rest)
             for _, chosen, rest in sorted(zip(scores, self.combinations, figures), key=lambda row: -row[0])
         ]
         schema = ", ".join([*(f"{name} {kind}" for name, kind in kinds.items()), columns])
@@ -106,6 +108,17 @@ class ValidationSearch(GridSearch):
         return Tuning(ordered, models[best], fitted[self.baseline] if with_baseline else None)
 
 
+def _column_type(choices: Sequence) -> str:
+    kinds = {_SPARK_TYPES[type(value)] for value in choices if value is not None}
+    return next((kind for kind in ("string", "double", "boolean") if kind in kinds), "int")
+
+
+def _as_cell(value: Any, kind: str) -> Any:
+    if kind != "string" or value is None:
+        return value
+    return str(list(value) if isinstance(value, tuple) else value)
+
+
 def held_out_f1(models: Sequence[Classifier], rows: DataFrame) -> list[float]:
     """The macro-F1 on labelled rows of each of several models from one fit; 0 without rows."""
     first = models[0]

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from blotter.models.blocks import Blocks
 from blotter.models.classifier import BatchClassifier, Scorer
+from blotter.models.encoding import QUANTILE_PARTS
 from blotter.models.training_set import TrainingSet
 from blotter.models.trees.bins import Bins
 from blotter.models.trees.gradients import (
     UNIT,
     BoostedRows,
+    CellSums,
     add_leaves,
     prepare_rows,
     raw_scores,
@@ -30,13 +32,17 @@ from blotter.models.trees.gradients import (
 )
 from blotter.operators.bounded import small_frame
 
-BINS_PER_NUMBER = 64
 _SMALLEST_GAIN = 1e-6
+# Splits are ranked for so many cells at a time, which then stay in the processor's cache.
+_CELLS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """With `patience`, boosting stops that many rounds after the lowest loss on held-back rows."""
+    """With `patience`, boosting stops that many rounds after the lowest loss on held-back rows.
+
+    Numbers are cut at `bins_per_number` quantiles, a power of two up to 256.
+    """
 
     rounds: int = 800
     patience: int | None = 50
@@ -48,6 +54,11 @@ class BoostingParams:
     min_split_gain: float = 1.0
     l1: float = 0.5
     l2: float = 2.0
+    bins_per_number: int = QUANTILE_PARTS
+
+    def __post_init__(self) -> None:
+        if self.bins_per_number < 2 or QUANTILE_PARTS % self.bins_per_number:
+            raise ValueError(f"The bins per number must be a power of two from 2 to {QUANTILE_PARTS}.")
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,12 +76,14 @@ class BoostedTrees(BatchClassifier):
     split_gains: np.ndarray
     losses: np.ndarray
     best_round: int
+    # Models that were saved without this field had 64.
+    bins_per_number: int = 64
 
     scales_numbers: ClassVar[bool] = False
 
     @property
     def bins(self) -> Bins:
-        return Bins(self.encoder, BINS_PER_NUMBER)
+        return Bins(self.encoder, self.bins_per_number)
 
     def scorer(self) -> Scorer:
         return partial(raw_scores, self.bins, len(self.classes), self.labels, self.paths, self.values)
@@ -81,15 +94,27 @@ class BoostedTrees(BatchClassifier):
 
 
 def fit_boosting(train: TrainingSet, candidates: Sequence[BoostingParams]) -> list[BoostedTrees]:
-    """Fit all candidates in the same passes. If any stops early, rows are held back from all of them."""
-    if any(params.patience for params in candidates):
+    """Fit the candidates. Those that agree in their bins and in holding rows back share their passes."""
+    alike: dict[tuple[int, bool], list[BoostingParams]] = {}
+    for params in candidates:
+        alike.setdefault((params.bins_per_number, bool(params.patience)), []).append(params)
+    fitted = {}
+    for (bins_per_number, holds_back), members in alike.items():
+        fitted.update(zip(members, _fit_together(train, members, bins_per_number, holds_back)))
+    return [fitted[params] for params in candidates]
+
+
+def _fit_together(
+    train: TrainingSet, candidates: Sequence[BoostingParams], bins_per_number: int, holds_back: bool
+) -> list[BoostedTrees]:
+    if holds_back:
         rows, held = train.carved, F.col("role") == "validation"
         encoder = TrainingSet(rows.where(~held)).encoder
     else:
         rows, held, encoder = train.rows, None, train.encoder
-    bins, n_classes = Bins(encoder, BINS_PER_NUMBER), len(train.classes)
+    bins, n_classes = Bins(encoder, bins_per_number), len(train.classes)
     boosters = [_Booster(params) for params in candidates]
-    grower = _Grower(bins, candidates, n_classes, train.seed)
+    grower = _Grower(bins, candidates, train)
 
     prepare = partial(prepare_rows, bins, len(candidates), n_classes)
     with Blocks(train, encoder.encode(rows, scaled=False), held, prepare) as blocks:
@@ -97,18 +122,17 @@ def fit_boosting(train: TrainingSet, candidates: Sequence[BoostingParams]) -> li
         for round_no in count(1):
             # The pass for the roots also applies the round before and measures its losses.
             roots = grower.roots(running)
-            histograms, (losses, sizes) = blocks.total(partial(start_round, grower.measure(roots, round_no)))
+            sums, (losses, sizes) = blocks.total(partial(start_round, grower.measure(roots, round_no)))
             if round_no > 1:
                 running = [m for m in running if boosters[m].goes_on(losses[m] / np.maximum(sizes, 1))]
             if not running:
                 break
             wanted = np.isin(roots["model"], running)
-            leaves, splits = grower.grow(blocks, roots[wanted], histograms[wanted], round_no)
+            leaves, splits = grower.grow(blocks, roots[wanted], grower.histograms(sums)[:, wanted], round_no)
             for m in running:
-                boosters[m].add_round(leaves[leaves["model"] == m], splits[splits["model"] == m])
-            trees = leaves["model"] * n_classes + leaves["label"]
-            blocks.update(partial(add_leaves, trees, leaves["path"], leaves["value"]))
-    return [BoostedTrees(encoder, train.classes, *booster.arrays(bins)) for booster in boosters]
+                boosters[m].add_round(leaves.compress(leaves["model"] == m), splits.compress(splits["model"] == m))
+            blocks.update(grower.application(leaves))
+    return [BoostedTrees(encoder, train.classes, *booster.arrays(bins), bins_per_number) for booster in boosters]
 
 
 @dataclass
@@ -146,8 +170,10 @@ class _Booster:
 class _Grower:
     """Chooses splits from the summed results of `sum_derivatives`."""
 
-    def __init__(self, bins: Bins, candidates: Sequence[BoostingParams], n_classes: int, seed: int) -> None:
-        self.bins, self.n_classes, self.seed = bins, n_classes, seed
+    def __init__(self, bins: Bins, candidates: Sequence[BoostingParams], train: TrainingSet) -> None:
+        self.bins, self.n_classes, self.seed = bins, len(train.classes), train.seed
+        # The narrowest type that holds every sum exactly.
+        self.sum_type = np.int32 if train.n_rows * UNIT < 2**31 else np.int64
         self.params = {name: np.array([vars(p)[name] for p in candidates]) for name in vars(candidates[0])}
         depth = (self.params["max_depth"].max(),)
         self.node = np.dtype(
@@ -168,10 +194,29 @@ class _Grower:
         roots["model"], roots["label"], roots["share"] = np.c_[models], np.arange(self.n_classes), 1
         return roots.ravel()
 
-    def measure(self, nodes: np.ndarray, round_no: int) -> Callable[[BoostedRows], np.ndarray]:
+    def measure(self, nodes: np.ndarray, round_no: int) -> Callable[[BoostedRows], CellSums]:
         where = nodes["model"], nodes["label"], nodes["path"]
         return partial(sum_derivatives, self.bins, round_no, self.params["row_share"], *where)
 
+    def application(self, leaves: np.ndarray) -> Callable[[BoostedRows], BoostedRows]:
+        """What applies a round's leaves. A tree's heaviest leaf is the default, so its rows needn't be found."""
+        trees, values = leaves["model"] * self.n_classes + leaves["label"], leaves["value"]
+        by_weight = np.argsort(-leaves["share"].prod(axis=1), kind="stable")
+        heaviest = by_weight[np.unique(trees[by_weight], return_index=True)[1]]
+        common = np.zeros(len(self.params["rounds"]) * self.n_classes)
+        common[trees[heaviest]] = values[heaviest]
+        rest = (np.delete(part, heaviest, axis=0) for part in (trees, leaves["path"], values - common[trees]))
+        return partial(add_leaves, self.bins, common, *rest)
+
+    def histograms(self, sums: CellSums) -> np.ndarray:
+        """The hessians and gradients that each node's splits send right, and last those of all its rows."""
+        table = sums.table(self.sum_type)
+        # One running sum serves all numbers: taking the whole off at a number's lowest cell starts it anew.
+        table[:, :, self.bins.starts[:-1]] -= table[:, :, -1:]
+        from_top = table[:, :, : self.bins.starts[-1]][:, :, ::-1]
+        np.cumsum(from_top, axis=2, dtype=self.sum_type, out=from_top)
+        return table
+
     def grow(
         self, blocks: Blocks, nodes: np.ndarray, histograms: np.ndarray, round_no: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -179,53 +224,57 @@ class _Grower:
         feature_rank = np.random.default_rng([self.seed, round_no]).permutation(self.bins.width)
         n_features = np.maximum(1, self.params["feature_share"] * self.bins.width).astype(int)
         usable = np.append(feature_rank, self.bins.width)[self.bins.slot] < n_features[:, None]
-        nodes["value"] = self._value(nodes, histograms[:, :, -1] / UNIT)
+        nodes["value"] = self._value(nodes, histograms[:, :, -1].T / UNIT)
 
         leaves, splits = [], []
         for depth in count():
             sides = self._choose_splits(nodes, histograms, usable)
             worthwhile = nodes["gain"] >= np.maximum(self._of(nodes, "min_split_gain"), _SMALLEST_GAIN)
-            leaves.append(nodes[~worthwhile])
-            nodes, sides = nodes[worthwhile], sides[worthwhile]
+            leaves.append(nodes.compress(~worthwhile))
+            nodes, sides = nodes.compress(worthwhile), sides[worthwhile]
             splits.append(nodes)
 
             children = self._children(nodes, sides, depth)
             divisible = sides[:, :, 0].max(axis=1) >= 2 * self._of(nodes, "min_child_weight")
             deeper = divisible & (depth + 1 < self._of(nodes, "max_depth"))
-            leaves.append(children[~deeper].ravel())
+            leaves.append(children.compress(~deeper, axis=0).ravel())
             if not deeper.any():
                 return np.concatenate(leaves), np.concatenate(splits)
 
             # Only the lighter child is measured; its sibling's histogram is what remains of the parent's.
-            by_weight = np.argsort(sides[deeper, :, 0], axis=1)
-            lighter, heavier = np.take_along_axis(children[deeper], by_weight, axis=1).T
-            measured = blocks.total(self.measure(lighter, round_no))
-            remaining = histograms[np.flatnonzero(worthwhile)[deeper]] - measured
-            nodes, histograms = np.concatenate([lighter, heavier]), np.concatenate([measured, remaining])
+            parents = np.flatnonzero(deeper)
+            lighter = 2 * parents + sides[parents, :, 0].argmin(axis=1)
+            nodes = children.take(np.append(lighter, lighter ^ 1))
+            measured = self.histograms(blocks.total(self.measure(nodes[: len(parents)], round_no)))
+            remaining = histograms.take(np.flatnonzero(worthwhile)[parents], axis=1)
+            remaining -= measured
+            histograms = np.append(measured, remaining, axis=1)
 
     def _of(self, nodes: np.ndarray, parameter: str) -> np.ndarray:
         return self.params[parameter][nodes["model"]]
 
     def _choose_splits(self, nodes: np.ndarray, histograms: np.ndarray, usable: np.ndarray) -> np.ndarray:
         """Set each node's best `cell` and its `gain`, and return the derivative sums of its two sides."""
-        whole = histograms[:, :, -1:]
+        l1, l2, lightest = (self._of(nodes, name)[:, None] for name in ("l1", "l2", "min_child_weight"))
         # Single precision is enough to rank the splits; the winner's gain is then taken in full.
-        left, right = (side.astype(np.float32) / UNIT for side in (whole - histograms, histograms))
-        lightest = self._of(nodes, "min_child_weight").clip(min=1 / UNIT).astype(np.float32)
-        allowed = usable[nodes["model"]] & (np.minimum(left[:, 0], right[:, 0]) >= lightest[:, None])
-        best = ((self._merit(nodes, left) + self._merit(nodes, right)) * allowed).argmax(axis=1)
-
-        right = np.take_along_axis(histograms, best[:, None, None], axis=2)
+        in_units = (np.array([l1, l2, lightest.clip(min=1 / UNIT)]) * UNIT).astype(np.float32)
+        whole, step = histograms[:, :, -1:], max(1, _CELLS_AT_ONCE // self.bins.n_cells)
+        best = np.empty(len(nodes), np.intp)
+        for some in (slice(start, start + step) for start in range(0, len(nodes), step)):
+            right = histograms[:, some]
+            left, right = (whole[:, some] - right).astype(np.float32), right.astype(np.float32)
+            *penalties, least_weight = in_units[:, some]
+            allowed = usable[nodes["model"][some]] & (np.minimum(left[0], right[0]) >= least_weight)
+            merit = _merit(*left, *penalties)
+            merit += _merit(*right, *penalties)
+            merit *= allowed
+            best[some] = merit.argmax(axis=1)
+
+        right = histograms[:, np.arange(len(nodes)), best, None]
         sums = np.concatenate([whole - right, right, whole], axis=2) / UNIT
-        nodes["cell"] = best
-        nodes["gain"] = self._merit(nodes, sums) @ (1, 1, -1) * allowed[np.arange(len(nodes)), best]
-        return sums[:, :, :2].swapaxes(1, 2)
-
-    def _merit(self, nodes: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """By how much the best penalised leaf value lowers the loss of rows with these derivative sums."""
-        l1, l2 = (self._of(nodes, name).astype(sums.dtype)[:, None] for name in ("l1", "l2"))
-        pull = np.maximum(np.abs(sums[:, 1]) - l1, 0) if l1.any() else sums[:, 1]
-        return pull * pull / (sums[:, 0] + np.maximum(l2, 1e-12))
+        possible = usable[nodes["model"], best] & (sums[0].min(axis=1) >= lightest[:, 0])
+        nodes["cell"], nodes["gain"] = best, _merit(*sums, l1, l2) @ (1, 1, -1) * possible
+        return sums[:, :, :2].transpose(1, 2, 0)
 
     def _children(self, nodes: np.ndarray, sides: np.ndarray, depth: int) -> np.ndarray:
         children = np.stack([nodes, nodes], axis=1)
@@ -239,3 +288,10 @@ class _Grower:
         hessian, gradient = sums[..., 0], sums[..., 1]
         pull = -np.sign(gradient) * np.maximum(np.abs(gradient) - self._of(nodes, "l1"), 0)
         return self._of(nodes, "learning_rate") * pull / np.maximum(hessian + self._of(nodes, "l2"), 1e-12)
+
+
+def _merit(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """By how much the best penalised leaf value lowers the loss of rows with these derivative sums."""
+    merit = np.square(np.maximum(np.abs(gradient) - l1, 0) if l1.any() else gradient)
+    merit /= hessian + np.maximum(l2, 1e-12)
+    return merit

@@ -1,17 +1,16 @@
 """The part of boosting that runs in tasks: summing a block's derivatives per node, and applying new leaves.
 
 A node is described by its path, the list of turns that lead to it: turn 2c + 1 goes left and turn 2c + 2 goes
-right at the split of cell c, and turn 0 pads short paths. Blocks keep a bitmap of rows per turn, so finding
-a node's rows is an intersection of bitmaps.
+right at the split of cell c, and turn 0 pads short paths. A node's rows are the intersection of the bitmaps of
+its turns. Those are made anew in each pass, which costs less than handing them to the task.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 
-from blotter.models.arrays import log_softmax, uniforms
+from blotter.models.arrays import uniforms
 from blotter.models.blocks import BLOCK_ROWS, Block
 from blotter.models.trees.bins import Bins
 
@@ -19,18 +18,45 @@ from blotter.models.trees.bins import Bins
 # don't depend on partitioning, and a block's sums fit 32 bits.
 UNIT = 2**30 // BLOCK_ROWS
 _LEAVES_AT_ONCE = 1_024
+_SMALLEST_CHANCE = np.float32(1e-30)
 
 
 @dataclass(frozen=True)
 class BoostedRows:
-    """A block during boosting: `log_chances` holds each row's current prediction per candidate and class."""
+    """A block during boosting: `chances` holds each row's current prediction per candidate and class."""
 
     tickets: np.ndarray
     labels: np.ndarray
     held: np.ndarray
     cells: np.ndarray
-    bitmaps: np.ndarray
-    log_chances: np.ndarray
+    chances: np.ndarray
+
+
+@dataclass(frozen=True)
+class CellSums:
+    """Hessians and gradients at some `places` of a table of nodes by cells. A place may come more than once.
+
+    Most nodes of a deep tree fill few cells, so this is a fraction of the whole table's traffic.
+    """
+
+    shape: tuple[int, int]
+    places: np.ndarray
+    sums: np.ndarray
+
+    def __add__(self, other: "CellSums") -> "CellSums":
+        both = CellSums(self.shape, np.append(self.places, other.places), np.append(self.sums, other.sums, axis=1))
+        if len(both.places) <= 2 * np.prod(self.shape):
+            return both
+        table = both.table(np.int64).reshape(2, -1)
+        places = np.flatnonzero(table[0])
+        return CellSums(self.shape, places, table[:, places])
+
+    def table(self, dtype: type) -> np.ndarray:
+        """The sums as hessians and gradients by nodes by cells."""
+        table = np.zeros((2, *self.shape), dtype)
+        for plane, sums in zip(table, self.sums):
+            np.add.at(plane.ravel(), self.places, sums.astype(dtype, copy=False))
+        return table
 
 
 def turns_taken(bins: Bins, cells: np.ndarray) -> np.ndarray:
@@ -42,10 +68,18 @@ def turns_taken(bins: Bins, cells: np.ndarray) -> np.ndarray:
 
 
 def prepare_rows(bins: Bins, n_models: int, n_classes: int, block: Block) -> BoostedRows:
-    cells = bins.cells_of(block.numbers, block.slots)
-    bitmaps = np.packbits(turns_taken(bins, cells), axis=1)
-    undecided = np.full((n_models, n_classes, len(block.labels)), -np.log(n_classes), np.float32)
-    return BoostedRows(block.tickets, block.labels, block.held, cells, bitmaps, undecided)
+    undecided = np.full((n_models, n_classes, len(block.labels)), 1 / n_classes, np.float32)
+    return BoostedRows(block.tickets, block.labels, block.held, bins.cells_of(block.numbers, block.slots), undecided)
+
+
+def _turn_bitmaps(bins: Bins, cells: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """`turns_taken` packed into bits, filled in only for the turns that `paths` take."""
+    bitmaps = np.full((2 * bins.n_cells + 1, -(-cells.shape[1] // 8)), 255, np.uint8)
+    splits = np.flatnonzero(np.bincount((paths.ravel() + 1) // 2)[1:])
+    past_split = cells[bins.column[splits]] - splits.astype(cells.dtype)[:, None]
+    right = np.packbits(past_split <= (bins.last[splits] - splits).astype(cells.dtype)[:, None], axis=1)
+    bitmaps[2 * splits + 1], bitmaps[2 * splits + 2] = ~right, right
+    return bitmaps
 
 
 def _members(bitmaps: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,53 +97,70 @@ def sum_derivatives(
     labels: np.ndarray,
     paths: np.ndarray,
     block: BoostedRows,
-) -> np.ndarray:
-    """Per node, the summed hessians and gradients that each split sends right, and last those of all rows."""
-    _, n_classes, n_rows = block.log_chances.shape
-    sampled = np.packbits(~block.held & (uniforms(block.tickets, round_no) < row_shares[:, None]), axis=1)
-    nodes, rows = _members(np.bitwise_and.reduce(block.bitmaps[paths], axis=1) & sampled[models], n_rows)
-
-    chances = np.exp(block.log_chances.ravel()[((models * n_classes + labels) * n_rows)[nodes] + rows])
-    derivatives = np.empty((len(rows), 2), np.int32)
-    derivatives[:, 0] = np.maximum(np.rint(2 * UNIT * chances * (1 - chances)), 1)
-    derivatives[:, 1] = np.rint(UNIT * (chances - (block.labels[rows] == labels[nodes])))
-
-    # Seen as one 64-bit number, a pair is added in one step; the positive hessian never carries over.
-    pairs, first_cell = derivatives.view("<i8").ravel(), nodes * bins.n_cells
+) -> CellSums:
+    """Per node, the summed hessians and gradients in each cell, and in the last those of all its rows."""
+    _, n_classes, n_rows = block.chances.shape
+    sampled = ~block.held & (uniforms(block.tickets, round_no) < row_shares[:, None])
     sums = np.zeros((len(paths), bins.n_cells), "<i8")
-    for cells in block.cells:
-        np.add.at(sums.ravel(), first_cell + cells.take(rows), pairs)
-    sums[:, -1] = sums[:, bins.column == 0].sum(axis=1)
-    for start, stop in pairwise(bins.starts):
-        from_top = sums[:, start:stop][:, ::-1]
-        np.cumsum(from_top, axis=1, out=from_top)
-    return sums.view("<i4").reshape(len(paths), -1, 2).swapaxes(1, 2).copy()
-
-
-def start_round(measure_roots: Callable[[BoostedRows], np.ndarray], block: BoostedRows) -> tuple:
+    if paths.any():
+        reached = np.bitwise_and.reduce(_turn_bitmaps(bins, block.cells, paths)[paths.T])
+        nodes, rows = _members(reached & np.packbits(sampled, axis=1)[models], n_rows)
+        chances = block.chances.ravel()[((models * n_classes + labels) * n_rows)[nodes] + rows]
+        pairs, first_cell = _derivatives(chances, block.labels[rows] == labels[nodes]), nodes * bins.n_cells
+        for cells in block.cells.astype(np.intp):
+            places = cells[rows]
+            places += first_cell
+            np.add.at(sums.ravel(), places, pairs)
+        np.add.at(sums[:, -1], nodes, pairs)
+    else:
+        # Roots all have the same rows, so one ordering of the rows by cell serves every tree.
+        by_tree = _derivatives(block.chances[models, labels], block.labels == labels[:, None])
+        pairs = (by_tree * sampled[models]).T.copy()
+        for cells in block.cells:
+            order = np.argsort(cells, kind="stable")
+            starts = np.flatnonzero(np.diff(cells[order].astype(np.intp), prepend=-1))
+            sums[:, cells[order[starts]]] = np.add.reduceat(pairs.take(order, axis=0), starts).T
+        sums[:, -1] = pairs.sum(axis=0)
+    filled = np.flatnonzero(sums != 0)
+    return CellSums(sums.shape, filled.astype(np.int32), sums.ravel()[filled].view("<i4").reshape(-1, 2).T.copy())
+
+
+def _derivatives(chances: np.ndarray, is_true: np.ndarray) -> np.ndarray:
+    """Each hessian and gradient as one 64-bit number, to be added in one step. The positive hessian never carries."""
+    derivatives = np.empty((*chances.shape, 2), np.int32)
+    derivatives[..., 0] = np.maximum(np.rint(2 * UNIT * chances * (1 - chances)), 1)
+    derivatives[..., 1] = np.rint(UNIT * (chances - is_true))
+    return derivatives.view("<i8")[..., 0]
+
+
+def start_round(measure_roots: Callable[[BoostedRows], CellSums], block: BoostedRows) -> tuple:
     """The roots' histograms, each candidate's summed loss on fitted and held rows, and their numbers."""
-    row_losses = -block.log_chances[:, block.labels, np.arange(len(block.labels))].astype(np.float64)
+    row_losses = -np.log(block.chances[:, block.labels, np.arange(len(block.labels))]).astype(np.float64)
     sides = np.column_stack([~block.held, block.held])
     return measure_roots(block), (row_losses @ sides, sides.sum(axis=0))
 
 
 def _leaf_sums(
-    bitmaps: np.ndarray, shape: tuple[int, int], trees: np.ndarray, paths: np.ndarray, values: np.ndarray
+    bins: Bins, cells: np.ndarray, n_groups: int, trees: np.ndarray, paths: np.ndarray, values: np.ndarray
 ) -> np.ndarray:
     """For each group of `trees` and each row, the summed values of the leaves that the row reaches."""
-    sums = np.zeros(shape)
+    n_rows, bitmaps = cells.shape[1], _turn_bitmaps(bins, cells, paths)
+    sums = np.zeros((n_groups, n_rows))
     for start in range(0, len(values), _LEAVES_AT_ONCE):
         part = slice(start, start + _LEAVES_AT_ONCE)
-        leaves, rows = _members(np.bitwise_and.reduce(bitmaps[paths[part]], axis=1), shape[1])
-        np.add.at(sums.ravel(), (trees[part] * shape[1])[leaves] + rows, values[part][leaves])
+        leaves, rows = _members(np.bitwise_and.reduce(bitmaps[paths[part].T]), n_rows)
+        np.add.at(sums.ravel(), (trees[part] * n_rows)[leaves] + rows, values[part][leaves])
     return sums
 
 
-def add_leaves(trees: np.ndarray, paths: np.ndarray, values: np.ndarray, block: BoostedRows) -> BoostedRows:
-    n_models, n_classes, n_rows = block.log_chances.shape
-    steps = _leaf_sums(block.bitmaps, (n_models * n_classes, n_rows), trees, paths, values)
-    moved = block.log_chances + steps.reshape(block.log_chances.shape).astype(np.float32)
-    return replace(block, log_chances=log_softmax(moved))
+def add_leaves(
+    bins: Bins, common: np.ndarray, trees: np.ndarray, paths: np.ndarray, values: np.ndarray, block: BoostedRows
+) -> BoostedRows:
+    """Move all rows by each tree's `common` value, and those in the given leaves by `values` on top."""
+    steps = _leaf_sums(bins, block.cells, len(common), trees, paths, values) + common[:, None]
+    steps = steps.reshape(block.chances.shape).astype(np.float32)
+    odds = block.chances * np.exp(steps - steps.max(axis=1, keepdims=True))
+    return replace(block, chances=np.maximum(odds / odds.sum(axis=1, keepdims=True), _SMALLEST_CHANCE))
 
 
 def raw_scores(
@@ -121,5 +172,4 @@ def raw_scores(
     numbers: np.ndarray,
     slots: np.ndarray,
 ) -> np.ndarray:
-    bitmaps = np.packbits(turns_taken(bins, bins.cells_of(numbers, slots)), axis=1)
-    return _leaf_sums(bitmaps, (n_classes, len(numbers)), labels, paths, values).T
+    return _leaf_sums(bins, bins.cells_of(numbers, slots), n_classes, labels, paths, values).T
