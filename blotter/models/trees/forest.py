@@ -75,8 +75,8 @@ class Forest(Classifier):
 def fit_forests(train: TrainingSet, candidates: Sequence[TreeParams]) -> list[Forest]:
     """Grow the trees of all candidates together.
 
-    A depth limit or a minimum size to split only cuts a tree back, so candidates that differ in nothing else
-    share their trees.
+    A depth limit or a minimum size to split only cuts a tree back, and a smaller forest is the start of a
+    larger one, so candidates that differ in nothing else share their trees.
     """
     train.require_rows()
     ship_library(train.rows.sparkSession)
@@ -84,7 +84,7 @@ def fit_forests(train: TrainingSet, candidates: Sequence[TreeParams]) -> list[Fo
     weights = {"none": np.ones(len(sizes)), "balanced": train.n_rows / (len(sizes) * sizes)}
     relatives: dict[TreeParams, list[TreeParams]] = {}
     for params in candidates:
-        relatives.setdefault(replace(params, max_depth=None, min_samples_split=2), []).append(params)
+        relatives.setdefault(replace(params, trees=1, max_depth=None, min_samples_split=2), []).append(params)
 
     bins, splitters, first_tree = Bins(encoder), [], {}
     for shared, members in relatives.items():
@@ -94,7 +94,7 @@ def fit_forests(train: TrainingSet, candidates: Sequence[TreeParams]) -> list[Fo
             min_samples_split=min(params.min_samples_split for params in members),
         )
         first_tree |= dict.fromkeys(members, len(splitters))
-        salts = np.random.default_rng(train.seed).integers(2**62, size=shared.trees)
+        salts = np.random.default_rng(train.seed).integers(2**62, size=max(params.trees for params in members))
         splitters += [Splitter(bins, fullest, weights[shared.class_weight], int(salt)) for salt in salts]
 
     rows = encoder.encode(train.rows, scaled=False).select(

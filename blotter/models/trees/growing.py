@@ -29,25 +29,29 @@ Splitters = Mapping[int, Splitter]
 def grow_trees(rows: DataFrame, n_rows: int, splitters: Splitters) -> DataFrame:
     """Grow one tree per splitter on encoded rows with a `ticket` and a `label`, and store their nodes."""
     spark = rows.sparkSession
-    crown, router = _grow_crowns(rows, splitters)
-    place = partial(_place_rows, splitters, spark.sparkContext.broadcast(router))
+    crown, router = _grow_crowns(rows, splitters, layout.subtree_rows(spark, n_rows * len(splitters)))
+    shared_router = spark.sparkContext.broadcast(router)
+    place = partial(_place_rows, splitters, shared_router)
     subtrees = (
         rows.mapInArrow(place, "subtree long, cells binary, label int, draws tinyint")
         .repartition(layout.tasks_for(spark, n_rows * len(splitters)), "subtree")
         .groupBy("subtree")
         .applyInArrow(lambda group: _grow_subtree(splitters, group), NODE_SCHEMA)
     )
-    return stage(subtrees.union(spark.createDataFrame(crown, subtrees.schema).coalesce(1)), "tree-nodes")
+    nodes = stage(subtrees.union(spark.createDataFrame(crown, subtrees.schema).coalesce(1)), "tree-nodes")
+    shared_router.destroy()
+    return nodes
 
 
-def _grow_crowns(rows: DataFrame, splitters: Splitters) -> tuple[pa.Table, Router]:
+def _grow_crowns(rows: DataFrame, splitters: Splitters, subtree_rows: int) -> tuple[pa.Table, Router]:
     spark, trees = rows.sparkSession, list(splitters)
     bins, n_classes = splitters[trees[0]].bins, len(splitters[trees[0]].class_weights)
     classes = [f"class_{c}" for c in range(n_classes)]
     large, levels = layout.roots(trees), []
     router = Router(bins, trees, large[:0], large[:0])
     while len(large):
-        count = partial(_count_rows, splitters, spark.sparkContext.broadcast((router, large)))
+        shared_crown = spark.sparkContext.broadcast((router, large))
+        count = partial(_count_rows, splitters, shared_crown)
         decided = (
             rows.mapInArrow(count, ", ".join(f"{name} long" for name in ("node", "cell", *classes)))
             .groupBy("node", "cell")
@@ -57,18 +61,19 @@ def _grow_crowns(rows: DataFrame, splitters: Splitters) -> tuple[pa.Table, Route
             .applyInArrow(lambda cells: _decide_node(splitters, cells), NODE_SCHEMA)
         )
         levels.append(decided.toArrow())
-        crown, large = pa.concat_tables(levels), _large_children(levels[-1])
+        shared_crown.destroy()
+        crown, large = pa.concat_tables(levels), _large_children(levels[-1], subtree_rows)
         if crown.num_rows + len(large) > MAX_CROWN_NODES:
             raise TooLarge(f"A tree has more than {MAX_CROWN_NODES:,} large nodes; give it a depth limit.")
         router = Router(bins, trees, crown["node"].to_numpy(), crown["cell"].to_numpy())
     return crown, router
 
 
-def _large_children(level: pa.Table) -> np.ndarray:
+def _large_children(level: pa.Table, subtree_rows: int) -> np.ndarray:
     right_rows = level["right_rows"].to_numpy()
     rows = np.column_stack([matrix(level["counts"]).sum(axis=1) - right_rows, right_rows])
     children = layout.left_child(level["node"].to_numpy())[:, None] + (0, 1)
-    return children[(level["cell"].to_numpy() != LEAF)[:, None] & (rows > layout.SUBTREE_ROWS)]
+    return children[(level["cell"].to_numpy() != LEAF)[:, None] & (rows > subtree_rows)]
 
 
 def _samples(

@@ -1,7 +1,7 @@
 """How the nodes of classification trees are numbered, stored and divided among tasks.
 
 A node's key holds its tree in the upper 32 bits and its number in the lower: the root is 1, and the children
-of node i are 2i and 2i + 1. A tree's crown is its root and every node with more than `SUBTREE_ROWS` rows.
+of node i are 2i and 2i + 1. A tree's crown is its root and every node with more than `subtree_rows` rows.
 Below each outlet of the crown hangs a subtree, whose rows and nodes one task can hold.
 """
 
@@ -20,6 +20,10 @@ TREE_STRIDE = 2**32
 SUBTREE_ROWS = 500_000
 MAX_BROADCAST_NODES = 2_000_000
 ROWS_PER_TASK = 4_000_000
+# Rows times trees in one shuffle: about 5 GB.
+MAX_SHUFFLED_ROWS = 250_000_000
+# Growing a smaller subtree takes less time than the pass that would divide it.
+SMALLEST_SUBTREE_ROWS = 50_000
 
 # `subtree` is the key of the subtree's root or CROWN, and `cell` names the split or is LEAF.
 NODE_SCHEMA = "subtree long, node long, cell int, gain double, counts array<long>, right_rows long"
@@ -40,11 +44,20 @@ def nodes_of(nodes: DataFrame, trees: range) -> DataFrame:
 
 
 def batches(trees: range, n_rows: int) -> list[range]:
-    """Runs of trees whose crowns fit one broadcast: a level holds at most n_rows / SUBTREE_ROWS nodes."""
-    size = max(1, MAX_BROADCAST_NODES // (1 + DEEPEST * (n_rows // SUBTREE_ROWS)))
+    """Runs of trees whose rows fit one shuffle and whose crowns fit one broadcast, or single trees.
+
+    A level of a crown holds at most n_rows / SUBTREE_ROWS nodes.
+    """
+    fit_broadcast = MAX_BROADCAST_NODES // (1 + DEEPEST * (n_rows // SUBTREE_ROWS))
+    size = max(1, min(fit_broadcast, MAX_SHUFFLED_ROWS // max(n_rows, 1)))
     return [trees[start : start + size] for start in range(0, len(trees), size)]
 
 
+def subtree_rows(spark: SparkSession, n_rows: int) -> int:
+    """The most rows in a subtree, out of `n_rows` in all trees: few enough to give every core one."""
+    return min(SUBTREE_ROWS, max(SMALLEST_SUBTREE_ROWS, n_rows // spark.sparkContext.defaultParallelism))
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Partitions for work on subtrees. Adaptive execution would merge them by bytes, but they cost CPU."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))

@@ -12,11 +12,15 @@ from blotter.models.trees.layout import DEEPEST, LEAF, TREE_STRIDE, left_child
 
 # How often a bootstrap sample of a large table draws a row is Poisson distributed with mean 1.
 _DRAWS_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
+_FEATURE_COUNTS = {"sqrt": math.isqrt, "log2": lambda width: width.bit_length() - 1, "all": int}
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """One tree on all rows or, if `randomised`, trees on bootstrap samples that try a few features per split."""
+    """One tree on all rows or, if `randomised`, trees on bootstrap samples that try a few features per split.
+
+    `max_features` is how many: a number, or 'sqrt', 'log2' or 'all' of the encoded features, rounded down.
+    """
 
     trees: int = 1
     randomised: bool = False
@@ -25,17 +29,24 @@ class TreeParams:
     min_samples_leaf: int = 1
     criterion: str = "gini"
     class_weight: str = "none"
+    max_features: str | int = "sqrt"
 
     def __post_init__(self) -> None:
         if self.criterion not in ("gini", "entropy") or self.class_weight not in ("none", "balanced"):
             raise ValueError(f"Unknown criterion or class weight in {self}.")
         if self.depth > DEEPEST:
             raise ValueError(f"Trees have at most {DEEPEST} levels.")
+        if self.max_features not in _FEATURE_COUNTS and not isinstance(self.max_features, int):
+            raise ValueError(f"max_features must be a number or one of {', '.join(_FEATURE_COUNTS)}.")
 
     @property
     def depth(self) -> int:
         return DEEPEST if self.max_depth is None else self.max_depth
 
+    def features_per_split(self, width: int) -> int:
+        rule = _FEATURE_COUNTS.get(self.max_features)
+        return min(max(rule(width) if rule else self.max_features, 1), width)
+
     def may_split(self, keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return (keys % TREE_STRIDE < 2**self.depth) & (rows >= self.min_samples_split)
 
@@ -146,14 +157,14 @@ class Splitter:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Put each node's features in random order; return the entries to try and their place in it.
 
-        Of n features a randomised tree tries the first sqrt(n), or the first that varies if none of those does.
+        A randomised tree tries the first `max_features`, or the first that varies if none of those does.
         """
         node, width = histogram.node[entries], self.bins.width
         order = scramble(scramble(keys % TREE_STRIDE, self.salt)[:, None], np.arange(width))
         priority = order.ravel()[node * width + self.bins.slot[histogram.cell[entries]]]
         if not self.params.randomised:
             return entries, priority
-        last_drawn = math.isqrt(width) - 1
+        last_drawn = self.params.features_per_split(width) - 1
         first_varying = np.full(len(keys), np.iinfo(np.uint64).max, np.uint64)
         np.minimum.at(first_varying, node, priority)
         drawn = priority <= np.maximum(np.partition(order, last_drawn)[:, last_drawn], first_varying)[node]

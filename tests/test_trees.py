@@ -71,6 +71,28 @@ def test_a_tree_cut_back_equals_one_grown_with_the_limits(train, held_out):
     assert (probabilities(cut_back, held_out) == probabilities(alone, held_out)).all()
 
 
+def test_a_smaller_forest_is_the_start_of_a_larger_one(train, held_out):
+    small = TreeParams(trees=2, randomised=True, max_depth=4, max_features="log2")
+    (alone,) = fit_forests(train, [small])
+    shared, large = fit_forests(train, [small, replace(small, trees=5)])
+    assert shared.first_tree == large.first_tree
+    assert (probabilities(shared, held_out) == probabilities(alone, held_out)).all()
+    tried = [TreeParams(max_features=rule).features_per_split(70) for rule in ("sqrt", "log2", "all", 3)]
+    assert tried == [8, 6, 70, 3]
+
+
+def test_shuffles_are_bounded_and_a_single_tree_fills_the_cores(spark, train, monkeypatch):
+    runs = layout.batches(range(3_000), n_rows=10**7)
+    assert [tree for run in runs for tree in run] == list(range(3_000))
+    assert max(map(len, runs)) * 10**7 <= layout.MAX_SHUFFLED_ROWS
+
+    (expected,) = fit_forests(train, [TreeParams(max_depth=8)])
+    monkeypatch.setattr(layout, "SMALLEST_SUBTREE_ROWS", 1)
+    (found,) = fit_forests(train, [TreeParams(max_depth=8)])
+    assert found.nodes.where("subtree = node").count() >= spark.sparkContext.defaultParallelism
+    assert rows(found.nodes.drop("subtree")) == rows(expected.nodes.drop("subtree"))
+
+
 def test_the_ways_for_large_forests_change_nothing(train, monkeypatch):
     """A third of the rows are copies of one, which no split can divide and no task may gather."""
     copies = train.rows.orderBy("row_index").limit(1).drop("row_index", "category")
