@@ -6,9 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import functions as F
 
+from blotter.models import newton
 from blotter.models.blocks import Blocks
 from blotter.models.classifier import AdditiveClassifier
+from blotter.models.encoding import SLOTS
 from blotter.models.newton import Derivatives, Descent, descend
 from blotter.models.training_set import TrainingSet
 
@@ -27,8 +33,48 @@ class LogisticParams:
     c: float = 1.0
     penalty: str = "l2"
 
+    def __post_init__(self) -> None:
+        if self.penalty not in ("l1", "l2"):
+            raise ValueError(f"Unknown penalty {self.penalty!r}; use 'l1' or 'l2'.")
+
 
 def fit_logistic(train: TrainingSet, candidates: Sequence[LogisticParams]) -> list[AdditiveClassifier]:
+    """Fit by Newton's method or, where a dense Hessian would be too large, by Spark ML's quasi-Newton methods.
+
+    The objective is convex, so both lead to the same optimum.
+    """
+    encoder, n_classes = train.encoder, len(train.classes)
+    fit = _by_newton if n_classes * (encoder.width + 1) <= newton.MAX_COEFFICIENTS else _by_quasi_newton
+    flat = np.zeros((n_classes, len(encoder.numbers)))
+    return [AdditiveClassifier(encoder, train.classes, w[:, -1], w[:, :-1], flat, flat) for w in fit(train, candidates)]
+
+
+def _by_quasi_newton(train: TrainingSet, candidates: Sequence[LogisticParams]) -> list[np.ndarray]:
+    encoder = train.encoder
+    slots, first_slot = [], len(encoder.numbers)
+    for position, (name, levels) in enumerate(encoder.levels.items()):
+        slots.append((F.col(SLOTS)[position] - first_slot).alias(f"{name}_level"))
+        first_slot += len(levels)
+    rows = encoder.encode(train.rows).select(train.label_index().alias("label"), *encoder.named_numbers(), *slots)
+    steps = [OneHotEncoder(inputCol=f"{name}_level", outputCol=name, dropLast=False) for name in encoder.levels]
+    assemble = VectorAssembler(inputCols=encoder.inputs, outputCol="features")
+    sparse = Pipeline(stages=[*steps, assemble]).fit(rows).transform(rows)
+
+    def fit(params: LogisticParams) -> np.ndarray:
+        model = LogisticRegression(
+            family="multinomial",
+            regParam=1 / (params.c * train.n_rows),
+            elasticNetParam=float(params.penalty == "l1"),
+            standardization=False,
+            tol=1e-10,
+            maxIter=1_000,
+        ).fit(sparse)
+        return np.column_stack([model.coefficientMatrix.toArray(), np.nan_to_num(model.interceptVector.toArray())])
+
+    return [fit(params) for params in candidates]
+
+
+def _by_newton(train: TrainingSet, candidates: Sequence[LogisticParams]) -> list[np.ndarray]:
     """Fit all candidates in the same passes over the rows."""
     encoder = train.encoder
     with Blocks(train, encoder.encode(train.rows)) as blocks:
@@ -40,9 +86,7 @@ def fit_logistic(train: TrainingSet, candidates: Sequence[LogisticParams]) -> li
     for params, descent in zip(candidates, descents):
         if not descent.converged:
             log.warning("%s stopped before it converged", params)
-    flat = np.zeros((len(train.classes), len(encoder.numbers)))
-    fitted = [descent.coefficients for descent in descents]
-    return [AdditiveClassifier(encoder, train.classes, w[:, -1], w[:, :-1], flat, flat) for w in fitted]
+    return [descent.coefficients for descent in descents]
 
 
 def _descent(params: LogisticParams, start: np.ndarray) -> Descent:
@@ -53,10 +97,8 @@ def _descent(params: LogisticParams, start: np.ndarray) -> Descent:
     movable[0, -1] = False
     if params.penalty == "l1":
         direction, size = _lasso_step, np.abs
-    elif params.penalty == "l2":
-        direction, size = _ridge_step, lambda coefficients: coefficients**2 / 2
     else:
-        raise ValueError(f"Unknown penalty {params.penalty!r}; use 'l1' or 'l2'.")
+        direction, size = _ridge_step, lambda coefficients: coefficients**2 / 2
     step = partial(direction, strength.ravel(), movable.ravel())
     return Descent(start, step, TOLERANCE, lambda coefficients: (strength * size(coefficients)).sum())
 

@@ -1,11 +1,13 @@
 """A feed-forward network with rectified hidden layers, dropout, Adam and early stopping.
 
-Spark ML's perceptron has none of these. Here every block of rows runs one epoch of mini-batch Adam from the
-same weights, and the results are averaged (local SGD), so an epoch is one pass with no shuffle of rows.
+Spark ML's perceptron has none of these. Here some replicas each take a fixed number of Adam steps on their own
+rows, from the same weights, and the results are averaged (local SGD). An epoch repeats that until every row has
+been used, so its steps grow with the rows, and it needs no shuffle.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -18,9 +20,7 @@ from blotter.models.blocks import Block, Blocks
 from blotter.models.classifier import BatchClassifier, Scorer
 from blotter.models.training_set import TrainingSet
 from blotter.operators.bounded import small_frame
-
-# Replicas that take many more steps than these rows allow drift too far apart to be averaged.
-REPLICA_ROWS = 65_536
+from blotter.session import in_parallel
 
 # Adam's usual decay rates and its guard against division by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
@@ -28,7 +28,11 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 @dataclass(frozen=True)
 class NetworkParams:
-    """Training stops after `patience` epochs that don't lower the validation loss by `min_improvement`."""
+    """Training stops after `patience` epochs that don't lower the validation loss by `min_improvement`.
+
+    `replicas` tasks train side by side and are averaged after about `steps_per_average` batches each. More of
+    them shorten an epoch but leave it fewer steps, so raise their number as tables grow to many millions.
+    """
 
     learning_rate: float = 1e-3
     hidden_layers: tuple[int, ...] = (128, 64)
@@ -37,6 +41,8 @@ class NetworkParams:
     max_epochs: int = 50
     patience: int = 5
     min_improvement: float = 1e-4
+    replicas: int = 2
+    steps_per_average: int = 128
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,55 +63,36 @@ class Network(BatchClassifier):
         return small_frame(spark, rows, schema)
 
 
-@dataclass
-class _Training:
-    """One candidate in training. `state` stacks its weights and Adam's two moment estimates."""
-
-    params: NetworkParams
-    sizes: list[int]
-    state: np.ndarray
-    steps: float = 0.0
-    train_loss: float = np.nan
-    history: list[tuple[float, float, float]] = field(default_factory=list)
-    best_epoch: int = 0
-    best_loss: float = np.inf
-    best_weights: np.ndarray | None = None
-
-    def close_epoch(self, val_loss: float, val_accuracy: float) -> None:
-        self.history.append((self.train_loss, val_loss, val_accuracy))
-        if not self.best_epoch or val_loss < self.best_loss - self.params.min_improvement:
-            self.best_epoch, self.best_loss, self.best_weights = len(self.history), val_loss, self.state[0]
-
-    @property
-    def finished(self) -> bool:
-        return len(self.history) >= min(self.params.max_epochs, self.best_epoch + self.params.patience)
+def fit_networks(train: TrainingSet, candidates: Sequence[NetworkParams]) -> list[Network]:
+    """Train the candidates side by side, stopping each by the same held-back rows."""
+    return in_parallel(train.rows.sparkSession, [partial(_fit_network, train, params) for params in candidates])
 
 
-def fit_networks(train: TrainingSet, candidates: Sequence[NetworkParams]) -> list[Network]:
-    """Train all candidates in the same passes, stopping each by the same held-back rows."""
-    encoder = train.encoder
-    trainings = []
-    for params in candidates:
-        sizes = [encoder.width, *params.hidden_layers, len(train.classes)]
-        trainings.append(_Training(params, sizes, _initial_state(sizes, train.seed)))
+def _fit_network(train: TrainingSet, params: NetworkParams) -> Network:
+    train.require_rows()
+    encoder, replicas = train.encoder, params.replicas
+    sizes = [encoder.width, *params.hidden_layers, len(train.classes)]
+    # A partition holds what one replica sees between two averages.
+    partitions = replicas * math.ceil(train.n_rows / (replicas * params.steps_per_average * params.batch_size))
+    # `state` stacks the weights and Adam's two moment estimates.
+    state, steps = _initial_state(sizes, train.seed), 0.0
+    history, best_epoch, best_weights = [], 0, state[0]
 
     held = F.col("role") == "validation"
-    with Blocks(train, encoder.encode(train.carved), held, block_rows=REPLICA_ROWS) as blocks:
-        epoch = 0
-        while running := [training for training in trainings if not training.finished]:
-            # One pass both validates the epoch before and trains the next.
-            starts = [(t.params, t.sizes, t.state, t.steps) for t in running]
-            (n_fitted, n_held), outcomes = blocks.total(partial(_pass, starts, (train.seed, epoch)))
-            for training, ((val_loss, correct), (state, steps, loss)) in zip(running, outcomes):
-                if epoch:
-                    training.close_epoch(val_loss / n_held, correct / n_held)
-                training.state = (state / n_fitted).astype(np.float32)
-                training.steps, training.train_loss = float(steps / n_fitted), loss / n_fitted
-            epoch += 1
-    return [
-        Network(encoder, train.classes, t.sizes, t.best_weights, np.array(t.history), t.best_epoch)
-        for t in trainings
-    ]
+    with Blocks(train, encoder.encode(train.carved), held, block_rows=train.n_rows, partitions=partitions) as blocks:
+        while len(history) < min(params.max_epochs, best_epoch + params.patience):
+            train_loss = n_fitted = 0
+            for first in range(0, partitions, replicas):
+                advance = partial(_train_replica, params, sizes, state, steps, (train.seed, len(history)))
+                n_rows, *outcome = blocks.subtotal(advance, range(first, first + replicas)) or [0]
+                if n_rows:
+                    state, steps = (outcome[0] / n_rows).astype(np.float32), float(outcome[1] / n_rows)
+                    train_loss, n_fitted = train_loss + outcome[2], n_fitted + n_rows
+            n_held, val_loss, correct = blocks.total(partial(_validate, sizes, state[0]))
+            history.append((train_loss / max(n_fitted, 1), val_loss / n_held, correct / n_held))
+            if not best_epoch or history[-1][1] < history[best_epoch - 1][1] - params.min_improvement:
+                best_epoch, best_weights = len(history), state[0]
+    return Network(encoder, train.classes, sizes, best_weights, np.array(history), best_epoch)
 
 
 def _layers(sizes: Sequence[int], flat: np.ndarray) -> list[np.ndarray]:
@@ -131,22 +118,26 @@ def _scores(sizes: Sequence[int], weights: np.ndarray, numbers: np.ndarray, slot
     return signal @ output[:-1] + output[-1]
 
 
-def _pass(starts: list[tuple], seeds: tuple[int, int], block: Block) -> tuple:
-    """Per candidate: the held rows' loss and hits as it stands, and an epoch's outcome times the rows."""
-    held, fitted = block.held, ~block.held
-    outcomes = []
-    for params, sizes, state, steps in starts:
-        scores, truth = _scores(sizes, state[0], block.numbers[held], block.slots[held]), block.labels[held]
-        val_loss = -log_softmax(scores)[np.arange(len(truth)), truth].sum(dtype=np.float64)
-        features = dense_features(block.numbers[fitted], block.slots[fitted], sizes[0], np.float32)
-        random = np.random.default_rng([*seeds, int(block.tickets[0]) % 2**64])
-        state, steps, loss = _epoch(params, sizes, state.copy(), steps, features, block.labels[fitted], random)
-        trained = (state * len(features), steps * len(features), loss)
-        outcomes.append(((val_loss, (scores.argmax(axis=1) == truth).sum()), trained))
-    return (fitted.sum(), held.sum()), outcomes
+def _validate(sizes: Sequence[int], weights: np.ndarray, block: Block) -> tuple:
+    """The number of held rows, their summed loss, and how many of them are classified rightly."""
+    held = block.held
+    scores, truth = _scores(sizes, weights, block.numbers[held], block.slots[held]), block.labels[held]
+    loss = -log_softmax(scores)[np.arange(len(truth)), truth].sum(dtype=np.float64)
+    return len(truth), loss, (scores.argmax(axis=1) == truth).sum()
+
+
+def _train_replica(
+    params: NetworkParams, sizes: Sequence[int], state: np.ndarray, steps: float, seeds: tuple[int, int], block: Block
+) -> tuple:
+    """The number of fitted rows; the state and step count after them, both times that number; and their loss."""
+    fitted = ~block.held
+    features = dense_features(block.numbers[fitted], block.slots[fitted], sizes[0], np.float32)
+    random = np.random.default_rng([*seeds, int(block.tickets[0]) % 2**64])
+    state, steps, loss = _adam(params, sizes, state.copy(), steps, features, block.labels[fitted], random)
+    return len(features), state * len(features), steps * len(features), loss
 
 
-def _epoch(
+def _adam(
     params: NetworkParams,
     sizes: Sequence[int],
     state: np.ndarray,

@@ -3,7 +3,8 @@
 import math
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import wraps
 from typing import Any
 
@@ -14,7 +15,7 @@ from blotter.functions.literals import constant
 from blotter.models.encoding import Encoder, fit_encoder, tally_inputs
 from blotter.operators.bounded import collect_bounded
 from blotter.operators.splits import stratified_folds, validation_carve
-from blotter.settings import NUMBER_INPUTS, SEED, TARGET, TEXT_INPUTS
+from blotter.settings import NUMBER_INPUTS, SEED, TARGET, TEXT_INPUTS, VALIDATION_SHARE
 from blotter.sources.tables import MissingInput, has_columns, present, require_columns
 
 KEY = "row_index"
@@ -67,6 +68,7 @@ class TrainingSet:
     rows: DataFrame
     seed: int = SEED
     known_tally: DataFrame | None = None
+    validation_share: Fraction = VALIDATION_SHARE
 
     @property
     @_once
@@ -108,7 +110,7 @@ class TrainingSet:
     @_once
     def carved(self) -> DataFrame:
         """The rows with their `role`: 'fit', or 'validation' for those held back for early stopping."""
-        return validation_carve(self.rows, KEY, seed=self.seed)
+        return validation_carve(self.rows, KEY, self.validation_share, self.seed)
 
     @_once
     def folds(self, n_folds: int) -> list[tuple["TrainingSet", DataFrame]]:
@@ -116,7 +118,7 @@ class TrainingSet:
         dealt = stratified_folds(self.rows, KEY, n_folds, self.seed)
         tally = tally_inputs(dealt, self.numbers, [*self.texts, TARGET], ["fold"])
         return [
-            (TrainingSet(dealt.where(~held), self.seed, tally.where(~held)), self.spread(dealt.where(held)))
+            (replace(self, rows=dealt.where(~held), known_tally=tally.where(~held)), self.spread(dealt.where(held)))
             for held in (F.col("fold") == fold for fold in range(n_folds))
         ]
 
@@ -134,7 +136,9 @@ class TrainingSet:
             raise MissingInput("There are no labelled training rows.")
 
 
-def both_sides(sided: DataFrame, seed: int = SEED) -> tuple[TrainingSet, DataFrame]:
+def both_sides(
+    sided: DataFrame, seed: int = SEED, validation_share: Fraction = VALIDATION_SHARE
+) -> tuple[TrainingSet, DataFrame]:
     """The training set and the test rows of labelled rows with a `split`."""
     train, test = (sided.where(F.col("split") == side).drop("split") for side in ("train", "test"))
-    return TrainingSet(train, seed), test
+    return TrainingSet(train, seed, validation_share=validation_share), test

@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from blotter.models.blocks import Blocks
 from blotter.models.catalogue import SEARCHES
 from blotter.models.logistic import LogisticParams, fit_logistic
 from blotter.models.naive_bayes import BayesParams, fit_bayes
@@ -95,6 +96,22 @@ def test_logistic_coefficients_equal_spark_mls(train):
     np.testing.assert_allclose(model.weights, theirs.coefficientMatrix.toArray(), atol=1e-3)
 
 
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_logistic_regression_takes_thousands_of_levels(spark, penalty):
+    random = np.random.default_rng(0)
+    level, lat = np.arange(8_000) % 2_000, random.normal(size=8_000)
+    y = np.where(random.random(8_000) < 0.7, level % 3, lat > 0)
+    areas = [f"{number:04}" for number in level]
+    columns = {"row_index": range(8_000), "category": list(map(str, y)), "lat": lat, "area_name": areas}
+    wide = TrainingSet(frame(spark, MODEL_ROWS, **columns).select(*columns).coalesce(2))
+    (model,) = fit_logistic(wide, [LogisticParams(penalty=penalty)])
+
+    slope, weights = np.zeros((2_000, 3)), model.weights[:, 1:].T
+    np.add.at(slope, level, probabilities(model, wide.rows) - np.eye(3)[y])
+    lasso_excess = np.where(weights == 0, np.maximum(np.abs(slope) - 1, 0), slope + np.sign(weights))
+    assert np.abs(slope + weights if penalty == "l2" else lasso_excess).max() < 1e-2
+
+
 def test_backpropagation_equals_finite_differences():
     random = np.random.default_rng(0)
     layers = [random.normal(size=shape) for shape in [(4, 5), (6, 4), (5, 3)]]
@@ -127,6 +144,24 @@ def test_network_stops_early_and_keeps_its_best_epoch(spark, train):
     assert (chances.argmax(axis=1) == y).mean() == pytest.approx(best.val_accuracy)
 
 
+def test_a_networks_steps_per_epoch_grow_with_the_rows(train, monkeypatch):
+    averages, subtotal = [], Blocks.subtotal
+
+    def recorded(self, measure, partitions):
+        n_rows, _, steps, _ = outcome = subtotal(self, measure, partitions)
+        averages.append((len(partitions), n_rows, steps / n_rows))
+        return outcome
+
+    monkeypatch.setattr(Blocks, "subtotal", recorded)
+    params = NetworkParams(hidden_layers=(4,), batch_size=1, max_epochs=1, replicas=3, steps_per_average=25)
+    for data in (TrainingSet(train.rows.where("row_index % 4 = 0")), train):
+        averages.clear()
+        fit_networks(data, [params])
+        replicas, n_rows, steps = zip(*averages)
+        assert set(replicas) == {3} and len(averages) == math.ceil(data.n_rows / 75)
+        assert sum(n_rows) == data.n_rows * 9 // 10 and steps[-1] == pytest.approx(sum(n_rows) / 3, rel=0.15)
+
+
 def test_cross_validation_equals_a_loop_over_folds(train):
     search = GridSearch(fit_bayes, BayesParams(), {"var_smoothing": (1e-3, 0.1, 0.1)})
     results = search.tune(train).results.collect()
