@@ -47,7 +47,7 @@ def stream_score_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = scratch_folder(spark, "naive_bayes")
     save_model(spark, fit_recommended("naive_bayes", training_set(spark, data_dir)), model_path)
     jobs.append_predictions(spark, feed, output, model_path).awaitTermination()
-    return read_table(spark, output)
+    return read_table(spark, output).drop("batch")
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Arriving files as a stream, and the two plain ways in which a stream keeps a table."""
+"""Arriving files as a stream, and the plain ways in which a stream keeps a table."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,13 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.operators.dedup import keep_first
-from blotter.session import configure
+from blotter.session import configure, session_with
 from blotter.sources import storage
 from blotter.sources.schemas import Schema, ddl
 from blotter.sources.tables import MissingInput, read_table, table_exists, write_table
 
 STATE_PARTITIONS = 4
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+KEPT_SNAPSHOTS = 3
+
+
+def aggregating_session(spark: SparkSession) -> SparkSession:
+    """The session for a stream with little state, which keeps one state store per shuffle partition."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
 
 
 @dataclass(frozen=True)
@@ -22,13 +28,14 @@ class Feed:
     """A folder in which Parquet files arrive, and the `checkpoint` folder that remembers which were seen.
 
     Without an `interval` such as '1 minute', a stream handles what has arrived and stops; started again with
-    the same checkpoint, it goes on from there.
+    the same checkpoint, it goes on from there. `kept_snapshots` is how many states of its table stay readable.
     """
 
     source: str
     checkpoint: str
     interval: str | None = None
     files_per_batch: int = 1_000
+    kept_snapshots: int = KEPT_SNAPSHOTS
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         if not storage.exists(spark, self.source):
@@ -48,6 +55,20 @@ class Feed:
         """Append each row exactly once; the file sink's log hides what a stopped batch left behind."""
         return self.start(rows.writeStream.format("parquet").option("path", table))
 
+    def append_batches(self, rows: DataFrame, table: str, work: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        """Append what the batch job `work` makes of each batch exactly once, as the partition `batch`.
+
+        A batch is written under a hidden name and then renamed, and skipped if its partition is there.
+        """
+
+        def store(batch: DataFrame, number: int) -> None:
+            spark, hidden = batch.sparkSession, f"{table}/.arriving-{uuid.uuid4().hex}"
+            if not storage.exists(spark, partition := f"{table}/batch={number}"):
+                work(batch).write.parquet(hidden)
+                storage.rename(spark, hidden, partition)
+
+        return self.start(rows.writeStream.foreachBatch(store))
+
     def upsert(
         self,
         aggregate: DataFrame,
@@ -65,13 +86,6 @@ class Feed:
             if table_exists(spark, table):
                 stored = read_table(spark, table).withColumn("_age", F.lit(1))
                 rows = keep_first(rows.withColumn("_age", F.lit(0)).unionByName(stored), keys, ["_age"]).drop("_age")
-            write_table(rows, table)
-
-        # A stream keeps one state store per shuffle partition of the moment at which it first starts.
-        settings = aggregate.sparkSession.conf
-        partitions = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-        try:
-            return self.start(aggregate.writeStream.outputMode("complete").foreachBatch(store))
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, partitions)
+            write_table(rows, table, kept_snapshots=self.kept_snapshots)
+
+        return self.start(aggregate.writeStream.outputMode("complete").foreachBatch(store))

@@ -21,7 +21,7 @@ from blotter.profiling.counts import month_start
 from blotter.settings import TARGET
 from blotter.sources import schemas
 from blotter.sources.tables import read_table, table_exists, write_table
-from blotter.streaming.feed import Feed
+from blotter.streaming.feed import Feed, aggregating_session
 from blotter.streaming.merge import merge_reports
 
 
@@ -32,7 +32,7 @@ def keep_cleaned(spark: SparkSession, feed: Feed, table: str, as_of: datetime |
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_reports(clean_reports(batch, as_of or datetime.now()), table)
+        merge_reports(clean_reports(batch, as_of or datetime.now()), table, feed.kept_snapshots)
 
     return feed.start(feed.read(spark, schemas.RAW_REPORTS).writeStream.foreachBatch(merge))
 
@@ -55,7 +55,7 @@ def append_features(
 
 def keep_monthly_counts(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the incidents per month and category current. The state is one counter for each."""
-    dated = feed.read(spark, schemas.CLEANED_INCIDENTS).where("date_occ IS NOT NULL")
+    dated = feed.read(aggregating_session(spark), schemas.CLEANED_INCIDENTS).where("date_occ IS NOT NULL")
     counts = dated.groupBy(month_start(), TARGET).agg(F.count("*").alias("incidents"))
     return feed.upsert(counts, table, ["month_start", TARGET])
 
@@ -63,14 +63,17 @@ def keep_monthly_counts(spark: SparkSession, feed: Feed, table: str) -> Streamin
 def append_predictions(
     spark: SparkSession, feed: Feed, table: str, model_path: str, key: str = KEY
 ) -> StreamingQuery:
-    """Classify model rows as they arrive with a saved model."""
+    """Classify model rows as they arrive with a saved model of any size, just as the batch job does."""
     model = load_model(spark, model_path).model
     schema = {key: "bigint"} | {name: schemas.MODEL_ROWS[name] for name in model.encoder.inputs}
-    scored = model.predict(feed.read(spark, schema))
-    return feed.append(scored.select(key, "predicted", "confidence"), table)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return model.predict(batch.withColumnRenamed(key, KEY)).select(F.col(KEY).alias(key), "predicted", "confidence")
+
+    return feed.append_batches(feed.read(spark, schema), table, score)
 
 
 def keep_metrics(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep each run's metrics current as scored rows arrive. The state is the runs' confusion cells."""
-    cells = confusion_cells(Scores.from_columns(feed.read(spark, schemas.HOLDOUT_SCORES)))
+    cells = confusion_cells(Scores.from_columns(feed.read(aggregating_session(spark), schemas.HOLDOUT_SCORES)))
     return feed.upsert(cells, table, RUN, summarize_cells)

@@ -1,63 +1,94 @@
 """A table that keeps the row with the lowest line number per report, in whatever order rows arrive.
 
-Rewriting the table for every batch would cost as much as the table is large. A batch therefore only appends
-the rows that are new or beat a stored one, and notes in `replaces` the line that such a row displaces. Now and
-then the changes are folded into one base, so that readers open few folders.
+The table is cut into ranges of report numbers. A batch adds one part to each range that it touches, and reads
+nothing stored. Only a range that has gathered too many parts is read and folded into one, so the cost of a
+batch doesn't grow with the table. Readers settle repeats in the ranges that have several parts.
+
+The table `manifest` lists the parts. Folded ones stay for a few batches, for readers that began earlier.
 """
 
-from posixpath import basename
+import uuid
+from collections import Counter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import broadcast_if_small
+from blotter.operators.bounded import small_frame
 from blotter.operators.cleaning import REPORT_KEY
-from blotter.sources.storage import stage
-from blotter.sources.tables import MissingInput, snapshots, write_table
+from blotter.operators.dedup import keep_first
+from blotter.sources import storage
+from blotter.sources.tables import MissingInput, read_table, table_exists, write_table
+from blotter.streaming.feed import KEPT_SNAPSHOTS
 
-CHANGES_PER_BASE = 200
+RANGE_WIDTH = 2**22
+# Ranges wrap around after so many, which bounds the manifest however far apart the numbers are.
+KEY_RANGES = 4_096
+PARTS_PER_RANGE = 8
 
 
-def _parts(spark: SparkSession, table: str) -> list[str]:
-    """The newest base, which is filed under the last change that it holds, and all later changes."""
-    base = snapshots(spark, f"{table}/bases/*")[-1:]
-    folded = base[0].split("/")[-2] if base else ""
-    return base + [change for change in snapshots(spark, f"{table}/changes") if basename(change) > folded]
+class Part(NamedTuple):
+    """One range's rows from one write. `retired_for` counts the batches since it was folded, or is 0."""
 
+    key_range: int
+    write: str
+    retired_for: int = 0
 
-def _displacing_nothing(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("replaces", F.lit(None).cast("bigint"))
+    def path(self, table: str) -> str:
+        return f"{table}/parts/{self.write}/key_range={self.key_range}"
 
 
-def merge_reports(batch: DataFrame, table: str) -> None:
-    """Merge rows with distinct report numbers. No row beats itself, so a repeated batch adds nothing."""
+def merge_reports(batch: DataFrame, table: str, kept_snapshots: int = KEPT_SNAPSHOTS) -> None:
+    """Merge rows with distinct report numbers. A repeated batch changes nothing that readers see."""
     spark = batch.sparkSession
-    if not (parts := _parts(spark, table)):
-        write_table(_displacing_nothing(batch), f"{table}/changes")
-        return
-    if len(parts) > CHANGES_PER_BASE:
-        write_table(_displacing_nothing(read_merged(spark, table)), f"{table}/bases/{basename(parts[-1])}")
-
-    batch = stage(batch, "arrived-reports")
-    same_report = F.col(REPORT_KEY).eqNullSafe(F.col("stored_report"))
-    rivals = (
-        spark.read.parquet(*parts)
-        .select(F.col(REPORT_KEY).alias("stored_report"), "line_no")
-        .join(broadcast_if_small(batch.select(REPORT_KEY)), same_report, "semi")
-        .groupBy("stored_report")
-        .agg(F.min("line_no").alias("replaces"))
-    )
-    winners = batch.join(rivals, same_report, "left").where("replaces IS NULL OR line_no < replaces")
-    write_table(winners.drop("stored_report"), f"{table}/changes")
+    if not table_exists(spark, f"{table}/columns"):
+        write_table(batch.limit(0), f"{table}/columns")
+    listed = _manifest(spark, table) + _write_parts(batch, table)
+
+    sizes = Counter(part.key_range for part in listed if not part.retired_for)
+    if folded := {part for part in listed if not part.retired_for and sizes[part.key_range] > PARTS_PER_RANGE}:
+        listed += _write_parts(_settled(_read_parts(spark, table, sorted(folded))), table)
+    aged = [part._replace(retired_for=part.retired_for + (part.retired_for > 0 or part in folded)) for part in listed]
+    kept = [part for part in aged if part.retired_for < kept_snapshots]
+    manifest = small_frame(spark, kept, "key_range int, write string, retired_for int").coalesce(1)
+    write_table(manifest, f"{table}/manifest", kept_snapshots=kept_snapshots)
+
+    writes_in_use = {part.write for part in kept}
+    for part in set(aged) - set(kept):
+        storage.release(spark, part.path(table) if part.write in writes_in_use else f"{table}/parts/{part.write}")
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The current row of every report."""
-    if not (parts := _parts(spark, table)):
+    if not table_exists(spark, f"{table}/manifest"):
         raise MissingInput(f"No batch has been merged into {table} yet.")
-    rows = spark.read.parquet(*parts)
-    displaced = rows.where("replaces IS NOT NULL").selectExpr("replaces AS displaced")
-    return rows.drop("replaces").join(displaced, F.expr("line_no = displaced"), "anti")
+    parts = [part for part in _manifest(spark, table) if not part.retired_for]
+    sizes = Counter(part.key_range for part in parts)
+    single = _read_parts(spark, table, [part for part in parts if sizes[part.key_range] == 1])
+    return single.union(_settled(_read_parts(spark, table, [part for part in parts if sizes[part.key_range] > 1])))
+
+
+def _manifest(spark: SparkSession, table: str) -> list[Part]:
+    path = f"{table}/manifest"
+    return [Part(*row) for row in read_table(spark, path).collect()] if table_exists(spark, path) else []
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, [REPORT_KEY], ["line_no"])
+
+
+def _read_parts(spark: SparkSession, table: str, parts: list[Part]) -> DataFrame:
+    empty = read_table(spark, f"{table}/columns")
+    return spark.read.schema(empty.schema).parquet(*[part.path(table) for part in parts]) if parts else empty.limit(0)
+
+
+def _write_parts(rows: DataFrame, table: str) -> list[Part]:
+    spark, write = rows.sparkSession, uuid.uuid4().hex
+    folder = storage.claim(spark, f"{table}/parts/{write}")
+    key_range = F.pmod(F.expr(f"coalesce({REPORT_KEY}, 0) DIV {RANGE_WIDTH}"), F.lit(KEY_RANGES))
+    by_range = rows.withColumn("key_range", key_range).hint("rebalance", "key_range")
+    by_range.write.parquet(folder, partitionBy="key_range")
+    return [Part(int(path.rpartition("=")[2]), write) for path in storage.glob(spark, f"{folder}/key_range=*")]
 
 
 def publish_merged(spark: SparkSession, table: str, cleaned: str) -> DataFrame:
