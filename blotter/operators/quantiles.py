@@ -13,9 +13,16 @@ from blotter.operators.bounded import broadcast_if_small, small_frame
 from blotter.operators.ranking import running_totals
 from blotter.sources.storage import materialize
 
+# In a table that is a tally already, the number of original rows that each row stands for.
+WEIGHT = "_weight"
+
 _SKETCH_ACCURACY = 2_000
 
 
+def row_weight(df: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1)
+
+
 def stack(df: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """One row (`by`, column_name, value) per non-null value of the measures, which must share a type."""
     named = df.select(*by, *[measure.alias(name) for name, measure in measures.items()])
@@ -24,7 +31,8 @@ def stack(df: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = ())
 
 def value_counts(df: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """How often each non-null value of each measure occurs, materialized as (`by`, column_name, value, count)."""
-    return materialize(stack(df, measures, by).groupBy(*by, "column_name", "value").count())
+    values = stack(df.withColumn(WEIGHT, row_weight(df)), measures, [*by, WEIGHT])
+    return materialize(values.groupBy(*by, "column_name", "value").agg(F.sum(WEIGHT).alias("count")))
 
 
 def exact_quantiles(counts: DataFrame, groups: Sequence[str], parts: int) -> DataFrame:

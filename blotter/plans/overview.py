@@ -3,13 +3,25 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions import incident
+from blotter.operators.quantiles import WEIGHT
 from blotter.plans.features import read_cleaned
 from blotter.profiling import columns, counts, distributions, maps
 from blotter.session import in_parallel
 from blotter.settings import SEED, TARGET
+from blotter.sources.storage import materialize
 from blotter.sources.tables import Report, has_columns, present, write_reports, write_table
 
+# The columns of two tallies, and the tables that are drawn from each without another scan.
+_TALLIES = {
+    ("date_occ", "time_occ", "area_name", TARGET): (
+        "monthly_counts weekday_by_hour year_by_category area_by_category mean_hour_by_weekday".split()
+    ),
+    ("vict_age", "time_occ", TARGET): "box_stats age_histogram age_sigma_outliers hour_density".split(),
+}
+
 
 def write_overview(
     spark: SparkSession, cleaned: str, report_folder: str, key: str = "dr_no", seed: int = SEED
@@ -55,13 +67,25 @@ def _reports(incidents: DataFrame, key: str, seed: int) -> dict[str, Report]:
         "hour_density": (distributions.hour_density, ["time_occ", TARGET]),
         "age_sigma_outliers": (distributions.age_sigma_outliers, ["vict_age"]),
     }
+    tallies = in_parallel(incidents.sparkSession, [partial(_tally, incidents, by) for by in _TALLIES])
+    sources = {name: tally for tally, names in zip(tallies, _TALLIES.values()) for name in names}
     return {
-        name: partial(build, incidents)
+        name: partial(build, sources.get(name, incidents))
         for name, (build, needs) in catalogue.items()
         if has_columns(incidents, needs, name)
     }
 
 
+def _tally(incidents: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Count the incidents by some columns. Times are cut to the hour, and dates keep just month and weekday."""
+    coarse = {
+        "date_occ": F.expr("timestamp(date_sub(date_occ, int((day(date_occ) - 1) DIV 7 * 7)))"),
+        "time_occ": incident.hour() * 100,
+    }
+    groups = [coarse.get(name, F.col(name)).alias(name) for name in present(incidents, by)]
+    return materialize(incidents.groupBy(*groups).agg(F.count("*").alias(WEIGHT)))
+
+
 def export_heatmap(
     incidents: DataFrame, folder: str, cap: int = maps.MAP_POINTS, key: str = "dr_no", seed: int = SEED
 ) -> DataFrame | None:

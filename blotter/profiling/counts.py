@@ -12,7 +12,7 @@ from blotter.functions.incident import DAY_NAMES
 from blotter.functions.literals import constant
 from blotter.functions.numbers import percent
 from blotter.operators.bounded import collect_bounded, small_frame
-from blotter.operators.quantiles import stack
+from blotter.operators.quantiles import row_weight, stack
 from blotter.operators.ranking import running_totals
 from blotter.settings import TARGET
 from blotter.sources.storage import materialize
@@ -88,7 +88,8 @@ def month_start() -> Column:
 
 def monthly_counts(incidents: DataFrame) -> DataFrame:
     """Incidents per calendar month in which they happened."""
-    counts = incidents.where("date_occ IS NOT NULL").groupBy(month_start()).count()
+    dated = incidents.where("date_occ IS NOT NULL")
+    counts = dated.groupBy(month_start()).agg(F.sum(row_weight(dated)).alias("count"))
     return counts.selectExpr(
         "month_start", "year(month_start) AS year", "month(month_start) AS month", "count AS incidents"
     )
@@ -100,7 +101,7 @@ def full_grid(df: DataFrame, down: str, across: str, *figures: Column) -> DataFr
     `across` is the short side, as in a pivot. Empty cells count 0 and have null `figures`.
     """
     complete = df.where(F.col(down).isNotNull() & F.col(across).isNotNull())
-    cells = materialize(complete.groupBy(down, across).agg(F.count("*").alias("incidents"), *figures))
+    cells = materialize(complete.groupBy(down, across).agg(F.sum(row_weight(df)).alias("incidents"), *figures))
     headings = collect_bounded(cells.select(across).distinct(), MAX_GRID_WIDTH, f"values of {across}")
     values = constant([value for (value,) in headings], f"array<{dict(cells.dtypes)[across]}>")
     grid = cells.select(down).distinct().withColumn(across, F.explode(values))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.functions import incident
 from blotter.functions.numbers import percent
 from blotter.operators.bounded import broadcast_if_small, small_frame
-from blotter.operators.quantiles import stack, value_counts, with_quantiles
+from blotter.operators.quantiles import row_weight, stack, value_counts, with_quantiles
 from blotter.profiling.columns import measured_columns
 from blotter.settings import TARGET
 
@@ -77,7 +77,8 @@ def hour_density(incidents: DataFrame, points: int = 100) -> DataFrame:
     Incidents in the same hour share a kernel, so the curve is exact although it is drawn from counts.
     """
     timed = incidents.where(f"time_occ IS NOT NULL AND {TARGET} IS NOT NULL")
-    counts = timed.groupBy(TARGET, incident.hour().cast("double").alias("hour")).count()
+    hour = incident.hour().cast("double").alias("hour")
+    counts = timed.groupBy(TARGET, hour).agg(F.sum(row_weight(timed)).alias("count"))
     per_category = f"OVER (PARTITION BY {TARGET})"
     kernels = (
         counts.selectExpr(
@@ -135,18 +136,16 @@ def estimate_quartiles(df: DataFrame, measures: Mapping[str, Column], accuracy:
 
 def age_sigma_outliers(incidents: DataFrame, sigmas: float = 3) -> DataFrame:
     """One row on the known victim ages more than `sigmas` sample deviations from their mean."""
-    ages = incidents.select(incident.known_age().alias("age")).where("age IS NOT NULL")
-    moments = ages.selectExpr("struct(avg(age) AS mean, stddev_samp(age) AS std)").scalar()
-    bounded = ages.withColumn("moments", moments).selectExpr(
-        "age",
-        "moments.mean AS mean_age",
-        "moments.std AS std_age",
-        f"moments.mean - {sigmas}D * moments.std AS lower_bound",
-        f"moments.mean + {sigmas}D * moments.std AS upper_bound",
+    ages = value_counts(incidents, {"vict_age": incident.known_age()})
+    mean = ages.selectExpr("sum(count * value) / sum(count)").scalar()
+    centred = ages.withColumn("mean_age", mean)
+    std = centred.selectExpr("sqrt(try_divide(sum(count * pow(value - mean_age, 2)), sum(count) - 1))").scalar()
+    bounded = centred.withColumn("std_age", std).selectExpr(
+        "*", f"mean_age - {sigmas}D * std_age AS lower_bound", f"mean_age + {sigmas}D * std_age AS upper_bound"
     )
     summary = bounded.agg(
-        F.count("*").alias("n"),
-        *[F.first(name).alias(name) for name in bounded.drop("age").columns],
-        F.expr("count_if(age < lower_bound OR age > upper_bound) AS outliers"),
+        F.expr("zeroifnull(sum(count)) AS n"),
+        *[F.first(name).alias(name) for name in ("mean_age", "std_age", "lower_bound", "upper_bound")],
+        F.expr("zeroifnull(sum(count) FILTER (WHERE value < lower_bound OR value > upper_bound)) AS outliers"),
     )
     return summary.withColumn("outlier_pct", percent(F.col("outliers"), F.col("n")))

@@ -16,7 +16,7 @@ from blotter.queries import profiling
 from blotter.queries.inputs import table, table_path
 from blotter.sources.schemas import CLEANED_INCIDENTS
 from blotter.sources.tables import read_table
-from tests.helpers import frame, rows
+from tests.helpers import assert_same_table, frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +138,37 @@ def test_overview_skips_what_lacks_its_columns(spark, tmp_path):
     assert rows(write_overview(spark, cleaned, str(folder))) == [("vict_sex", "Male", 1, 1, 100.0)]
     written = {path.name for path in folder.iterdir()}
     assert written == {"section_counts", "label_summary", "missing_values", "columns_per_type"}
+
+
+def test_figures_worked_by_hand(spark):
+    monday = datetime(2024, 1, 1)
+    few = frame(
+        spark,
+        CLEANED_INCIDENTS,
+        category=list("aaaaab"),
+        area_name=list("xxxyyx"),
+        vict_age=[20, 21, 22, 23, 90, 0],
+        time_occ=[130, 359, None, None, None, 500],
+        date_occ=[monday] * 6,
+    )
+    box = distributions.box_stats(few).where("measure = 'vict_age'")
+    assert rows(box) == [("vict_age", "a", 5, 21, 22, 23, 20, 23, 1, [90])]
+    shares = [("x", "a", 3, 75), ("x", "b", 1, 25), ("y", "a", 2, 100), ("y", "b", 0, 0)]
+    assert rows(counts.area_by_category(few)) == shares
+    assert rows(counts.mean_hour_by_weekday(few)) == [(0, "a", 2, 2), (0, "b", 1, 5)]
+    assert rows(columns.columns_per_type(few.select("category", "area_name", "lat"))) == [("double", 1), ("string", 2)]
+
+    # Hours 1 and 3 have the deviation sqrt(2), and both lie one hour from the middle point.
+    bandwidth = math.sqrt(2) * 2**-0.2
+    middle = distributions.hour_density(few, points=3).where("point_no = 1").first()
+    assert middle.density == pytest.approx(math.exp(-0.5 / bandwidth**2) / bandwidth / math.sqrt(2 * math.pi))
+
+
+def test_overview_tables_from_tallies_equal_those_from_the_rows(spark, small_tables, tmp_path):
+    write_overview(spark, table_path(small_tables, "incident_archive"), str(tmp_path))
+    by_time = "monthly_counts weekday_by_hour year_by_category area_by_category mean_hour_by_weekday".split()
+    by_age = "box_stats age_histogram age_sigma_outliers hour_density".split()
+    for name in by_time + by_age:
+        build = getattr(counts if name in by_time else distributions, name)
+        expected = build(table(spark, small_tables, "incident_archive"))
+        assert_same_table(read_table(spark, f"{tmp_path}/{name}").toArrow(), expected.toArrow())

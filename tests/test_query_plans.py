@@ -50,6 +50,11 @@ def test_deduplication_reduces_before_its_only_shuffle(spark, small_tables, plan
     assert shuffles(plan) == 1 and "partial_min_by" in plan and "Window" not in plan
 
 
+def test_whole_rows_are_deduplicated_without_a_sort(spark, small_tables, plan_of):
+    plan = plan_of(cleaning.dedup_whole_rows(spark, small_tables))
+    assert shuffles(plan) == 1 and "Sort" not in plan
+
+
 def test_scans_are_pruned_and_filtered(spark, small_tables, plan_of):
     monthly = plan_of(profiling.monthly_incident_counts(spark, small_tables))
     assert "ReadSchema: struct<date_occ:timestamp>" in monthly and "PushedFilters: [IsNotNull(date_occ)]" in monthly
