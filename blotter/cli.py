@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql import SparkSession
 from blotter.models.catalogue import SEARCHES
 from blotter.operators.cleaning import REPORT_KEY
 from blotter.operators.features import FEATURES, TOP_PREMISES, FeatureSettings
-from blotter.plans import cleaning, diagnostics, end_to_end, features, overview, prediction, training
+from blotter.plans import cleaning, diagnostics, end_to_end, features, overview, prediction, publishing, training
+from blotter.plans.settings_file import BadSettings, read_settings
 from blotter.session import build_session
 from blotter.settings import SEED
-from blotter.sources.tables import MissingInput
+from blotter.sources.storage import temporary_staging
+from blotter.sources.tables import MissingInput, read_table
 from blotter.streaming import jobs
 from blotter.streaming.feed import Feed
 from blotter.streaming.merge import publish_merged
@@ -24,7 +27,10 @@ _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the export, in ISO format (default: now)"},
     "--csv": {"action": "store_true", "help": "the export is a folder of CSV files, not Parquet"},
     "--lookup-folder": {"action": "append", "default": [], "help": "where to look for the method-code lookup"},
-    "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "format of the cleaned table"},
+    "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "format of the written table"},
+    "--csv-reports": {"action": "store_true", "help": "publish the result tables as CSV too"},
+    "--settings": {"help": "a TOML file of seed, shares, folds, baselines and grids, which overrides other options"},
+    "tables": {"nargs": "+", "metavar": "NAME=PATH", "help": "a table and the name to publish it under"},
     "--without": {"nargs": "+", "default": [], "choices": FEATURES, "help": "features to leave out"},
     "--top-premises": {"type": int, "default": TOP_PREMISES, "help": "how many premises keep their label"},
     "--key": {"default": REPORT_KEY, "help": "the table's unique column"},
@@ -44,6 +50,12 @@ def _feature_settings(args: Arguments) -> FeatureSettings:
     return FeatureSettings(frozenset(args.without), args.top_premises)
 
 
+def _model_settings(args: Arguments) -> training.ModelSettings:
+    given = training.ModelSettings(args.key, args.seed, csv_reports=getattr(args, "csv_reports", False))
+    settings = read_settings(args.settings, given) if args.settings else given
+    return replace(settings, searches={key: settings.searches[key] for key in getattr(args, "models", ())})
+
+
 def _feed(args: Arguments) -> Feed:
     return Feed(args.source, args.checkpoint, args.interval)
 
@@ -56,7 +68,7 @@ def _clean(spark: SparkSession, args: Arguments) -> None:
 
 def _features(spark: SparkSession, args: Arguments) -> None:
     """Derive the model features from the cleaned table."""
-    features.build_features(spark, args.cleaned, args.features, args.reports, _feature_settings(args))
+    features.build_features(spark, args.cleaned, args.features, args.reports, _feature_settings(args), args.format)
 
 
 def _overview(spark: SparkSession, args: Arguments) -> None:
@@ -66,30 +78,35 @@ def _overview(spark: SparkSession, args: Arguments) -> None:
 
 def _split(spark: SparkSession, args: Arguments) -> None:
     """Store the train/test split that all models share, unless one is stored."""
-    settings = training.ModelSettings(args.key, args.seed)
-    training.split_features(spark, args.features, args.split, args.reports, settings)
+    with temporary_staging():
+        training.split_features(spark, args.features, args.split, args.reports, _model_settings(args))
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train, tune, evaluate, explain and save classifiers."""
-    settings = training.ModelSettings(args.key, args.seed)
+    settings = _model_settings(args)
     for model_key in args.models:
         training.run_model(spark, model_key, args.features, args.split, args.results, settings)
 
 
 def _diagnose(spark: SparkSession, args: Arguments) -> None:
     """Fit the explanatory logit, select its predictors and check its assumptions."""
-    diagnostics.run_diagnostics(spark, args.features, args.reports, args.key).show(vertical=True)
+    diagnostics.run_diagnostics(spark, args.features, args.reports, args.key, args.csv_reports).show(vertical=True)
 
 
 def _all(spark: SparkSession, args: Arguments) -> None:
     """Run every stage from the raw export to the model comparison, resuming after a stop."""
-    models = training.ModelSettings(args.key, args.seed, {key: SEARCHES[key] for key in args.models})
-    stages = _cleaning_settings(args), _feature_settings(args), models
+    stages = _cleaning_settings(args), _feature_settings(args), _model_settings(args)
     settings = end_to_end.RunSettings(args.name, args.csv, *stages)
     end_to_end.run_all(spark, args.export, args.folder, settings).show(truncate=False)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write tables as CSV files for people and tools without Spark."""
+    paths = dict(table.split("=", 1) for table in args.tables)
+    publishing.publish_tables(spark, {name: read_table(spark, path) for name, path in paths.items()}, args.folder)
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Classify a feature table with a saved model."""
     prediction.score_table(spark, args.model, args.features, args.predictions, args.key)
@@ -139,15 +156,17 @@ def _stream_metrics(spark: SparkSession, args: Arguments) -> None:
 # Each command's job, and its paths and options.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "clean": (_clean, "export cleaned reports --csv --as-of --lookup-folder --format"),
-    "features": (_features, "cleaned features reports --without --top-premises"),
+    "features": (_features, "cleaned features reports --without --top-premises --format"),
     "overview": (_overview, "cleaned reports --key --seed"),
-    "split": (_split, "features split reports --key --seed"),
-    "train": (_train, "features split results --models --key --seed"),
-    "diagnose": (_diagnose, "features reports --key"),
+    "split": (_split, "features split reports --key --seed --settings"),
+    "train": (_train, "features split results --models --key --seed --settings --csv-reports"),
+    "diagnose": (_diagnose, "features reports --key --csv-reports"),
     "all": (
         _all,
-        "export folder --name --csv --as-of --lookup-folder --without --top-premises --models --key --seed",
+        "export folder --name --csv --as-of --lookup-folder --without --top-premises --models --key --seed"
+        " --settings --csv-reports",
     ),
+    "export": (_export, "folder tables"),
     "score": (_score, "model features predictions --key"),
     "learn": (_learn, "cleaned model --family --seed"),
     "classify": (_classify, "model export predictions --as-of"),
@@ -180,5 +199,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     config = dict(setting.split("=", 1) for setting in args.conf)
     try:
         args.job(build_session(args.master, config), args)
-    except MissingInput as error:
+    except (MissingInput, BadSettings) as error:
         raise SystemExit(f"blotter: {error}") from error

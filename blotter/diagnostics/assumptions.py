@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.diagnostics.design import by_frequency
 from blotter.functions.literals import constant
 from blotter.functions.numbers import finite
-from blotter.models.encoding import find_levels, tally_inputs
+from blotter.models.encoding import tally_inputs
 from blotter.models.training_set import TrainingSet
 from blotter.operators.bounded import small_frame
 from blotter.operators.quantiles import value_counts, with_quantiles
@@ -52,8 +52,8 @@ def linearity_table(data: TrainingSet, parts: int = 10) -> DataFrame:
 
 def sample_size_check(data: TrainingSet, needed: int = ROWS_PER_PREDICTOR) -> DataFrame:
     """One row on whether the smallest class has `needed` rows per predictor; none without labelled rows."""
-    levels = find_levels(tally_inputs(data.rows, [], data.texts), data.texts) if data.texts else {}
-    predictors, rows = len(data.numbers) + sum(len(found) - 1 for found in levels.values()), []
+    n_levels = tally_inputs(data.rows, [], data.texts).count() if data.texts else 0
+    predictors, rows = len(data.numbers) + n_levels - len(data.texts), []
     if data.classes:
         label, size = min(data.class_sizes.items(), key=lambda entry: entry[1])
         ratio = size / predictors if predictors else None

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.diagnostics.design import Design
 from blotter.models.arrays import SparseDesign
 from blotter.models.blocks import Block, Blocks
+from blotter.models.newton import MAX_COEFFICIENTS
 from blotter.models.training_set import TrainingSet
-from blotter.operators.bounded import small_frame
+from blotter.operators.bounded import TooLarge, small_frame
 from blotter.operators.correlation import pairwise_correlations
 
 STRONG_CORRELATION = 0.7
@@ -44,6 +45,8 @@ class Collinearity:
 
     @classmethod
     def measure(cls, design: Design, blocks: Blocks) -> "Collinearity":
+        if design.encoder.width > MAX_COEFFICIENTS:
+            raise TooLarge(f"Inverting more than {MAX_COEFFICIENTS:,} predictors is too much; group rare levels first.")
         products = blocks.total(partial(_cross_products, design.encoder.width))
         sums, n_rows = products[-1, :-1], products[-1, -1]
         return cls(design.predictors, products[:-1, :-1] - np.outer(sums, sums) / n_rows)

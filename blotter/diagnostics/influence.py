@@ -26,15 +26,27 @@ log = logging.getLogger(__name__)
 
 def influential_rows(design: Design, blocks: Blocks, slots: Sequence[int] | None = None) -> DataFrame:
     """The rows whose `cooks_distance` exceeds 4 / n, with their `leverage`; none if the fit fails."""
+    return flagged_only(row_influence(design, blocks, slots))
+
+
+def flagged_only(influence: DataFrame) -> DataFrame:
+    return influence.where("flagged").drop("threshold", "flagged")
+
+
+def row_influence(design: Design, blocks: Blocks, slots: Sequence[int] | None = None) -> DataFrame:
+    """Every row with `cooks_distance` and `leverage`, `flagged` above the `threshold` 4 / n; none if the fit fails."""
     data, encoder = design.data, design.encoder
     slots = list(range(encoder.width) if slots is None else slots)
     chosen = by_frequency(data)[:2][-1]
     outcomes = np.array([label == chosen for label in data.classes], np.int32)
     fit = maximize_likelihood(blocks, np.zeros((2, encoder.width + 1)), 0, slots, outcomes)
     rows = with_finite_numbers(data.rows)
+    threshold = F.lit(4 / data.n_rows)
+    verdict = {"threshold": threshold, "flagged": F.zeroifnull("cooks_distance") > threshold}
     if not fit.converged:
         log.error("The auxiliary logit of %r has no single finite maximum, so no rows are flagged", chosen)
-        return rows.selectExpr("*", "double(NULL) AS cooks_distance", "double(NULL) AS leverage").where("false")
+        unmeasured = rows.selectExpr("*", "double(NULL) AS cooks_distance", "double(NULL) AS leverage")
+        return unmeasured.withColumns(verdict).where("false")
 
     # The spare slot keeps zeros, and the intercept moves behind it.
     intercept = encoder.width + 1
@@ -46,7 +58,7 @@ def influential_rows(design: Design, blocks: Blocks, slots: Sequence[int] | None
     def project(numbers: pa.Array, hot: pa.Array) -> pa.Array:
         return nested_lists(_log_odds_and_variance(effects, covariance, matrix(numbers), matrix(hot)))
 
-    # Declared non-deterministic so that Catalyst doesn't evaluate it once more for the filter below.
+    # Declared non-deterministic so that Catalyst doesn't evaluate it once more for a filter.
     measured = (
         encoder.encode(rows)
         .withColumns({"_fit": project.asNondeterministic()(NUMBERS, SLOTS), "_y": F.col(TARGET) == chosen})
@@ -55,7 +67,7 @@ def influential_rows(design: Design, blocks: Blocks, slots: Sequence[int] | None
     )
     distance = f"try_divide(pow(int(_y) - _p, 2) * _variance, {len(slots) + 1} * pow(1 - leverage, 2))"
     influence = measured.selectExpr(*rows.columns, f"{distance} AS cooks_distance", "leverage")
-    return influence.where(F.col("cooks_distance") > 4 / data.n_rows)
+    return influence.withColumns(verdict)
 
 
 def _log_odds_and_variance(

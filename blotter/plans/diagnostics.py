@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.diagnostics import assumptions, logit
 from blotter.diagnostics.collinearity import PROBLEMATIC, Collinearity, correlation_flags, verdict
 from blotter.diagnostics.design import Design, by_frequency
-from blotter.diagnostics.influence import influential_rows
+from blotter.diagnostics.influence import flagged_only, row_influence
 from blotter.models.training_set import KEY, TrainingSet
 from blotter.operators.bounded import small_frame
+from blotter.plans.publishing import publish_reports
 from blotter.plans.training import read_model_inputs
 from blotter.session import in_parallel
 from blotter.settings import TARGET
@@ -19,7 +20,9 @@ from blotter.sources.tables import write_reports, write_table
 log = logging.getLogger(__name__)
 
 
-def run_diagnostics(spark: SparkSession, features: str, report_folder: str, key: str = "dr_no") -> DataFrame:
+def run_diagnostics(
+    spark: SparkSession, features: str, report_folder: str, key: str = "dr_no", csv_reports: bool = False
+) -> DataFrame:
     """Write all diagnostic tables for the labelled rows of a feature table, and return a summary row."""
     data = TrainingSet(read_model_inputs(spark, features, key).where(f"{TARGET} IS NOT NULL"))
     data.require_rows()
@@ -40,7 +43,19 @@ def run_diagnostics(spark: SparkSession, features: str, report_folder: str, key:
         "flagged_rows bigint": flagged_rows,
         "flagged_pct double": 100 * flagged_rows / data.n_rows,
     }
-    return write_table(small_frame(spark, [figures.values()], ", ".join(figures)), f"{report_folder}/summary")
+    summary = write_table(small_frame(spark, [figures.values()], ", ".join(figures)), f"{report_folder}/summary")
+    if csv_reports:
+        publish_reports(spark, report_folder)
+    return summary
+
+
+def write_influence(influence: DataFrame, key: str, path: str) -> DataFrame:
+    """Write the data behind the influence charts, and log how many rows are flagged."""
+    written = write_table(influence.select(key, TARGET, "leverage", "cooks_distance", "threshold", "flagged"), path)
+    n_rows, n_flagged = written.selectExpr("count(*)", "count_if(flagged)").first()
+    if n_rows:
+        log.info("%d of %d rows (%.2f%%) are unduly influential", n_flagged, n_rows, 100 * n_flagged / n_rows)
+    return written
 
 
 def write_flagged_rows(flagged: DataFrame, n_rows: int, path: str) -> tuple[DataFrame, int]:
@@ -74,7 +89,7 @@ def _fit_and_flag(design: Design, folder: str, key: str) -> tuple[int, logit.Log
     with design.blocks() as blocks:
         collinearity = Collinearity.measure(design, blocks)
         selection = logit.eliminate_backward(design, blocks, collinearity)
-        flagged = influential_rows(design, blocks, selection.fit.slots).withColumnRenamed(KEY, key)
+        influence = row_influence(design, blocks, selection.fit.slots).withColumnRenamed(KEY, key)
     reports = {
         "variance_inflation": collinearity.to_frame(spark),
         "selection_log": selection.to_frame(spark),
@@ -82,6 +97,7 @@ def _fit_and_flag(design: Design, folder: str, key: str) -> tuple[int, logit.Log
         "final_coefficients": logit.coefficient_table(spark, design, selection.fit),
     }
     write_reports(spark, folder, reports)
-    _, n_flagged = write_flagged_rows(flagged, design.data.n_rows, f"{folder}/flagged_rows")
+    write_influence(influence, key, f"{folder}/influence")
+    _, n_flagged = write_flagged_rows(flagged_only(influence), design.data.n_rows, f"{folder}/flagged_rows")
     problematic = sum(verdict(factor) == PROBLEMATIC for factor in collinearity.factors().values())
     return problematic, selection.fit, n_flagged

@@ -10,7 +10,7 @@ from blotter.models.store import load_model, save_model
 from blotter.models.training_set import KEY, TrainingSet, model_inputs
 from blotter.operators.cleaning import REPORT_KEY, clean_reports
 from blotter.operators.features import commonest_premises, derive_features
-from blotter.plans.features import read_cleaned
+from blotter.plans.features import read_cleaned, read_features
 from blotter.settings import SEED, TARGET
 from blotter.sources.schemas import RAW_REPORTS
 from blotter.sources.tables import present, read_table, require_columns, write_table
@@ -19,7 +19,7 @@ from blotter.sources.tables import present, read_table, require_columns, write_t
 def score_table(spark: SparkSession, model_path: str, features: str, output: str, key: str) -> DataFrame:
     """Classify every row of a feature table, labelled or not, and return the written predictions."""
     model = load_model(spark, model_path).model
-    rows = read_table(spark, features, advice="Run the feature job first.")
+    rows = read_features(spark, features)
     require_columns(rows, [key, *model.encoder.inputs], "table to score")
     scored = model.predict(rows.select(F.col(key).alias(KEY), *model.encoder.inputs))
     return write_table(scored.select(F.col(KEY).alias(key), "predicted", "confidence", "probabilities"), output)

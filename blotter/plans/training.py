@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,35 @@ from blotter.models.search import GridSearch, Tuning
 from blotter.models.store import save_model
 from blotter.models.training_set import KEY, TrainingSet, both_sides, model_inputs
 from blotter.plans.comparison import model_folder, upsert_comparison
+from blotter.plans.features import read_features
+from blotter.plans.publishing import publish_reports
 from blotter.plans.split import shared_split
 from blotter.session import in_parallel
-from blotter.settings import SEED, TARGET
-from blotter.sources.storage import materialize
-from blotter.sources.tables import Report, read_table, write_reports, write_table
+from blotter.settings import SEED, TARGET, TEST_SHARE, VALIDATION_SHARE
+from blotter.sources.storage import materialize, temporary_staging
+from blotter.sources.tables import Report, write_reports, write_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """`key` is the feature table's unique column, and `searches` the model families by their keys."""
+    """`key` is the feature table's unique column, and `searches` the model families by their keys.
+
+    `validation_share` is the part of the training rows that early stopping holds back. With `csv_reports`, the
+    result tables are published as CSV too.
+    """
 
     key: str = "dr_no"
     seed: int = SEED
     searches: Mapping[str, GridSearch] = field(default_factory=SEARCHES.copy)
+    test_share: Fraction = TEST_SHARE
+    validation_share: Fraction = VALIDATION_SHARE
+    csv_reports: bool = False
+
+    def __post_init__(self) -> None:
+        if not (0 < self.test_share < 1 and 0 < self.validation_share < 1):
+            raise ValueError("The test and validation shares must lie between 0 and 1.")
 
 
 def comparison_table(results_folder: str) -> str:
@@ -41,7 +55,7 @@ def comparison_table(results_folder: str) -> str:
 
 
 def read_model_inputs(spark: SparkSession, features: str, key: str) -> DataFrame:
-    return model_inputs(read_table(spark, features, advice="Run the feature job first."), key)
+    return model_inputs(read_features(spark, features), key)
 
 
 def split_features(
@@ -49,10 +63,11 @@ def split_features(
 ) -> tuple[TrainingSet, DataFrame]:
     """The model inputs on the training and test side of the shared split, which is created if none is stored."""
     inputs = read_model_inputs(spark, features, settings.key).withColumnRenamed(KEY, settings.key)
-    sided = shared_split(inputs, settings.key, split, report_folder, seed=settings.seed)
-    return both_sides(sided.withColumnRenamed(settings.key, KEY), settings.seed)
+    sided = shared_split(inputs, settings.key, split, report_folder, settings.test_share, settings.seed)
+    return both_sides(sided.withColumnRenamed(settings.key, KEY), settings.seed, settings.validation_share)
 
 
+@temporary_staging()
 def run_model(
     spark: SparkSession,
     model_key: str,
@@ -62,8 +77,12 @@ def run_model(
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Run one model family's job on a feature table, and return both runs' predictions for the test rows."""
-    train, test = split_features(spark, features, split, model_folder(results_folder, model_key), settings)
-    return train_and_evaluate(model_key, settings.searches[model_key], train, test, results_folder)
+    folder = model_folder(results_folder, model_key)
+    train, test = split_features(spark, features, split, folder, settings)
+    predictions = train_and_evaluate(model_key, settings.searches[model_key], train, test, results_folder)
+    if settings.csv_reports:
+        publish_reports(spark, folder, results_folder)
+    return predictions
 
 
 def train_and_evaluate(

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.diagnostics import assumptions, logit
 from blotter.diagnostics.collinearity import Collinearity, correlation_flags
 from blotter.diagnostics.design import Design
-from blotter.diagnostics.influence import influential_rows
+from blotter.diagnostics.influence import influential_rows, row_influence
 from blotter.models.training_set import KEY
-from blotter.plans.diagnostics import run_diagnostics, write_flagged_rows
+from blotter.plans.diagnostics import run_diagnostics, write_flagged_rows, write_influence
 from blotter.queries.inputs import labelled_rows, table_path
 from blotter.sources.storage import scratch_folder
 from blotter.sources.tables import write_table
@@ -63,6 +63,15 @@ def influence_flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def influence_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every labelled row's leverage and Cook's distance on the predictors that elimination leaves."""
+    design = Design(labelled_rows(spark, data_dir))
+    with design.blocks() as blocks:
+        selection = logit.eliminate_backward(design, blocks, Collinearity.measure(design, blocks))
+        influence = row_influence(design, blocks, selection.fit.slots)
+    return write_influence(influence, KEY, scratch_folder(spark, "influence"))
+
+
 def logit_linearity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each class's empirical log-odds by decile of each numeric input."""
     return assumptions.linearity_table(labelled_rows(spark, data_dir))

@@ -1,9 +1,13 @@
 """Queries that derive model features from cleaned incidents."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.operators.features import audit_features, commonest_premises, premises_group
+from blotter.operators.features import audit_features, commonest_premises, derive_features, premises_group
 from blotter.plans.features import build_features
+from blotter.plans.publishing import publish_tables, read_records
 from blotter.queries.inputs import table, table_path
 from blotter.sources.storage import scratch_folder
 
@@ -25,3 +29,15 @@ def group_rare_premises(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count known ages, weapons, missing coordinates and folded premises labels."""
     return audit_features(table(spark, data_dir, "incident_archive"))
+
+
+def publish_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the features, the split and the model comparison as CSV, and return the records of the files."""
+    tables = {
+        "features": derive_features(table(spark, data_dir, "incident_archive")),
+        "split": table(spark, data_dir, "stored_split"),
+        "comparison": table(spark, data_dir, "model_comparison"),
+    }
+    published = publish_tables(spark, tables, scratch_folder(spark, "published"))
+    records = [read_records(spark, published[name]).select(F.lit(name).alias("table_name"), "*") for name in tables]
+    return reduce(DataFrame.union, records)

@@ -1,17 +1,23 @@
 """Queries that search, train and apply the classifiers."""
 
+from importlib.resources import as_file, files
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.models.catalogue import SEARCHES, fit_recommended
 from blotter.models.naive_bayes import BayesParams, class_statistics
-from blotter.models.store import save_model
+from blotter.models.store import load_model, save_model
 from blotter.models.training_set import KEY
 from blotter.plans import prediction
 from blotter.plans.cleaning import CleaningSettings
+from blotter.plans.comparison import model_folder
 from blotter.plans.end_to_end import RunSettings, run_all
+from blotter.plans.settings_file import read_settings
 from blotter.plans.training import ModelSettings, run_model, tune_and_save
 from blotter.queries.inputs import AS_OF, table_path, training_set
 from blotter.sources.storage import scratch_folder
+from blotter.sources.tables import read_table
 
 
 def _search(spark: SparkSession, data_dir: str, model_key: str) -> DataFrame:
@@ -84,6 +90,25 @@ def naive_bayes_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "naive_bayes")
 
 
+def configured_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forest's job on a new split, as a settings file says, and return its search with the test accuracy."""
+    with as_file(files(__package__) / "full_forest_grid.toml") as path:
+        settings = read_settings(path, ModelSettings(KEY))
+    results = scratch_folder(spark, "results")
+    run_model(spark, "random_forest", table_path(data_dir, "model_rows"), f"{results}/split", results, settings)
+
+    folder = model_folder(results, "random_forest")
+    search, sides, metrics = (read_table(spark, f"{folder}/{t}") for t in ("search_results", "class_shares", "metrics"))
+    tuned = vars(load_model(spark, f"{folder}/model").model.params)
+    agreements = [F.col(name).eqNullSafe(tuned[name]) for name in settings.searches["random_forest"].choices]
+    accuracy = metrics.where("run_kind = 'tuned'").select("accuracy").scalar()
+    return search.select(
+        "*",
+        *[sides.select(F.sum(side)).scalar().alias(side) for side in ("train_rows", "test_rows")],
+        F.when(F.array_min(F.array(*agreements)), accuracy).alias("tuned_accuracy"),
+    ).withColumnRenamed("trees", "n_trees")
+
+
 def naive_bayes_class_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each class's prior, and its mean and smoothed variance of every encoded feature."""
     return class_statistics(training_set(spark, data_dir)).to_frame(spark, BayesParams())

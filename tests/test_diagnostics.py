@@ -168,3 +168,18 @@ def test_job_summarises_its_tables_and_outlives_a_failed_fit(spark, design, tmp_
     design.data.rows.drop("category").write.parquet(features, mode="overwrite")
     with pytest.raises(MissingInput, match="category"):
         run_diagnostics(spark, features, folder, "row_index")
+
+
+def test_sample_size_rule_counts_any_number_of_levels(spark):
+    many = spark.range(30_000).selectExpr("id AS row_index", "'a' AS category", "string(id) AS area_name")
+    assert assumptions.sample_size_check(TrainingSet(many)).first().predictors == 29_999
+
+
+def test_model_summary_of_a_two_by_two_table(spark):
+    columns = {"row_index": range(8), "category": list("aaababbb"), "area_name": list("xxxxyyyy")}
+    table = Design(TrainingSet(frame(spark, MODEL_ROWS, **columns).select(*columns)))
+    with table.blocks() as blocks:
+        summary = logit.model_summary(spark, table, logit.fit_logit(table, blocks)).first()
+    fitted, null = 6 * math.log(3 / 4) + 2 * math.log(1 / 4), 8 * math.log(1 / 2)
+    assert summary[:5] == ("a", 8, 1, 1, True)
+    assert summary[5:] == pytest.approx((fitted, null, 1 - fitted / null, 2 * (fitted - null), 1))

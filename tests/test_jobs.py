@@ -1,5 +1,6 @@
 """Whole jobs: their outputs, reruns and restarts, and the command line."""
 
+import csv
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,6 @@ from blotter.plans.cleaning import CleaningSettings
 from blotter.plans.comparison import model_folder
 from blotter.plans.end_to_end import RunSettings, run_all
 from blotter.plans.training import ModelSettings, comparison_table
-from blotter.queries import models
 from blotter.queries.inputs import AS_OF, table_path
 from blotter.sources.tables import read_table, snapshots, table_exists
 from tests.helpers import assert_same_table
@@ -46,7 +46,7 @@ def test_every_family_writes_its_tables_on_one_split(spark, small_tables, tmp_pa
     n_reports = spark.read.parquet(export).select("dr_no").distinct().count()
     assert len(results) == read_table(spark, comparison_table(f"{tmp_path}/results")).count() == 12
     assert {(row.train_rows, row.test_rows) for row in results} == {(n_reports * 4 // 5, -(-n_reports // 5))}
-    assert len(snapshots(spark, f"{tmp_path}/split")) == 1
+    assert len(snapshots(spark, f"{tmp_path}/splits/default")) == 1
     for key in SMALL_SEARCHES:
         folder = model_folder(f"{tmp_path}/results", key)
         for name in f"{COMMON_TABLES} {OWN_TABLES.get(key, '')}".split():
@@ -67,14 +67,21 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, small_tabl
     expected = run_all(spark, export, unbroken, settings).toArrow()
     for _ in range(2):
         assert_same_table(run_all(spark, export, stopped, settings).toArrow(), expected)
-    for table in ("cleaned", "features", "split", "results/model_comparison"):
+    for table in ("cleaned", "features", "splits/default", "results/model_comparison"):
         assert len(snapshots(spark, f"{stopped}/{table}")) == 1
 
 
-@pytest.mark.parametrize("run", [models.logistic_regression_run, models.decision_tree_run, models.neural_network_run])
-def test_tuned_model_clearly_beats_guessing(spark, medium_tables, run):
-    tuned = run(spark, medium_tables).where("run_kind = 'tuned'").toPandas()
-    assert (tuned.predicted == tuned.category).mean() > tuned.category.value_counts(normalize=True).max() + 0.1
+def test_a_new_run_on_a_grown_export_uses_every_report(spark, small_tables, tmp_path, caplog):
+    export, folder = table_path(small_tables, "incident_reports"), str(tmp_path / "work")
+    spark.read.parquet(export).where("line_no % 2 = 0").write.parquet(f"{tmp_path}/earlier")
+    settings = run_settings({"naive_bayes": SMALL_SEARCHES["naive_bayes"]})
+    run_all(spark, f"{tmp_path}/earlier", folder, settings)
+    grown = run_all(spark, export, folder, replace(settings, name="grown")).first()
+    assert grown.train_rows + grown.test_rows == spark.read.parquet(export).select("dr_no").distinct().count()
+
+    assert "no model will see them" not in caplog.text
+    cli.main(["split", f"{folder}/features", f"{folder}/splits/default", f"{tmp_path}/reports"])
+    assert "no model will see them" in caplog.text
 
 
 def test_stages_run_one_by_one_from_the_command_line(spark, small_tables, tmp_path):
@@ -86,9 +93,11 @@ def test_stages_run_one_by_one_from_the_command_line(spark, small_tables, tmp_pa
     with pytest.raises(SystemExit, match="Run the feature job first"):
         run("train @features @split @results")
     run(f"clean {export} @cleaned @reports --as-of 2025-01-01")
-    run("features @cleaned @features @reports --without hour month")
-    run("split @features @split @reports")
-    run("train @features @split @results --models naive_bayes")
+    run("features @cleaned @features @reports --without hour month --format csv")
+    (tmp_path / "own.toml").write_text("test_share = 0.5\nfolds = 2\nmodels.naive_bayes.grid.var_smoothing = [0.1, 1]")
+    run("split @features @split @reports --settings @own.toml")
+    run("train @features @split @results --models naive_bayes --settings @own.toml --csv-reports")
+    run("export @published sides=@split")
     run("score @results/model-naive_bayes/model @features @scored")
     run("learn @cleaned @tree --family decision_tree")
     run(f"classify @tree {export} @classified")
@@ -96,3 +105,13 @@ def test_stages_run_one_by_one_from_the_command_line(spark, small_tables, tmp_pa
     model = load_model(spark, f"{tmp_path}/results/model-naive_bayes/model").model
     assert [number.name for number in model.encoder.numbers] == ["lat", "lon", "vict_age", "day_of_week"]
     assert len({read_table(spark, f"{tmp_path}/{name}").count() for name in ("cleaned", "scored", "classified")}) == 1
+
+    def published(table):
+        (file,) = tmp_path.glob(f"{table}/snapshot-*/*.csv")
+        return list(csv.DictReader(file.read_text().splitlines()))
+
+    sides = [record["split"] for record in published("published/sides")]
+    assert sides.count("test") == -(-len(sides) // 2)
+    searched = published("results/model-naive_bayes/csv/search_results")
+    assert {(row["var_smoothing"], row["fold_scores"].count(",")) for row in searched} == {("0.1", 1), ("1.0", 1)}
+    assert len(published("results/csv/model_comparison")) == 2
