@@ -23,6 +23,10 @@ from blotter.llm.tokens import Vocabulary
 from blotter.operators.bounded import collect_bounded
 from blotter.sources.storage import discard
 
+# The share of the largest piece's size down to which a step opens sequences. A higher one takes more steps and
+# packs tighter.
+SIMILAR_SIZE = 0.7
+
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
 
 
@@ -107,13 +111,14 @@ def sequences_to_open(waiting: Counter, gaps: Counter, capacity: int) -> int:
     """How many empty sequences the larger waiting pieces need, given the counts of pieces and gaps by size.
 
     Opening no more than that keeps gaps scarce, which makes the fits tight. It is the greater of two needs:
-    by number, for the pieces of which as few fit a sequence as of the largest; and by volume, for those of
-    over half the largest's size.
+    by number, for the pieces of which as few fit a sequence as of the largest; and by volume, for those and
+    all others of a `SIMILAR_SIZE`.
     """
     largest = max(waiting)
     per_sequence = capacity // largest
+    lightest = min(capacity // (per_sequence + 1), SIMILAR_SIZE * largest)
     needed = excess_pieces = excess_volume = 0
-    for size in sorted((size for size in {*waiting, *gaps} if 2 * size > largest), reverse=True):
+    for size in sorted((size for size in {*waiting, *gaps} if size > lightest), reverse=True):
         excess_pieces += waiting[size] - gaps[size] * max(1, size // largest)
         excess_volume += (waiting[size] - gaps[size]) * size
         needed = max(needed, math.ceil(excess_volume / capacity))
