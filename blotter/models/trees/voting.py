@@ -11,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.literals import constant
 from blotter.models.arrays import matrix
 from blotter.models.classifier import score_batches
 from blotter.models.encoding import NUMBERS, SLOTS
@@ -80,8 +81,14 @@ def with_votes(encoded: DataFrame, voters: Sequence[Voter], nodes: DataFrame, bi
     if nodes.count() <= layout.MAX_BROADCAST_NODES:
         forest = _Nodes.broadcast(bins, trees, nodes)
         return score_batches(encoded, [partial(_vote_on_batch, forest, voter) for voter in voters])
-    if encoded.isStreaming:
-        raise ValueError("This forest is too large to score a stream; use the batch scoring job.")
+    if len(first_trees := sorted({voter.trees.start for voter in voters})) > 1:
+        # Together the candidates' forests are too large to broadcast, but each by itself may not be.
+        def by_forest(first_tree: int) -> DataFrame:
+            members = [place for place, voter in enumerate(voters) if voter.trees.start == first_tree]
+            scored = with_votes(encoded, [voters[place] for place in members], nodes, bins, n_trained)
+            return scored.withColumn("candidate", constant(members, "array<int>")[F.col("candidate")])
+
+        return reduce(DataFrame.unionByName, map(by_forest, first_trees))
 
     ship_library(encoded.sparkSession)
     rows = encoded.select(KEY, F.xxhash64(KEY).alias("ticket"), NUMBERS, SLOTS)

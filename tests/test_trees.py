@@ -81,6 +81,17 @@ def test_a_smaller_forest_is_the_start_of_a_larger_one(train, held_out):
     assert tried == [8, 6, 70, 3]
 
 
+def test_candidates_too_large_to_broadcast_together_are_scored_forest_by_forest(train, held_out, monkeypatch):
+    models = fit_forests(train, [TreeParams(max_depth=2), TreeParams(criterion="entropy"), TreeParams(max_depth=3)])
+
+    def votes():
+        return rows(models[0].score_each(models, models[0].encode(held_out)).select("row_index", "candidate", "scores"))
+
+    expected = votes()
+    monkeypatch.setattr(layout, "MAX_BROADCAST_NODES", 20)
+    assert votes() == expected
+
+
 def test_shuffles_are_bounded_and_a_single_tree_fills_the_cores(spark, train, monkeypatch):
     runs = layout.batches(range(3_000), n_rows=10**7)
     assert [tree for run in runs for tree in run] == list(range(3_000))
