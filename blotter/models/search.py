@@ -38,8 +38,10 @@ class GridSearch:
 
     Choices replace fields of `search_base` during the search and of `refit_base` afterwards; both default
     to the `baseline`. Unlike with Spark ML's `CrossValidator`, a fold's candidates go to `fit` together, so
-    that they share preprocessing and passes over the rows. The baseline shares those of the refit, unless
-    `baseline_meanwhile` has it fitted during the search, which pays where a fit is a long chain of short jobs.
+    that they share preprocessing and passes over the rows.
+
+    `fit_on_each` is for a family whose fit is a long chain of short jobs. It takes all folds at once, and the
+    baseline is then fitted during the search, not together with the refit.
     """
 
     fit: Fit
@@ -48,7 +50,7 @@ class GridSearch:
     search_base: Params = None
     refit_base: Params = None
     folds: int = FOLDS
-    baseline_meanwhile: bool = False
+    fit_on_each: Callable[[Sequence[TrainingSet], Sequence[Params]], Sequence[Sequence[Classifier]]] | None = None
 
     @property
     def combinations(self) -> list[dict[str, Any]]:
@@ -60,16 +62,12 @@ class GridSearch:
 
     def tune(self, train: TrainingSet, with_baseline: bool = False) -> Tuning:
         train.require_rows()
-
-        def score_fold(fitted: TrainingSet, held: DataFrame) -> list[float]:
-            return held_out_f1(self.fit(fitted, self.candidates), held)
-
         baselines = [self.baseline] if with_baseline else []
-        early, late = (baselines, []) if self.baseline_meanwhile else ([], baselines)
+        early, late = (baselines, []) if self.fit_on_each else ([], baselines)
         # The refit's preprocessing doesn't depend on the outcome, so it is learned meanwhile.
-        jobs = [partial(score_fold, *fold) for fold in train.folds(self.folds)]
         meanwhile = [lambda: train.encoder, lambda: self.fit(train, early) if early else []]
-        *per_fold, _, fitted_early = in_parallel(train.rows.sparkSession, [*jobs, *meanwhile])
+        jobs = [partial(self._score_folds, train), *meanwhile]
+        per_fold, _, fitted_early = in_parallel(train.rows.sparkSession, jobs)
         fold_scores = [list(scores) for scores in zip(*per_fold)]
         means = [statistics.fmean(scores) for scores in fold_scores]
         figures = [
@@ -81,6 +79,15 @@ class GridSearch:
         models = [*self.fit(train, [best, *late]), *fitted_early]
         return Tuning(self._results(train, means, figures, columns), *models)
 
+    def _score_folds(self, train: TrainingSet) -> list[list[float]]:
+        fitted, held = zip(*train.folds(self.folds))
+        at_once = self.fit_on_each(fitted, self.candidates) if self.fit_on_each else None
+
+        def score(fold: int) -> list[float]:
+            return held_out_f1(at_once[fold] if at_once else self.fit(fitted[fold], self.candidates), held[fold])
+
+        return in_parallel(train.rows.sparkSession, [partial(score, fold) for fold in range(self.folds)])
+
     def _results(self, train: TrainingSet, scores: list[float], figures: list[tuple], columns: str) -> DataFrame:
         """One row per combination, by falling score: its choices, then its `figures`."""
         kinds = {name: _column_type(values) for name, values in self.choices.items()}

@@ -1,21 +1,22 @@
 """Multiclass gradient-boosted trees with penalised leaves, row and feature sampling, and early stopping.
 
 Spark ML boosts two classes only. Here a boosting round adds one tree per class, fitted to the first two
-derivatives of the softmax loss. All trees of all candidates grow together, one level per pass: blocks sum the
-derivatives into histograms, and splits are chosen from their total.
+derivatives of the softmax loss. All trees of all candidates and folds grow together, one level per pass: blocks
+sum the derivatives into histograms, and splits are chosen from their total.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Generator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import count
-from typing import ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.models.blocks import Blocks
+from blotter.models.blocks import PART, Blocks
 from blotter.models.classifier import BatchClassifier, Scorer
 from blotter.models.encoding import QUANTILE_PARTS
 from blotter.models.training_set import TrainingSet
@@ -25,12 +26,15 @@ from blotter.models.trees.gradients import (
     BoostedRows,
     CellSums,
     add_leaves,
+    change_own_part,
+    measure_own_part,
     prepare_rows,
     raw_scores,
     start_round,
     sum_derivatives,
 )
 from blotter.operators.bounded import small_frame
+from blotter.session import in_parallel
 
 _SMALLEST_GAIN = 1e-6
 # Splits are ranked for so many cells at a time, which then stay in the processor's cache.
@@ -94,45 +98,88 @@ class BoostedTrees(BatchClassifier):
 
 
 def fit_boosting(train: TrainingSet, candidates: Sequence[BoostingParams]) -> list[BoostedTrees]:
-    """Fit the candidates. Those that agree in their bins and in holding rows back share their passes."""
+    return fit_boosting_on_each([train], candidates)[0]
+
+
+def fit_boosting_on_each(
+    trains: Sequence[TrainingSet], candidates: Sequence[BoostingParams]
+) -> list[list[BoostedTrees]]:
+    """Fit every candidate on every training set. All sets with the same classes share their passes."""
     alike: dict[tuple[int, bool], list[BoostingParams]] = {}
     for params in candidates:
         alike.setdefault((params.bins_per_number, bool(params.patience)), []).append(params)
-    fitted = {}
-    for (bins_per_number, holds_back), members in alike.items():
-        fitted.update(zip(members, _fit_together(train, members, bins_per_number, holds_back)))
-    return [fitted[params] for params in candidates]
-
-
-def _fit_together(
-    train: TrainingSet, candidates: Sequence[BoostingParams], bins_per_number: int, holds_back: bool
-) -> list[BoostedTrees]:
-    if holds_back:
-        rows, held = train.carved, F.col("role") == "validation"
-        encoder = TrainingSet(rows.where(~held)).encoder
-    else:
-        rows, held, encoder = train.rows, None, train.encoder
-    bins, n_classes = Bins(encoder, bins_per_number), len(train.classes)
-    boosters = [_Booster(params) for params in candidates]
-    grower = _Grower(bins, candidates, train)
-
-    prepare = partial(prepare_rows, bins, len(candidates), n_classes)
-    with Blocks(train, encoder.encode(rows, scaled=False), held, prepare) as blocks:
-        running = list(range(len(boosters)))
+    preparations = [partial(_Fit, train, members) for train in trains for members in alike.values()]
+    fits = in_parallel(trains[0].rows.sparkSession, preparations)
+    for classes in {tuple(train.classes) for train in trains}:
+        _run_together([fit for fit in fits if tuple(fit.train.classes) == classes])
+    models = {(id(fit.train), params): model for fit in fits for params, model in fit.models().items()}
+    return [[models[id(train), params] for params in candidates] for train in trains]
+
+
+class _Request(NamedTuple):
+    """What a fit wants measured in the next pass, after `change` is made to its blocks."""
+
+    measure: Callable[[BoostedRows], Any] | None = None
+    change: Callable[[BoostedRows], BoostedRows] | None = None
+
+
+class _Fit:
+    """Candidates that agree in their bins and in holding rows back, on one training set."""
+
+    def __init__(self, train: TrainingSet, candidates: Sequence[BoostingParams]) -> None:
+        train.require_rows()
+        if candidates[0].patience:
+            rows, held = train.carved, F.col("role") == "validation"
+            self.encoder = TrainingSet(rows.where(~held)).encoder
+        else:
+            rows, held, self.encoder = train.rows, F.lit(False), train.encoder
+        self.train, self.bins = train, Bins(self.encoder, candidates[0].bins_per_number)
+        self.encoded = self.encoder.encode(rows, scaled=False).withColumn("held", held).drop("role")
+        self.boosters = [_Booster(params) for params in candidates]
+        self.grower = _Grower(self.bins, candidates, train)
+
+    def requests(self) -> Generator[_Request, Any, None]:
+        """Ask for pass after pass, and be sent each one's total. Once finished, ask for nothing."""
+        grower, running, change = self.grower, list(range(len(self.boosters))), None
         for round_no in count(1):
             # The pass for the roots also applies the round before and measures its losses.
             roots = grower.roots(running)
-            sums, (losses, sizes) = blocks.total(partial(start_round, grower.measure(roots, round_no)))
+            sums, (losses, sizes) = yield _Request(partial(start_round, grower.measure(roots, round_no)), change)
             if round_no > 1:
-                running = [m for m in running if boosters[m].goes_on(losses[m] / np.maximum(sizes, 1))]
+                running = [m for m in running if self.boosters[m].goes_on(losses[m] / np.maximum(sizes, 1))]
             if not running:
                 break
             wanted = np.isin(roots["model"], running)
-            leaves, splits = grower.grow(blocks, roots[wanted], grower.histograms(sums)[:, wanted], round_no)
+            leaves, splits = yield from grower.grow(roots[wanted], grower.histograms(sums)[:, wanted], round_no)
             for m in running:
-                boosters[m].add_round(leaves.compress(leaves["model"] == m), splits.compress(splits["model"] == m))
-            blocks.update(grower.application(leaves))
-    return [BoostedTrees(encoder, train.classes, *booster.arrays(bins), bins_per_number) for booster in boosters]
+                self.boosters[m].add_round(leaves.compress(leaves["model"] == m), splits.compress(splits["model"] == m))
+            change = grower.application(leaves)
+        while True:
+            yield _Request()
+
+    def models(self) -> dict[BoostingParams, BoostedTrees]:
+        return {
+            b.params: BoostedTrees(self.encoder, self.train.classes, *b.arrays(self.bins), b.params.bins_per_number)
+            for b in self.boosters
+        }
+
+
+def _run_together(fits: Sequence[_Fit]) -> None:
+    """Serve the fits' requests with one Spark job for all of them."""
+    train, stacked = fits[0].train, [fit.encoded.withColumn(PART, F.lit(part)) for part, fit in enumerate(fits)]
+    prepare = partial(prepare_rows, [fit.bins for fit in fits], [len(fit.boosters) for fit in fits], len(train.classes))
+    with (
+        Blocks(train, reduce(DataFrame.unionByName, stacked), F.col("held"), prepare, n_parts=len(fits)) as blocks,
+        ThreadPoolExecutor(len(fits)) as threads,
+    ):
+        askers, totals = [fit.requests() for fit in fits], [None] * len(fits)
+        while True:
+            measures, changes = zip(*threads.map(lambda asker, total: asker.send(total), askers, totals))
+            if not any(measures):
+                return
+            if any(changes):
+                blocks.update(partial(change_own_part, changes))
+            totals = blocks.total(partial(measure_own_part, measures))
 
 
 @dataclass
@@ -218,8 +265,8 @@ class _Grower:
         return table
 
     def grow(
-        self, blocks: Blocks, nodes: np.ndarray, histograms: np.ndarray, round_no: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+        self, nodes: np.ndarray, histograms: np.ndarray, round_no: int
+    ) -> Generator[_Request, CellSums, tuple[np.ndarray, np.ndarray]]:
         """Grow one round's trees from their roots; return their leaves and the nodes that were split."""
         feature_rank = np.random.default_rng([self.seed, round_no]).permutation(self.bins.width)
         n_features = np.maximum(1, self.params["feature_share"] * self.bins.width).astype(int)
@@ -245,7 +292,7 @@ class _Grower:
             parents = np.flatnonzero(deeper)
             lighter = 2 * parents + sides[parents, :, 0].argmin(axis=1)
             nodes = children.take(np.append(lighter, lighter ^ 1))
-            measured = self.histograms(blocks.total(self.measure(nodes[: len(parents)], round_no)))
+            measured = self.histograms((yield _Request(self.measure(nodes[: len(parents)], round_no))))
             remaining = histograms.take(np.flatnonzero(worthwhile)[parents], axis=1)
             remaining -= measured
             histograms = np.append(measured, remaining, axis=1)

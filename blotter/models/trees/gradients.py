@@ -5,7 +5,7 @@ right at the split of cell c, and turn 0 pads short paths. A node's rows are the
 its turns. Those are made anew in each pass, which costs less than handing them to the task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,6 +25,7 @@ _SMALLEST_CHANCE = np.float32(1e-30)
 class BoostedRows:
     """A block during boosting: `chances` holds each row's current prediction per candidate and class."""
 
+    part: int
     tickets: np.ndarray
     labels: np.ndarray
     held: np.ndarray
@@ -67,9 +68,19 @@ def turns_taken(bins: Bins, cells: np.ndarray) -> np.ndarray:
     return taken
 
 
-def prepare_rows(bins: Bins, n_models: int, n_classes: int, block: Block) -> BoostedRows:
-    undecided = np.full((n_models, n_classes, len(block.labels)), 1 / n_classes, np.float32)
-    return BoostedRows(block.tickets, block.labels, block.held, bins.cells_of(block.numbers, block.slots), undecided)
+def prepare_rows(bins: Sequence[Bins], n_models: Sequence[int], n_classes: int, block: Block) -> BoostedRows:
+    undecided = np.full((n_models[block.part], n_classes, len(block.labels)), 1 / n_classes, np.float32)
+    cells = bins[block.part].cells_of(block.numbers, block.slots)
+    return BoostedRows(block.part, block.tickets, block.labels, block.held, cells, undecided)
+
+
+def measure_own_part(measures: Sequence[Callable | None], block: BoostedRows) -> list:
+    """A result per part, of which a block fills in only its own."""
+    return [measure(block) if measure and part == block.part else None for part, measure in enumerate(measures)]
+
+
+def change_own_part(changes: Sequence[Callable | None], block: BoostedRows) -> BoostedRows:
+    return changes[block.part](block) if changes[block.part] else block
 
 
 def _turn_bitmaps(bins: Bins, cells: np.ndarray, paths: np.ndarray) -> np.ndarray:

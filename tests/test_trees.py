@@ -8,7 +8,7 @@ import pytest
 from blotter.models import blocks
 from blotter.models.training_set import TrainingSet
 from blotter.models.trees import layout
-from blotter.models.trees.boosting import BoostingParams, fit_boosting
+from blotter.models.trees.boosting import BoostingParams, fit_boosting, fit_boosting_on_each
 from blotter.models.trees.forest import fit_forests
 from blotter.models.trees.splitting import TreeParams
 from tests.helpers import dense, probabilities, rows, softmax
@@ -177,6 +177,16 @@ def test_boosting_does_not_depend_on_the_number_of_partitions(train, monkeypatch
     assert (found.paths == expected.paths).all() and (found.values == expected.values).all()
 
 
+def test_folds_that_share_their_passes_get_the_trees_they_would_get_alone(train):
+    candidates = [BoostingParams(rounds=3, patience=None), BoostingParams(rounds=2, max_depth=2, bins_per_number=8)]
+    folds = [fitted for fitted, _ in train.folds(2)]
+    for fold, together in zip(folds, fit_boosting_on_each(folds, candidates)):
+        for params, found in zip(candidates, together):
+            (expected,) = fit_boosting(fold, [params])
+            assert (found.paths == expected.paths).all() and (found.values == expected.values).all()
+            assert found.bins_per_number == params.bins_per_number
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, train, monkeypatch):
     params = BoostingParams(rounds=7, max_depth=2)
     (expected,) = fit_boosting(train, [params])
