@@ -178,8 +178,8 @@ class _TreeBuilder(HTMLParser):
 
     def _is_open_inline(self, tag: str) -> bool:
         """Whether `tag` was opened within the current block. An inline end tag never ends a block."""
-        nearest = next(element.tag for element in reversed(self.stack) if element.tag == tag or element.tag in BLOCK_TAGS)
-        return nearest == tag
+        inside_out = (element.tag for element in reversed(self.stack))
+        return tag == next(name for name in inside_out if name == tag or name in BLOCK_TAGS)
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         _, block, unshown, linked, hinted, annotated_main = self.stack[-1]

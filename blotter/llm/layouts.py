@@ -78,9 +78,11 @@ class _Layout:
         return self.element("table", self.several(row, 2, 3))
 
     def header(self) -> str:
-        name = self.element(self.random.choice(["div", "h1", "p"]), self.link(1, 3) if self.chance(0.7) else self.text(1, 3))
+        tag = self.random.choice(["div", "h1", "p"])
+        name = self.element(tag, self.link(1, 3) if self.chance(0.7) else self.text(1, 3))
         motto = self.some(0.4, lambda: self.element("p", self.prose(3, 15)))
-        return self.part("header", self.random.choice(HINT_TOKENS[Hint.HEADER]), name + motto + self.some(0.4, self.menu))
+        telling = self.random.choice(HINT_TOKENS[Hint.HEADER])
+        return self.part("header", telling, name + motto + self.some(0.4, self.menu))
 
     def menu(self) -> str:
         return self.part("nav", self.random.choice(["nav", "menu", "breadcrumbs"]), self.links(1, 2), _OTHER)
@@ -108,7 +110,8 @@ class _Layout:
             tag = "article" if self.chance(0.2) else "div"
             return self.part(tag, "widget", top + self.element("p", self.prose(8, 70)))
 
-        return self.part("aside", "sidebar", self.several(box, 0, 3) + self.some(0.5, self.related, self.advert, self.form))
+        content = self.several(box, 0, 3) + self.some(0.5, self.related, self.advert, self.form)
+        return self.part("aside", "sidebar", content)
 
     def comments(self) -> str:
         tag, name = self.random.choice(["div", "div", "li", "article"]), self.name("comment")

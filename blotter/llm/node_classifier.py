@@ -19,7 +19,7 @@ class NodeClassifier:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 5, rate: float = 0.25, seed: int = 0
+        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 5, rate: float = 0.25
     ) -> "NodeClassifier":
         """Each tree takes a Newton step on a random share of the features, so that no single cue decides."""
         cuts = np.quantile(features, np.arange(1, _BINS + 1) / _BINS, axis=0, method="lower").T
@@ -27,7 +27,7 @@ class NodeClassifier:
         cuts[:, -1] = np.inf
         shape, rows = (n_trees, 2**depth), np.arange(len(labels))
         model = cls(np.zeros(shape, np.int64), np.zeros(shape, np.float32), np.zeros(shape, np.float32))
-        log_odds, random = np.zeros(len(labels)), np.random.default_rng(seed)
+        log_odds, random = np.zeros(len(labels)), np.random.default_rng(0)
         for tree in range(n_trees):
             probability = 1 / (1 + np.exp(-log_odds))
             slope, curvature = labels - probability, probability * (1 - probability)
@@ -57,9 +57,11 @@ class NodeClassifier:
 def _best_splits(bins: np.ndarray, node: np.ndarray, width: int, slope: np.ndarray, curvature: np.ndarray):
     """For each of a level's nodes, the feature and the last bin on the left that gain the most."""
     cells = [node * _BINS + own for own in bins]
-    slopes, curvatures = (
-        np.stack([np.bincount(own, weights, width * _BINS).reshape(width, _BINS) for own in cells], axis=1).cumsum(axis=2)
-        for weights in (slope, curvature)
-    )
+
+    def left_sums(weights: np.ndarray) -> np.ndarray:
+        per_feature = [np.bincount(own, weights, width * _BINS).reshape(width, _BINS) for own in cells]
+        return np.stack(per_feature, axis=1).cumsum(axis=2)
+
+    slopes, curvatures = left_sums(slope), left_sums(curvature)
     right = (slopes[..., -1:] - slopes) ** 2 / (curvatures[..., -1:] - curvatures + _L2)
     return np.divmod((slopes**2 / (curvatures + _L2) + right).reshape(width, -1).argmax(axis=1), _BINS)

@@ -9,7 +9,7 @@ import pandas as pd
 from blotter.llm.arrays import offsets_of, run_starts
 from blotter.llm.dom import TEXT, Hint, Node
 
-_TAG_GROUPS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol li dl dd dt", "table tbody tr td th", "blockquote pre", "div section")
+_TAG_GROUPS = "p, h1, h2 h3 h4 h5 h6, ul ol li dl dd dt, table tbody tr td th, blockquote pre, div section".split(", ")
 _GROUP_OF = {tag: group for group, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _NUMBERS = ("parent", "end", "depth", "hints", "link_chars", "hinted_chars", "inline_tags", "controls")
 _FAR = 99

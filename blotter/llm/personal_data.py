@@ -55,7 +55,10 @@ def passes_mod97(account: Column) -> Column:
 
 
 def _is_card(fewest: int, most: int) -> Callable[[Column], Column]:
-    return lambda value: let(_digits(value), lambda digits: F.length(digits).between(fewest, most) & passes_luhn(digits))
+    def is_valid(digits: Column) -> Column:
+        return F.length(digits).between(fewest, most) & passes_luhn(digits)
+
+    return lambda value: let(_digits(value), is_valid)
 
 
 def _is_address(value: Column) -> Column:

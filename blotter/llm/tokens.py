@@ -25,7 +25,7 @@ PORTION_BYTES = 8 * 2**20
 
 _CALL_BYTES = 4096
 _SEPARATOR = "\0"
-_PROBE = "It's  two\n\nlines, \tdon't-stop... 12345 ΟΔΟΣ.  é ́x \n 東京!\nEnd. \r\nOK,\n"
+_PROBE = "It's  two\n\nlines, \tdon't-stop... 12345 ΟΔΟΣ.\u00a0 e\u0301 \u0301x \n 東京!\nEnd. \r\nOK,\n"
 
 # Bytes that begin a character which is certainly no white space: visible ASCII, and all lead bytes but those
 # of the Unicode spaces.

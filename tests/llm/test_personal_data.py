@@ -22,7 +22,7 @@ CORE = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 14 <= len(digits_of(value)) <= 19 and luhn(digits_of(value))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits_of(value)) <= 15),
 }
-PARTS = "a@b.c _ @ . - + 1 25 007 256 10.0.0.1 4111111111111111 5500-0000-0000-0004 +1(555) 0100100 😀 é ﻿".split()
+PARTS = "a@b.c _ @ . - + 1 25 007 256 10.0.0.1 4111111111111111 5500-0000-0000-0004 +1(555) 0100100 😀 é \ufeff".split()
 
 
 def core_spans(text):
@@ -88,7 +88,7 @@ def test_masking_replaces_spans_and_nothing_else(spark):
         None: None,
         "": "",
         "Nothing in 1234567890123456.": "Nothing in 1234567890123456.",
-        "﻿😀 a@b.org﻿ é 10.0.0.1\n": "﻿😀 [EMAIL]﻿ é [IP]\n",
+        "\ufeff😀 a@b.org\ufeff é 10.0.0.1\n": "\ufeff😀 [EMAIL]\ufeff é [IP]\n",
         "x@10.0.0.1.org or +1 (212) 555-0100, 4111 1111 1111 1111": "[EMAIL] or [PHONE], [CARD]",
         "a@b.c é " * 1000: "[EMAIL] é " * 1000,
     }

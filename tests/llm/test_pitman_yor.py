@@ -76,7 +76,9 @@ def test_stirling_numbers_sum_the_seatings():
     assert np.exp(log_stirling(0.3)[3, :4]) == pytest.approx([0, 0.7 * 1.7, 3 * 0.7, 1])
 
 
-@pytest.mark.parametrize(("customers", "appeal"), [(2, 0.1), (20, 3), (128, 40), (129, 1), (600, 0.01), (600, 150), (600, 5000)])
+@pytest.mark.parametrize(
+    ("customers", "appeal"), [(2, 0.1), (20, 3), (128, 40), (129, 1), (600, 0.01), (600, 150), (600, 5000)]
+)
 def test_drawn_tables_follow_their_conditional(customers, appeal):
     options = np.arange(customers + 1)
     log_weights = log_stirling(0.8, customers)[customers] + options * math.log(appeal)
@@ -108,9 +110,9 @@ def test_scores_agree_with_a_sequential_sampler_in_any_layout(spark):
 
 
 def test_counts_and_baseline_are_exact_on_odd_rows(spark):
-    long_text = " ".join(Random(0).choices(["a", "B", "b", "É", "é "], k=200_000))
+    long_text = " ".join(Random(0).choices(["a", "B", "b", "É", "é\u00a0"], k=200_000))
     training = [(1, None), (2, ""), (3, " \va\tb \n"), (3, " \va\tb \n"), (4, long_text)]
-    probes = [(-place, f"{word} unknown") for place, word in enumerate(["a", "b", "É", "é ", "other"], 1)]
+    probes = [(-place, f"{word} unknown") for place, word in enumerate(["a", "b", "É", "é\u00a0", "other"], 1)]
     rows = [*training, *probes, (None, prose(0, 9))]
     found = score_documents(documents(spark, rows), F.col("doc_id") < 0, PitmanYor(burn_in=0, samples=1)).collect()
 

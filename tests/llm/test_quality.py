@@ -20,7 +20,7 @@ BREAKS_ONE_RULE = {
     "few_letters": " ".join(f"{number}x" for number in range(1000, 1060)),
     "mostly_capitals": prose(5, 60).upper(),
 }
-ODD_TEXTS = [None, "", " \n\t\v\f\r", "a b c d e", "a a a a a a", "x y 😀 z\r\n \n \nx\r\nx\r\n", prose(6, 60_000)]
+ODD_TEXTS = [None, "", " \n\t\v\f\r", "a b c d e", "a a a a a a", "x\u00a0y 😀\u2028z\r\n \n \nx\r\nx\r\n", prose(6, 60_000)]
 RANDOM_TEXTS = ["".join(Random(seed).choices(["a ", "b ", "\n", "#\t", "- ", "...\n"], k=seed)) for seed in range(150)]
 ROWS = [*enumerate([*BREAKS_ONE_RULE.values(), *ODD_TEXTS, *RANDOM_TEXTS]), *[(None, prose(7, 80) + ".")] * 2]
 

@@ -30,8 +30,10 @@ def with_shared_passages():
         return source[start : start + random.randint(330, 700)]
 
     texts = [prose(seed, seed % 7 * 20) + excerpt() + prose(-seed, seed % 3 * 30) for seed in range(1, 25)]
-    just_enough, one_short = (prose(seed, 200).encode("ascii", "ignore").decode()[:n] for seed, n in [("a", 400), ("b", 399)])
-    edges = [f"<{just_enough}>", f"[{just_enough}]", f"<{one_short}>", f"[{one_short}]", "z" * 400, "y" * 401, "é," * 900]
+    just_enough = prose("a", 200).encode("ascii", "ignore").decode()[:400]
+    one_short = prose("b", 200).encode("ascii", "ignore").decode()[:399]
+    edges = [f"<{just_enough}>", f"[{just_enough}]", f"<{one_short}>", f"[{one_short}]"]
+    edges += ["z" * 400, "y" * 401, "é," * 900]
     long_text = f"{prose('long', 25_000)} {prose('long', 120)}"
     odd = [(None, prose("twice", 90)), (None, prose("twice", 90)), (3, prose("other", 150)), (-1, None), (-2, "")]
     return [*enumerate([*texts, *edges, long_text, just_enough[:200], just_enough[200:]]), *odd]

@@ -9,7 +9,7 @@ from blotter.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from blotter.llm.tokens import Vocabulary, WordEncoder
 from tests.llm.corpus import token_ids
 
-PARTS = [*" \n\t\r\0\x1f\x85\xa0 　́,.'1aAΣé東😀", "  ", "'s", "word", "<|endoftext|>"]
+PARTS = [*" \n\t\r\0\x1f\x85\xa0\u2003\u3000\u0301,.'1aAΣé東😀", "  ", "'s", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), max_size=5)
 
 
@@ -39,5 +39,6 @@ def test_tokenizer_whose_rules_reach_across_cuts_gets_whole_texts():
 
 
 def test_special_strings_can_be_ordinary_text():
-    ids, _ = Vocabulary.load(BYTE_VOCABULARY, specials_as_text=True).encode(pa.array(["a <|endoftext|>"]), end_id=70_000)
+    vocabulary = Vocabulary.load(BYTE_VOCABULARY, specials_as_text=True)
+    ids, _ = vocabulary.encode(pa.array(["a <|endoftext|>"]), end_id=70_000)
     assert 50256 not in ids and ids[-1] == 70_000
