@@ -6,12 +6,14 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from contextlib import suppress
 from contextvars import copy_context
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from blotter.sources import storage
@@ -59,7 +61,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     defaults = own.conf.getAll
     for name, value in (spark.conf.getAll | dict(settings)).items():
         if defaults.get(name) != value:
-            own.conf.set(name, value)
+            # Settings of the whole application can't be changed in a session, and hold there anyway.
+            with suppress(AnalysisException):
+                own.conf.set(name, value)
     return own
 
 

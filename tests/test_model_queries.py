@@ -141,7 +141,8 @@ def test_run_predicts_every_test_row_and_clearly_beats_guessing(ask, sides, fami
 
 
 @pytest.mark.parametrize(
-    ("query", "patience", "limit"), [(models.boosted_trees_loss_curve, 50, 800), (models.neural_network_loss_curve, 5, 50)]
+    ("query", "patience", "limit"),
+    [(models.boosted_trees_loss_curve, 50, 800), (models.neural_network_loss_curve, 5, 50)],
 )
 def test_loss_curve_ends_a_patience_after_its_best(ask, shares, query, patience, limit):
     curve = ask(query).to_pandas()
@@ -203,7 +204,8 @@ def test_the_tree_is_close_to_one_that_tries_every_threshold(spark, medium_table
 def test_attributions_add_up_to_scores_that_beat_guessing(ask, sides):
     found = ask(explanation.boosting_row_attributions).to_pandas()
     assert not found.duplicated(["row_index", "class_label", "feature"]).any()
-    scores = found.groupby(["row_index", "class_label"]).agg({"attribution": "sum", "base_value": "max", "raw_score": "max"})
+    per_class = found.groupby(["row_index", "class_label"])
+    scores = per_class.agg({"attribution": "sum", "base_value": "max", "raw_score": "max"})
     np.testing.assert_allclose(scores.attribution + scores.base_value, scores.raw_score, atol=1e-6)
     picked = scores.raw_score.unstack().idxmax(axis=1)
     truth = sides.category[picked.index]
@@ -277,7 +279,8 @@ def test_diagnostic_queries_agree_with_the_whole_job(spark, medium_tables, sides
     assert len(tests.drop_duplicates(["feature", "class_vs_reference"])) == len(tests) == 3 * (len(factors) + 1)
     np.testing.assert_allclose(tests.z, tests.coef / tests.std_err)
     dropped = run(diagnostics.backward_elimination_log).dropna(subset="feature_dropped")
-    assert len(dropped) == summary.predictors_initial - summary.predictors_final and (dropped.best_p_value >= 0.05).all()
+    assert len(dropped) == summary.predictors_initial - summary.predictors_final
+    assert (dropped.best_p_value >= 0.05).all()
 
     influence = run(diagnostics.influence_all_rows)
     assert list(influence) == ["row_index", "category", "leverage", "cooks_distance", "threshold", "flagged"]
