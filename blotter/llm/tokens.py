@@ -167,7 +167,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_cut[blanks[_VISIBLE[data[blanks + 1]]]] = True
+    ends_its_text = is_cut[blanks + 1]
+    is_cut[blanks[_VISIBLE[data[blanks + 1]] & ~ends_its_text]] = True
     before_stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     letters = data[before_stops]
     is_cut[before_stops[(letters >= ord("a")) & (letters <= ord("z"))] + 1] = True

@@ -1,7 +1,7 @@
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -24,6 +24,7 @@ def per_text(ids, offsets):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(texts=TEXTS)
+@example(texts=["\n\n", "a"])
 def test_encoding_by_words_equals_the_tokenizer_while_words_are_forgotten(file_and_encoder, texts):
     file, encoder = file_and_encoder
     found = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
