@@ -85,6 +85,10 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.separating.get_vocab_size() <= 2**16 else "<u4")
         self.separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self.separator_id = self.separating.token_to_id(_SEPARATOR)
+        # White space before a special token is encoded as at the end of a text, so it must not be cut.
+        self.starts_word = _VISIBLE.copy()
+        for token in self.separating.get_added_tokens_decoder().values():
+            self.starts_word[token.content.encode()[0]] = False
 
         self.words = pa.array([], pa.large_string())
         self.ids, self.offsets = np.zeros(0, self.dtype), offsets_of([])
@@ -99,7 +103,7 @@ class WordEncoder:
         return ids, offsets_of(lengths)
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, word_offsets = _cut_into_words(texts)
+        words, word_offsets = _cut_into_words(texts, self.starts_word)
         coded = words.dictionary_encode()
         slots, uses = self._slots(coded.dictionary), coded.indices.to_numpy()
         starts = self.offsets[slots]
@@ -158,17 +162,17 @@ def _encoder(vocabulary: Vocabulary) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array, starts_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words, which joined give the texts again, and the offsets between the words of different texts.
 
-    A word starts at the last blank or line feed before something visible, or at a comma or stop after a letter.
+    A word starts at a blank or line feed before a byte that `starts_word`, or at a comma or stop after a letter.
     """
     data, offsets = text_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     ends_its_text = is_cut[blanks + 1]
-    is_cut[blanks[_VISIBLE[data[blanks + 1]] & ~ends_its_text]] = True
+    is_cut[blanks[starts_word[data[blanks + 1]] & ~ends_its_text]] = True
     before_stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     letters = data[before_stops]
     is_cut[before_stops[(letters >= ord("a")) & (letters <= ord("z"))] + 1] = True

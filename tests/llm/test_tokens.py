@@ -24,7 +24,7 @@ def per_text(ids, offsets):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(texts=TEXTS)
-@example(texts=["\n\n", "a"])
+@example(texts=["\n\n", "a", "\n\n<|endoftext|>"])
 def test_encoding_by_words_equals_the_tokenizer_while_words_are_forgotten(file_and_encoder, texts):
     file, encoder = file_and_encoder
     found = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
