@@ -4,9 +4,10 @@ import io
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
 from pathlib import Path
 from typing import TypeVar
@@ -38,9 +39,13 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 MAX_PARALLEL_JOBS = 8
+BROADCAST_PIECE_SETTING = "spark.broadcast.blockSize"
+SMALL_BROADCAST_PIECE = "256k"
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
+_wanting_small_pieces: Counter[SparkContext] = Counter()
+_sizing_pieces = threading.Lock()
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -67,6 +72,29 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return own
 
 
+@contextmanager
+def small_broadcast_pieces(spark: SparkSession) -> Iterator[None]:
+    """Cut broadcasts into small pieces while any thread is in here, unless the application has chosen a size.
+
+    Spark broadcasts every job's code and allocates a whole piece for it, by default 4 MB. The JVM treats that as
+    a huge object, so in a chain of short jobs it spends more time on marking its heap than on the jobs.
+    """
+    context = spark.sparkContext
+    with _sizing_pieces:
+        if ours := context in _wanting_small_pieces or not context._conf.contains(BROADCAST_PIECE_SETTING):
+            context._conf.set(BROADCAST_PIECE_SETTING, SMALL_BROADCAST_PIECE)
+            _wanting_small_pieces[context] += 1
+    try:
+        yield
+    finally:
+        with _sizing_pieces:
+            if ours:
+                _wanting_small_pieces[context] -= 1
+                if not _wanting_small_pieces[context]:
+                    del _wanting_small_pieces[context]
+                    context._conf._jconf.remove(BROADCAST_PIECE_SETTING)
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs from threads, so that one fills the slots that another leaves idle.
 
