@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.lottery import ticket
 from blotter.operators.bounded import collect_bounded, small_frame
+from blotter.operators.quantiles import row_weight
 from blotter.settings import SEED
+from blotter.sources.storage import materialize
 
 MAX_STRATA = 100_000
 _LOWEST_TICKET, _HIGHEST_TICKET = -(2**63), 2**63 - 1
@@ -29,24 +31,50 @@ def draw(df: DataFrame, strata: Sequence[str], tickets: Column, quotas: Quotas)
 
     Adds `drawn`, the number of its stratum's draws that a row is in, and `stratum_rows`, the stratum's size.
     """
-    spark = df.sparkSession
+    rows = _with_tickets(df, strata, tickets)
+    return _mark_drawn(rows, *_plan_draws(rows, quotas)).select(*df.columns, "drawn", "stratum_rows")
+
+
+def _sample(
+    df: DataFrame, strata: Sequence[str], tickets: Column, quotas: Quotas, tally: DataFrame | None
+) -> DataFrame:
+    """The rows of one draw per stratum, with `stratum_rows`.
+
+    One scan shortlists the rows up to the end of their bracket, and the draw is made among those. The strata's
+    sizes take another scan, unless there is a weighted `tally` of the same rows.
+    """
+    rows = _with_tickets(df, strata, tickets)
+    sizes, wanted = _plan_draws(rows if tally is None else _with_tickets(tally, strata, F.lit(0)), quotas)
+    ends = [(name, _bracket(size, min(rank, size))[1]) for name, size, rank in wanted]
+    limits = small_frame(df.sparkSession, ends, rows.selectExpr("_stratum", "0L AS _end").schema)
+    shortlist = materialize(rows.join(F.broadcast(limits), "_stratum").where("_ticket <= _end"))
+    return _mark_drawn(shortlist, sizes, wanted).where("drawn = 1").select(*df.columns, "stratum_rows")
+
+
+def _with_tickets(df: DataFrame, strata: Sequence[str], tickets: Column) -> DataFrame:
     # Without strata the key is 0 for all, but not as a literal, which would turn the hash joins into loops.
     stratum = F.struct(*strata) if strata else F.struct((tickets % 1).alias("everything"))
-    rows = df.withColumns({"_stratum": stratum, "_ticket": tickets})
-    sizes = collect_bounded(rows.groupBy("_stratum").count().orderBy("_stratum"), MAX_STRATA, "strata")
-    wanted = [(*found, rank) for found, ranks in zip(sizes, quotas([size for _, size in sizes])) for rank in ranks]
+    return df.withColumns({"_stratum": stratum, "_ticket": tickets})
+
+
+def _plan_draws(rows: DataFrame, quotas: Quotas) -> tuple[list[Row], list[tuple[Row, int, int]]]:
+    """Each (stratum, size), and for each draw its stratum, that size and the rank of its last ticket."""
+    counted = rows.groupBy("_stratum").agg(F.sum(row_weight(rows)))
+    sizes = collect_bounded(counted.orderBy("_stratum"), MAX_STRATA, "strata")
+    draws = zip(sizes, quotas([size for _, size in sizes]))
+    return sizes, [(*found, rank) for found, ranks in draws for rank in ranks]
 
+
+def _mark_drawn(rows: DataFrame, sizes: list[Row], wanted: list[tuple[Row, int, int]]) -> DataFrame:
     last_tickets = defaultdict(list)
     whole = [(name, _HIGHEST_TICKET) for name, size, rank in wanted if rank >= size]
     for name, last in whole + _tickets_at(rows, [entry for entry in wanted if 0 < entry[2] < entry[1]]):
         last_tickets[name].append(last)
     schema = rows.selectExpr("_stratum", "0L AS stratum_rows", "array(0L) AS _last").schema
-    limits = small_frame(spark, [(name, size, last_tickets[name]) for name, size in sizes], schema)
+    limits = small_frame(rows.sparkSession, [(name, size, last_tickets[name]) for name, size in sizes], schema)
     most_draws = max(map(len, last_tickets.values()), default=0)
     drawn = " + ".join(f"IF(_ticket <= get(_last, {i}), 1, 0)" for i in range(most_draws)) or "0"
-    return rows.join(F.broadcast(limits), "_stratum").select(
-        *df.columns, F.expr(drawn).alias("drawn"), "stratum_rows"
-    )
+    return rows.join(F.broadcast(limits), "_stratum").withColumn("drawn", F.expr(drawn))
 
 
 def _bracket(size: int, rank: int) -> list[int]:
@@ -76,21 +104,24 @@ def _tickets_at(rows: DataFrame, wanted: list[tuple[Row, int, int]]) -> list[tup
     return [(name, found[no]) for no, (name, _, _) in enumerate(wanted)]
 
 
-def uniform_sample(df: DataFrame, key: str, size: int, purpose: str, seed: int = SEED) -> DataFrame:
-    """Exactly `size` rows, or all if there are fewer, each with the same chance."""
-    drawn = draw(df, [], ticket(key, purpose, seed), lambda sizes: [[size] for _ in sizes])
-    return drawn.where("drawn = 1").select(*df.columns)
+def uniform_sample(
+    df: DataFrame, key: str, size: int, purpose: str, seed: int = SEED, tally: DataFrame | None = None
+) -> DataFrame:
+    """Exactly `size` rows, or all if there are fewer, each with the same chance. A `tally` of `df` spares a scan."""
+    return _sample(df, [], ticket(key, purpose, seed), lambda sizes: [[size] for _ in sizes], tally).select(*df.columns)
 
 
-def proportional_cap(df: DataFrame, key: str, strata: Sequence[str], cap: int, seed: int = SEED) -> DataFrame:
+def proportional_cap(
+    df: DataFrame, key: str, strata: Sequence[str], cap: int, seed: int = SEED, tally: DataFrame | None = None
+) -> DataFrame:
     """Thin a table to about `cap` rows so that strata keep their shares and none disappears.
 
     A stratum keeps its share of the cap, rounded half to even, but at least one row. `stratum_rows` tells
-    how many it had.
+    how many it had. A `tally` of `df` by the strata or finer spares a scan.
     """
 
     def quotas(sizes: list[int]) -> list[list[int]]:
         share = Fraction(cap, max(sum(sizes), cap))
         return [[max(1, round(size * share))] for size in sizes]
 
-    return draw(df, strata, ticket(key, "cap", seed), quotas).where("drawn = 1").drop("drawn")
+    return _sample(df, strata, ticket(key, "cap", seed), quotas, tally)

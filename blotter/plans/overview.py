@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import incident
+from blotter.functions.numbers import finite
 from blotter.operators.quantiles import WEIGHT
 from blotter.plans.features import read_cleaned
 from blotter.profiling import columns, counts, distributions, maps
@@ -15,12 +16,10 @@ from blotter.sources.storage import materialize
 from blotter.sources.tables import Report, has_columns, present, write_reports, write_table
 
 # The columns of two tallies, and the tables that are drawn from each without another scan.
-_TALLIES = {
-    ("date_occ", "time_occ", "area_name", TARGET): (
-        "monthly_counts weekday_by_hour year_by_category area_by_category mean_hour_by_weekday".split()
-    ),
-    ("vict_age", "time_occ", TARGET): "box_stats age_histogram age_sigma_outliers hour_density".split(),
-}
+_BY_TIME = ("date_occ", "time_occ", "area_name", "lat", "lon", TARGET)
+_BY_AGE = ("vict_age", "time_occ", TARGET)
+_TIME_TABLES = ("monthly_counts", "weekday_by_hour", "year_by_category", "area_by_category", "mean_hour_by_weekday")
+_AGE_TABLES = ("box_stats", "age_histogram", "age_sigma_outliers", "hour_density")
 
 
 def write_overview(
@@ -28,17 +27,21 @@ def write_overview(
 ) -> DataFrame:
     """Write every overview table whose columns are present, and return the counts per section."""
     incidents = read_cleaned(spark, cleaned)
+    tallies = [partial(_tally, incidents, by) for by in (_BY_TIME, _BY_AGE)]
+    by_time, by_age, by_label = in_parallel(spark, [*tallies, partial(counts.count_labels, incidents)])
     written, _ = in_parallel(
         spark,
         [
-            partial(write_reports, spark, report_folder, _reports(incidents, key, seed)),
-            partial(export_heatmap, incidents, report_folder, key=key, seed=seed),
+            partial(write_reports, spark, report_folder, _reports(incidents, by_time, by_age, by_label, key, seed)),
+            partial(export_heatmap, incidents, report_folder, key=key, seed=seed, tally=by_time),
         ],
     )
     return written["section_counts"]
 
 
-def _reports(incidents: DataFrame, key: str, seed: int) -> dict[str, Report]:
+def _reports(
+    incidents: DataFrame, by_time: DataFrame, by_age: DataFrame, by_label: DataFrame, key: str, seed: int
+) -> dict[str, Report]:
     def any_of(*names: str) -> list[str]:
         return present(incidents, names) or list(names)
 
@@ -49,13 +52,16 @@ def _reports(incidents: DataFrame, key: str, seed: int) -> dict[str, Report]:
         "iqr_outliers": (distributions.iqr_outliers, numbers),
         "box_stats": (distributions.box_stats, [TARGET, *any_of("vict_age", "time_occ")]),
         "age_histogram": (distributions.age_histogram, ["vict_age"]),
-        "location_sample": (partial(maps.location_sample, key=key, seed=seed), [key, TARGET, "lat", "lon"]),
+        "location_sample": (
+            partial(maps.location_sample, key=key, seed=seed, tally=by_time),
+            [key, TARGET, "lat", "lon"],
+        ),
         "age_hour_sample": (
-            partial(maps.age_hour_sample, key=key, seed=seed),
+            partial(maps.age_hour_sample, key=key, seed=seed, tally=by_age),
             [key, TARGET, "vict_age", "time_occ"],
         ),
-        "section_counts": (counts.section_counts, []),
-        "label_summary": (partial(columns.summarize_labels, columns=labels), labels),
+        "section_counts": (partial(counts.section_counts, label_counts=by_label), []),
+        "label_summary": (columns.commonest_labels, labels),
         "missing_values": (columns.missing_values, []),
         "columns_per_type": (columns.columns_per_type, []),
         "correlations": (columns.correlation_matrix, numbers),
@@ -67,8 +73,11 @@ def _reports(incidents: DataFrame, key: str, seed: int) -> dict[str, Report]:
         "hour_density": (distributions.hour_density, ["time_occ", TARGET]),
         "age_sigma_outliers": (distributions.age_sigma_outliers, ["vict_age"]),
     }
-    tallies = in_parallel(incidents.sparkSession, [partial(_tally, incidents, by) for by in _TALLIES])
-    sources = {name: tally for tally, names in zip(tallies, _TALLIES.values()) for name in names}
+    sources = {
+        **dict.fromkeys(_TIME_TABLES, by_time),
+        **dict.fromkeys(_AGE_TABLES, by_age),
+        "label_summary": by_label.where(F.col("column_name").isin(labels)),
+    }
     return {
         name: partial(build, sources.get(name, incidents))
         for name, (build, needs) in catalogue.items()
@@ -77,17 +86,23 @@ def _reports(incidents: DataFrame, key: str, seed: int) -> dict[str, Report]:
 
 
 def _tally(incidents: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """Count the incidents by some columns. Times are cut to the hour, and dates keep just month and weekday."""
+    """Count the incidents by some columns. Dates keep month and weekday, times the hour, and degrees their sign."""
     coarse = {
         "date_occ": F.expr("timestamp(date_sub(date_occ, int((day(date_occ) - 1) DIV 7 * 7)))"),
         "time_occ": incident.hour() * 100,
+        **{axis: F.signum(finite(axis)) for axis in ("lat", "lon")},
     }
     groups = [coarse.get(name, F.col(name)).alias(name) for name in present(incidents, by)]
     return materialize(incidents.groupBy(*groups).agg(F.count("*").alias(WEIGHT)))
 
 
 def export_heatmap(
-    incidents: DataFrame, folder: str, cap: int = maps.MAP_POINTS, key: str = "dr_no", seed: int = SEED
+    incidents: DataFrame,
+    folder: str,
+    cap: int = maps.MAP_POINTS,
+    key: str = "dr_no",
+    seed: int = SEED,
+    tally: DataFrame | None = None,
 ) -> DataFrame | None:
     """Write the heat map's point lists and the choices of its two filters as JSON lines.
 
@@ -95,7 +110,7 @@ def export_heatmap(
     """
     if not has_columns(incidents, [key, "lat", "lon", "date_occ"], "the heat map"):
         return None
-    points = write_table(maps.point_lists(incidents, cap, key, seed), f"{folder}/heatmap_points", "json")
+    points = write_table(maps.point_lists(incidents, cap, key, seed, tally), f"{folder}/heatmap_points", "json")
 
     def write_choices(column: str, table: str) -> None:
         choices = points.select(column).distinct().repartition(1).sortWithinPartitions(column)

@@ -12,7 +12,7 @@ from blotter.functions.incident import DAY_NAMES
 from blotter.functions.literals import constant
 from blotter.functions.numbers import percent
 from blotter.operators.bounded import collect_bounded, small_frame
-from blotter.operators.quantiles import row_weight, stack
+from blotter.operators.quantiles import row_weight, value_counts
 from blotter.operators.ranking import running_totals
 from blotter.settings import TARGET
 from blotter.sources.storage import materialize
@@ -49,8 +49,20 @@ SECTIONS = {
 }
 
 
-def section_counts(incidents: DataFrame) -> DataFrame:
-    """The ranked counts and shares of all `SECTIONS` whose column is present, from one scan."""
+def count_labels(incidents: DataFrame) -> DataFrame:
+    """The value counts of all `SECTIONS` whose column is present, from one scan."""
+    labels = {
+        name: (section.label() if section.label else F.col(section.source)).cast("string")
+        for name, section in SECTIONS.items()
+        if section.source in incidents.columns
+    }
+    if not labels:
+        return small_frame(incidents.sparkSession, [], "column_name string, value string, count bigint")
+    return value_counts(incidents, labels)
+
+
+def section_counts(incidents: DataFrame, label_counts: DataFrame | None = None) -> DataFrame:
+    """The ranked counts and shares of all `SECTIONS` whose column is present, from the result of `count_labels`."""
     sections = {
         name: section
         for name, section in SECTIONS.items()
@@ -59,14 +71,10 @@ def section_counts(incidents: DataFrame) -> DataFrame:
     if not sections:
         schema = "section string, label string, place int, incidents bigint, share_pct double"
         return small_frame(incidents.sparkSession, [], schema)
-    labels = {
-        name: (section.label() if section.label else F.col(section.source)).cast("string")
-        for name, section in sections.items()
-    }
-    ones = stack(incidents, labels).selectExpr("column_name AS section", "value AS label", "1 AS incidents")
+    seen = (label_counts or count_labels(incidents)).toDF("section", "label", "incidents")
     every_day = [("weekday", day, 0) for day in DAY_NAMES if "weekday" in sections]
     counts = (
-        ones.union(small_frame(incidents.sparkSession, every_day, ones.schema))
+        seen.union(small_frame(incidents.sparkSession, every_day, seen.schema))
         .groupBy("section", "label")
         .agg(F.sum("incidents").alias("incidents"), F.lit(1).alias("labels"))
     )

@@ -1,4 +1,7 @@
-"""Points and cells for maps and scatter charts."""
+"""Points and cells for maps and scatter charts.
+
+A sample first counts the rows that qualify. It takes that count from a `tally` of the incidents if given one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +18,22 @@ HOUR_JITTER = 0.4
 
 
 def location_sample(
-    incidents: DataFrame, size: int = 40_000, key: str = "dr_no", seed: int = SEED
+    incidents: DataFrame, size: int = 40_000, key: str = "dr_no", seed: int = SEED, tally: DataFrame | None = None
 ) -> DataFrame:
     """A uniform sample of located incidents, for a map of categories."""
     located = incidents.where(incident.is_located()).select(key, TARGET, "lat", "lon")
-    return uniform_sample(located, key, size, "locations", seed)
+    return uniform_sample(located, key, size, "locations", seed, tally and tally.where(incident.is_located()))
 
 
 def age_hour_sample(
-    incidents: DataFrame, size: int = 20_000, key: str = "dr_no", seed: int = SEED
+    incidents: DataFrame, size: int = 20_000, key: str = "dr_no", seed: int = SEED, tally: DataFrame | None = None
 ) -> DataFrame:
     """A uniform sample for a scatter of age against hour, with the hours jittered so that points spread."""
-    eligible = incidents.where(F.col("time_occ").isNotNull() & incident.known_age().isNotNull())
-    points = eligible.select(key, TARGET, "vict_age", incident.hour().alias("hour"))
+    eligible = F.col("time_occ").isNotNull() & incident.known_age().isNotNull()
+    points = incidents.where(eligible).select(key, TARGET, "vict_age", incident.hour().alias("hour"))
     offset = (uniform(key, "jitter", seed) * 2 - 1) * HOUR_JITTER
-    return uniform_sample(points, key, size, "ages", seed).withColumn("jittered_hour", F.col("hour") + offset)
+    sample = uniform_sample(points, key, size, "ages", seed, tally and tally.where(eligible))
+    return sample.withColumn("jittered_hour", F.col("hour") + offset)
 
 
 def _mappable(incidents: DataFrame) -> DataFrame:
@@ -40,19 +44,21 @@ def _mappable(incidents: DataFrame) -> DataFrame:
 
 
 def capped_points(
-    incidents: DataFrame, cap: int = MAP_POINTS, key: str = "dr_no", seed: int = SEED
+    incidents: DataFrame, cap: int = MAP_POINTS, key: str = "dr_no", seed: int = SEED, tally: DataFrame | None = None
 ) -> DataFrame:
     """About `cap` incidents, in proportion to category and year, with the number `available` in theirs."""
     points = _mappable(incidents).select(key, TARGET, "year", "lat", "lon")
-    kept = proportional_cap(points, key, [TARGET, "year"], cap, seed)
+    kept = proportional_cap(points, key, [TARGET, "year"], cap, seed, tally and _mappable(tally))
     return kept.withColumnRenamed("stratum_rows", "available")
 
 
-def point_lists(incidents: DataFrame, cap: int = MAP_POINTS, key: str = "dr_no", seed: int = SEED) -> DataFrame:
+def point_lists(
+    incidents: DataFrame, cap: int = MAP_POINTS, key: str = "dr_no", seed: int = SEED, tally: DataFrame | None = None
+) -> DataFrame:
     """One list of [lat, lon] pairs per category and year. The cap, which a browser needs, bounds each list."""
     pair = F.array(F.bround("lat", 5), F.bround("lon", 5))
     return (
-        capped_points(incidents, cap, key, seed)
+        capped_points(incidents, cap, key, seed, tally)
         .groupBy(F.concat_ws("||", TARGET, "year").alias("group_key"), TARGET, "year", "available")
         .agg(F.count("*").alias("kept"), F.sort_array(F.collect_list(pair)).alias("points"))
     )

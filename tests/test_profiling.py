@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.plans import overview
 from blotter.plans.overview import export_heatmap, write_overview
 from blotter.profiling import columns, counts, distributions, maps
 from blotter.queries import profiling
@@ -172,3 +173,25 @@ def test_overview_tables_from_tallies_equal_those_from_the_rows(spark, small_tab
         build = getattr(counts if name in by_time else distributions, name)
         expected = build(table(spark, small_tables, "incident_archive"))
         assert_same_table(read_table(spark, f"{tmp_path}/{name}").toArrow(), expected.toArrow())
+    expected = columns.summarize_labels(table(spark, small_tables, "incident_archive"))
+    assert rows(read_table(spark, f"{tmp_path}/label_summary")) == rows(expected)
+
+
+def test_samples_sized_by_a_tally_equal_those_sized_by_a_scan(spark, small_tables):
+    incidents = table(spark, small_tables, "incident_archive")
+    by_time, by_age = (overview._tally(incidents, by) for by in (overview._BY_TIME, overview._BY_AGE))
+    for sample, tally in (maps.location_sample, by_time), (maps.capped_points, by_time), (maps.age_hour_sample, by_age):
+        assert rows(sample(incidents, 100, tally=tally)) == rows(sample(incidents, 100))
+
+
+def test_overview_reads_the_incidents_at_most_eleven_times(spark, small_tables, tmp_path, monkeypatch):
+    incidents, rows_read = table(spark, small_tables, "incident_archive"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(overview, "read_cleaned", lambda *_: incidents.mapInArrow(counted, incidents.schema))
+    write_overview(spark, "cleaned", str(tmp_path))
+    assert 1 <= rows_read.value / incidents.count() <= 11
