@@ -154,13 +154,31 @@ def stage(df: DataFrame, purpose: str, **write_options) -> DataFrame:
 
 def stage_bucketed(df: DataFrame, purpose: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """Like `stage`, in buckets sorted by `keys`. Two such tables with as many buckets join without a shuffle."""
+    path = claim(df.sparkSession, scratch_folder(df.sparkSession, purpose))
+    return _noted(write_bucketed(df, path, keys, n_buckets), path)
+
+
+def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Write `df` to a new folder in buckets sorted by `keys`, and return it with that layout."""
     spark, name = df.sparkSession, f"blotter_{uuid.uuid4().hex}"
-    path = claim(spark, scratch_folder(spark, purpose))
-    df.write.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, "parquet", path=path)
-    staged = spark.table(name)
+    df.write.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, "parquet", path=qualified(spark, path))
+    return _unlisted(spark, name)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """What `write_bucketed` wrote in any run, with its layout, which the files alone don't tell Spark."""
+    name, by = f"blotter_{uuid.uuid4().hex}", ", ".join(keys)
+    location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {n_buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+    return _unlisted(spark, name)
+
+
+def _unlisted(spark: SparkSession, name: str) -> DataFrame:
+    table = spark.table(name)
     # The resolved table keeps its layout and files; only the catalog's entry goes.
     spark.sql(f"DROP TABLE {name}")
-    return _noted(staged, path)
+    return table
 
 
 def _noted(staged: DataFrame, path: str) -> DataFrame:

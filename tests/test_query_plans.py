@@ -8,6 +8,7 @@ from blotter.models.catalogue import fit_recommended
 from blotter.operators.splits import stratified_split
 from blotter.queries import cleaning, evaluation, features, profiling
 from blotter.queries.inputs import table
+from blotter.sources.storage import read_bucketed, write_bucketed
 
 
 @pytest.fixture
@@ -71,3 +72,10 @@ def test_reports_scan_their_table_once(spark, small_tables, plan_of, query):
 def test_additive_models_score_in_the_jvm(train, plan_of):
     plan = plan_of(fit_recommended("naive_bayes", train).predict(train.rows))
     assert shuffles(plan) == 0 and "Python" not in plan
+
+
+def test_buckets_of_an_earlier_run_join_without_a_shuffle(spark, tmp_path, plan_of):
+    path = str(tmp_path / "it's bucketed")
+    written = write_bucketed(spark.range(50), path, ["id"], 3)
+    joined = read_bucketed(spark, path, "id long", ["id"], 3).hint("merge").join(written, "id")
+    assert shuffles(plan_of(joined)) == 0 and joined.count() == 50
