@@ -51,8 +51,12 @@ def remove_repeats(
     if min_length < 1 or n_batches < 1:
         raise ValueError("The length of repeats and the number of batches must be positive.")
     texts, sampling = with_row_key(id_and_text(docs, id_col, text_col)), Sampling(min_length)
-    tiles = _first_tiles(texts, _matched_places(texts, sampling, n_batches), sampling)
-    stretches = _repeated_stretches(tiles, sampling)
+    return remove_matched(texts, _matched_places(texts, sampling, n_batches), sampling)
+
+
+def remove_matched(texts: DataFrame, places: DataFrame, sampling: Sampling) -> DataFrame:
+    """`remove_repeats` for a table of `ROW_KEY` and `text`, given all `places` that an index has reported in it."""
+    stretches = _repeated_stretches(_first_tiles(texts, places, sampling), sampling)
     by_row = stretches.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("stretches"))
     result = "doc_id long, n_bytes long, spans array<struct<start:long, end:long>>, kept binary"
     return map_batches(join_null_safe(texts, by_row, ROW_KEY, "left"), _cut_out, result)

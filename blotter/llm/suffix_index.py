@@ -14,6 +14,7 @@ suffixes are one entry with a count, so a passage in a third of all documents ma
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,6 +32,8 @@ from blotter.sources.storage import discard, stage_bucketed
 PLACE = (*ROW_KEY, "position", "before", "after")
 
 _SUFFIXES = "suffix binary, doc_id long, digest long, position int, before int, after int"
+ENTRIES = f"{_SUFFIXES}, occurrences long"
+
 _WINDOWS_AT_ONCE = 2**16
 _PORTION_BYTES = 2**22
 
@@ -62,11 +65,11 @@ class Level(NamedTuple):
 
 
 class SuffixIndex:
-    """The levels, largest first. They lie in the shared folder until `close`."""
+    """The levels, largest first. New ones lie in the shared folder until `close`; given ones are only read."""
 
-    def __init__(self, n_buckets: int):
+    def __init__(self, n_buckets: int, levels: Sequence[Level] = ()):
         self.n_buckets = n_buckets
-        self.levels: list[Level] = []
+        self.levels = list(levels)
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Index a batch of `sample_suffixes`, and return the `PLACE`s, new and earlier, that it gives a match.

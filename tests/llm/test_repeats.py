@@ -6,6 +6,7 @@ import pytest
 
 from blotter.llm.frames import id_and_text, with_row_key
 from blotter.llm.repeats import remove_repeats
+from blotter.llm.stored_index import index_batch, list_parts, remove_indexed_repeats
 from blotter.llm.suffix_index import Sampling, SuffixIndex, _merge_scan, sample_suffixes
 from tests.llm.corpus import documents, in_order, plan_of, prose
 
@@ -61,5 +62,23 @@ def test_levels_merge_like_a_binary_counter_and_later_batches_match_earlier_ones
     index.close()
 
 
+def test_a_stored_index_grows_batch_by_batch_to_the_result_of_brute_force(spark, tmp_path):
+    rows, folder = with_shared_passages(), str(tmp_path / "index")
+
+    def add(batch, some):
+        index_batch(documents(spark.newSession(), some), folder, batch, n_buckets=2)
+        return {part.n_batches: part.name for part in list_parts(spark, folder) if part.n_batches}
+
+    assert add("empty", []).keys() == {1}
+    merged = add("even", rows[::2])
+    grown = add("odd", rows[1::2])
+    assert merged.keys() == {2} and grown.keys() == {2, 1} and grown[2] == merged[2]
+    assert add("odd", rows[1::2]) == grown
+    with pytest.raises(ValueError, match="same for all batches"):
+        index_batch(documents(spark, rows), folder, "shorter", min_length=100)
+    found = remove_indexed_repeats(documents(spark, rows), folder).collect()
+    assert in_order(found) == in_order(plain_removal(rows, 400))
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, []), n_batches=2).isEmpty()
