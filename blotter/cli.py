@@ -1,19 +1,17 @@
 """The command line: one subcommand per job."""
 
-import argparse
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from blotter.command_line import Arguments, Job, Program
 from blotter.models.catalogue import SEARCHES
 from blotter.operators.cleaning import REPORT_KEY
 from blotter.operators.features import FEATURES, TOP_PREMISES, FeatureSettings
 from blotter.plans import cleaning, diagnostics, end_to_end, features, overview, prediction, publishing, training
 from blotter.plans.settings_file import BadSettings, read_settings
-from blotter.session import build_session
 from blotter.settings import SEED
 from blotter.sources.storage import temporary_staging
 from blotter.sources.tables import MissingInput, read_table
@@ -21,8 +19,6 @@ from blotter.streaming import jobs
 from blotter.streaming.feed import Feed
 from blotter.streaming.merge import publish_merged
 
-Arguments = argparse.Namespace
-
 _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the export, in ISO format (default: now)"},
     "--csv": {"action": "store_true", "help": "the export is a folder of CSV files, not Parquet"},
@@ -154,7 +150,7 @@ def _stream_metrics(spark: SparkSession, args: Arguments) -> None:
 
 
 # Each command's job, and its paths and options.
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
+_COMMANDS: dict[str, tuple[Job, str]] = {
     "clean": (_clean, "export cleaned reports --csv --as-of --lookup-folder --format"),
     "features": (_features, "cleaned features reports --without --top-premises --format"),
     "overview": (_overview, "cleaned reports --key --seed"),
@@ -179,25 +175,6 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("blotter", description="Clean, profile and classify incident reports.")
-    parser.add_argument("--master", help="Spark master URL (default: as given to spark-submit, else local)")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for argument in arguments.split():
-            command.add_argument(argument, **_OPTIONS.get(argument, {"help": "a path"}))
-    return parser
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("blotter").setLevel(logging.INFO)
-    config = dict(setting.split("=", 1) for setting in args.conf)
-    try:
-        args.job(build_session(args.master, config), args)
-    except (MissingInput, BadSettings) as error:
-        raise SystemExit(f"blotter: {error}") from error
+    description = "Clean, profile and classify incident reports."
+    Program("blotter", description, _COMMANDS, _OPTIONS, (MissingInput, BadSettings)).run(argv)
