@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar, Self
 
 import numpy as np
@@ -14,6 +15,7 @@ from blotter.evaluation.scores import likeliest
 from blotter.functions.literals import constant
 from blotter.models.arrays import matrix, nested_lists
 from blotter.models.encoding import NUMBERS, SLOTS, Encoder
+from blotter.operators.bounded import shipments
 from blotter.session import ship_library
 
 # From a batch's numbers and slots to its scores, all with one row per row.
@@ -81,7 +83,14 @@ class BatchClassifier(Classifier):
 
     @classmethod
     def score_each(cls, models: Sequence[Self], encoded: DataFrame) -> DataFrame:
-        return score_batches(encoded, [model.scorer() for model in models])
+        """Models that are too large to share a task are spread over several scans."""
+        scorers = [model.scorer() for model in models]
+
+        def scored_by(run: range) -> DataFrame:
+            scored = score_batches(encoded, scorers[run.start : run.stop])
+            return scored.withColumn("candidate", F.col("candidate") + run.start)
+
+        return reduce(DataFrame.unionByName, map(scored_by, shipments(scorers)))
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,5 +1,6 @@
 """The checked ways in which rows reach the Spark application's own process or get broadcast."""
 
+import pickle
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from blotter.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_MODEL_BYTES = 512 * 2**20
 
 
 class TooLarge(ValueError):
@@ -37,6 +39,24 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES else lookup
 
 
+def shipments(models: Sequence[object]) -> list[range]:
+    """The models' positions in runs of at most `MAX_MODEL_BYTES`, so that a task may hold any one run."""
+    starts, load = [0], 0
+    for position, size in enumerate(map(checked_size, models)):
+        if load + size > MAX_MODEL_BYTES:
+            starts.append(position)
+            load = 0
+        load += size
+    return list(map(range, starts, [*starts[1:], len(models)]))
+
+
+def checked_size(model: object) -> int:
+    """The bytes that sending `model` to a task takes, or `TooLarge` beyond `MAX_MODEL_BYTES`."""
+    if (size := len(pickle.dumps(model))) > MAX_MODEL_BYTES:
+        raise TooLarge(f"A model of {size:,} bytes is too large to send to every task.")
+    return size
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python rows as a local relation, which Spark plans by its true size and scans without Python."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

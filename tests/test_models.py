@@ -13,11 +13,12 @@ from blotter.models.catalogue import SEARCHES
 from blotter.models.logistic import LogisticParams, fit_logistic
 from blotter.models.naive_bayes import BayesParams, fit_bayes
 from blotter.models.network import NetworkParams, backpropagate, fit_networks
-from blotter.models.search import GridSearch
+from blotter.models.search import GridSearch, held_out_f1
 from blotter.models.store import load_encoder, load_model, save_encoder, save_model
 from blotter.models.training_set import TrainingSet
 from blotter.models.trees.boosting import BoostingParams
 from blotter.models.trees.splitting import TreeParams
+from blotter.operators import bounded
 from blotter.operators.splits import stratified_folds
 from blotter.sources.schemas import MODEL_ROWS
 from blotter.sources.tables import MissingInput
@@ -214,3 +215,14 @@ def test_a_model_learns_from_a_few_odd_rows(spark, model_key, inputs, labels):
 def test_training_without_rows_fails_clearly(train, model_key):
     with pytest.raises(MissingInput, match="no labelled training rows"):
         fit_quickly(model_key, TrainingSet(train.rows.limit(0)))
+
+
+def test_candidates_too_large_for_one_task_are_scored_in_turns(train, held_out, monkeypatch):
+    models = fit_bayes(train, [BayesParams(var_smoothing=floor) for floor in (1e-9, 1e-3, 1.0)])
+    together, size = held_out_f1(models, held_out), bounded.checked_size(models[0].scorer())
+    monkeypatch.setattr(bounded, "MAX_MODEL_BYTES", 2.5 * size)
+    assert bounded.shipments([model.scorer() for model in models]) == [range(0, 2), range(2, 3)]
+    assert held_out_f1(models, held_out) == pytest.approx(together) and len(set(together)) == 3
+    monkeypatch.setattr(bounded, "MAX_MODEL_BYTES", size / 2)
+    with pytest.raises(bounded.TooLarge):
+        held_out_f1(models, held_out)
