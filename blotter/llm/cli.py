@@ -37,6 +37,7 @@ _OPTIONS = {
     "--min-length": {"type": int, "default": 400, "help": "bytes of the shortest repeat; an index keeps its own"},
     "--index": {"help": "an index that holds just these documents, to use instead of sorting them"},
     "--passage-chars": {"type": int, "default": 100, "help": "length of the passages that are searched for"},
+    "--excerpt-chars": {"type": int, "default": 60, "help": "length from which a part of a passage counts too"},
     "--error-rate": {"type": float, "default": 0.1, "help": "edits allowed per character of a passage"},
     "--hold-out": {"type": int, "default": 10, "help": "one in so many documents is not learned from"},
     "--vocabulary": {"required": True, "help": "a tokenizer file, absolute or in TOKENIZER_DIR"},
@@ -104,7 +105,7 @@ def _remove_repeats(spark: SparkSession, args: Arguments) -> None:
 def _decontaminate(spark: SparkSession, args: Arguments) -> None:
     """Keep the documents that hold no passage of a benchmark."""
     docs, benchmark = _read(spark, args.documents), _read(spark, args.benchmark, ["item_id", "text"])
-    rule = decontamination.MatchRule(args.passage_chars, args.error_rate)
+    rule = decontamination.MatchRule(args.passage_chars, args.error_rate, excerpt_chars=args.excerpt_chars)
     write_table(decontamination.drop_contaminated(docs, benchmark, rule), args.output)
 
 
@@ -145,7 +146,7 @@ _COMMANDS = {
     "near-dedup": (_near_dedup, "documents output --shingle-words --max-distance"),
     "index": (_index, "documents folder batch --min-length"),
     "remove-repeats": (_remove_repeats, "documents output --min-length --index"),
-    "decontaminate": (_decontaminate, "documents benchmark output --passage-chars --error-rate"),
+    "decontaminate": (_decontaminate, "documents benchmark output --passage-chars --excerpt-chars --error-rate"),
     "mask": (_mask, "documents output"),
     "score": (_score, "documents output --hold-out"),
     "chat": (_chat, "conversations output --vocabulary --tokens --history-turns"),

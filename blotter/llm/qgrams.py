@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a passage of m characters that matches with k edits shares at least m + 1 - q (k + 1)
 q-grams with the text, and those lie on k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping
-bands of diagonals; only bands that reach the bound are aligned. The filter therefore loses no match.
+bands of diagonals, in a window that slides over the item. Where they reach the bound, the item is aligned in both
+directions from the first of them, which settles all passages through that point at once. No match is lost.
 """
 
 import sys
@@ -20,85 +21,84 @@ _BLANK = ord(" ")
 # Stands between texts and matches nothing.
 _BARRIER = 0
 _HITS_AT_ONCE = 2**19
-_ALIGNMENTS_AT_ONCE = 2**12
+_ALIGNMENTS_AT_ONCE = 2**13
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a text contains a benchmark item.
 
-    Both are lower-cased, and each run of anything but letters, marks and digits becomes one blank. An item is
-    searched for as passages of `passage_chars` that overlap by half, or whole if it is shorter. A passage
-    matches with up to `error_rate` times its length in insertions, deletions and substitutions; a short one
-    gets no more than leave it a whole q-gram. An item under `min_chars` would match by chance and never matches.
+    Both are lower-cased, and each run of anything but letters, marks and digits becomes one blank. A passage is
+    any `passage_chars` characters of an item, wherever they start, or the whole item if it is shorter. With
+    `excerpt_chars`, so is every shorter stretch down to that length. A passage matches with up to `error_rate`
+    times its length in insertions, deletions and substitutions; a short one gets no more than leave it a whole
+    q-gram. An item under `min_chars` would match by chance and never matches.
     """
 
     passage_chars: int = 100
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 30
+    excerpt_chars: int | None = None
 
     def __post_init__(self):
-        if not (1 <= self.q <= min(8, self.min_chars) and self.min_chars <= self.passage_chars):
-            raise ValueError("q must be between 1 and 8, and q <= min_chars <= passage_chars.")
+        if not (1 <= self.q <= min(8, self.min_chars) and self.min_chars <= self.shortest_passage):
+            raise ValueError("q must be between 1 and 8, and q <= min_chars <= passage_chars and excerpt_chars.")
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("The error rate must be under 1 / q, or a match need not share any q-gram.")
 
+    @property
+    def shortest_passage(self) -> int:
+        return min(self.passage_chars, self.excerpt_chars or self.passage_chars)
+
     def edit_budget(self, length):
         return np.minimum(np.floor(length * self.error_rate + 1e-9).astype(np.int64), length // self.q - 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        last = max(0, length - self.passage_chars)
-        return [*range(0, last, max(1, self.passage_chars // 2)), last] if length >= self.min_chars else []
+
+# Sixty characters are about 13 words, the usual length from which an overlap counts as a leak.
+EXCERPTS = MatchRule(excerpt_chars=60)
 
 
 class PassageIndex:
-    """The q-grams of the passages of some benchmark items, in hash buckets."""
+    """The q-grams of some benchmark items, in hash buckets."""
 
     def __init__(self, items: pa.Array, rule: MatchRule):
         self.rule = rule
         self.most_edits = int(rule.edit_budget(rule.passage_chars))
-        self.band_bits = max(self.most_edits - 1, 1).bit_length()
-        self.symbols, offsets = _normalise(items, 1)
-
-        passages = []
-        for item, (start, end) in enumerate(zip(offsets[:-1], offsets[1:] - 1)):
-            start += end > start and self.symbols[start] == _BLANK
-            end -= end > start and self.symbols[end - 1] == _BLANK
-            length = min(end - start, rule.passage_chars)
-            passages += [(item, start + first, length) for first in rule.passage_starts(end - start)]
-        self.item, self.start, self.length = np.array(passages, np.int64).reshape(-1, 3).T
-        self.budget = rule.edit_budget(self.length)
-        self.needed = self.length + 1 - rule.q * (self.budget + 1)
-
-        n_grams = self.length - rule.q + 1
-        passage, places = np.repeat(np.arange(len(passages)), n_grams), ranges(self.start, n_grams)
+        self.band_bits = max(self.most_edits - 1, 1).bit_length() + 1
+        self.symbols, self.start, self.length = _trimmed(items)
+
+        lengths = np.arange(rule.passage_chars + 1)
+        budgets = rule.edit_budget(lengths)
+        self.length_allowing = np.searchsorted(budgets, np.arange(self.most_edits + 1))
+        self.shortest = np.minimum(self.length, rule.shortest_passage)
+        # An item's passages may differ in length, so the weakest of their bounds holds.
+        bounds = lengths + 1 - rule.q * (budgets + 1)
+        bounds[rule.shortest_passage] = bounds[rule.shortest_passage :].min()
+
+        n_grams = np.where(self.length >= rule.min_chars, self.length - rule.q + 1, 0)
+        places = ranges(self.start, n_grams)
+        self.needed = np.zeros(len(self.symbols), np.int32)
+        self.needed[places] = np.repeat(bounds[self.shortest], n_grams)
         grams = self._grams(self.symbols)[places]
         self.bucket_bits = min(max(len(grams), 1).bit_length() + 3, 24)
         buckets = self._buckets(grams)
         order = np.argsort(buckets)
-        self.gram, self.passage, self.offset = grams[order], passage[order], (places - self.start[passage])[order]
+        self.gram, self.place = grams[order], places[order]
         self.bucket_start = offsets_of(np.bincount(buckets, minlength=2**self.bucket_bits)).astype(np.int32)
         self.occupied = np.diff(self.bucket_start) > 0
 
     def search(self, texts: pa.Array) -> np.ndarray:
         """Rows of (text, item, edits of its best passage), by their places, sorted."""
-        symbols, offsets = _normalise(texts, self._band_width + self.most_edits)
+        symbols, offsets = _normalise(texts, self.most_edits + 1)
         found = [np.zeros((0, 3), np.int64)]
-        for passages, diagonals in self._promising_bands(symbols):
-            for start in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
-                passage = passages[start : start + _ALIGNMENTS_AT_ONCE]
-                edits, end = self._align(symbols, passage, diagonals[start : start + _ALIGNMENTS_AT_ONCE])
-                text = np.searchsorted(offsets, end - (self.length[passage] + 1) // 2, "right") - 1
-                found.append(np.column_stack([text, self.item[passage], edits])[edits <= self.budget[passage]])
+        for anchors in self._anchors(symbols):
+            for start in range(0, anchors.shape[1], _ALIGNMENTS_AT_ONCE):
+                found.append(self._align(symbols, offsets, *anchors[:, start : start + _ALIGNMENTS_AT_ONCE]))
         matches = np.unique(np.concatenate(found), axis=0)
         return matches[run_starts(matches[:, 0] << 32 | matches[:, 1])]
 
-    @property
-    def _band_width(self) -> int:
-        """The diagonals of two counting bins, and as many on either side as an alignment can stray."""
-        return 2 * (2**self.band_bits + self.most_edits)
-
     def _grams(self, symbols: np.ndarray) -> np.ndarray:
         """A number per q-gram, from the low byte of each character. Equal numbers by chance only add candidates."""
         return eight_bytes_at(symbols.astype(np.uint8)) * (GOLDEN << 64 - 8 * self.rule.q)
@@ -106,8 +106,8 @@ class PassageIndex:
     def _buckets(self, grams: np.ndarray) -> np.ndarray:
         return (grams >> 64 - self.bucket_bits).view(np.int64)
 
-    def _promising_bands(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages with the first diagonal of a band in which they share enough q-grams with the text."""
+    def _shared_grams(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions in the texts and places in the items at which the same q-gram starts."""
         grams = self._grams(symbols)
         buckets = self._buckets(grams)
         positions = np.flatnonzero(self.occupied[buckets])
@@ -119,29 +119,70 @@ class PassageIndex:
             part = slice(part.start, part.stop + self.rule.passage_chars + self.most_edits)
             entry, position = ranges(firsts[part], sizes[part]), np.repeat(positions[part], sizes[part])
             shared = self.gram[entry] == grams[position]
-            entry, position = entry[shared], position[shared]
-            diagonal = position - self.offset[entry] + self.rule.passage_chars
-            bins = np.sort(self.passage[entry] << 40 | diagonal >> self.band_bits)
-            # In sorted order, a band has enough hits if the last that it needs lies in the same or the next bin.
-            last_needed = np.arange(len(bins)) + self.needed[bins >> 40] - 1
-            enough = (last_needed < len(bins)) & (bins.take(last_needed, mode="clip") - bins <= 1)
-            passage, first_bin = np.divmod(np.unique(bins[enough]), 2**40)
-            yield passage, (first_bin << self.band_bits) - self.rule.passage_chars - self.most_edits
-
-    def _align(self, symbols: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits from each whole passage to any stretch of text in its band, and where that ends."""
-        width, length = self._band_width, self.length[passage]
-        text = symbols.take(diagonal[:, None] + np.arange(length.max() + width), mode="clip")
-        wanted = self.symbols.take(self.start[passage, None] + np.arange(length.max()), mode="clip")
-        lanes = np.arange(width, dtype=np.int32)
-        cost = np.zeros((len(passage), width), np.int32)
-        final = cost.copy()
-        for row in range(length.max()):
-            best = cost + (text[:, row : row + width] != wanted[:, row, None])
-            np.minimum(best[:, :-1], cost[:, 1:] + 1, out=best[:, :-1])
-            cost = np.minimum.accumulate(best - lanes, axis=1) + lanes
-            np.copyto(final, cost, where=(length == row + 1)[:, None])
-        return final.min(axis=1), diagonal + length + final.argmin(axis=1)
+            yield position[shared], self.place[entry[shared]]
+
+    def _anchors(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """Positions above places at which an exact run starts, with enough shared q-grams following in its band."""
+        bits, width = self.band_bits, 2**self.band_bits
+        for positions, places in self._shared_grams(symbols):
+            anchors = []
+            for shift in (len(self.symbols), len(self.symbols) + width // 2):
+                diagonal = positions - places + shift
+                hits = np.sort((diagonal >> bits << _PLACE_BITS | places) << bits | diagonal & width - 1)
+                spot = hits >> bits
+                place = spot & 2**_PLACE_BITS - 1
+                # Sorted by band and place, a window has enough hits if the last that it needs still lies in it.
+                last_needed = np.arange(len(hits)) + self.needed[place] - 1
+                span = spot.take(last_needed, mode="clip") - spot
+                enough = np.flatnonzero((last_needed < len(hits)) & (span <= self.rule.passage_chars - self.rule.q))
+                place = place[enough]
+                position = (spot[enough] >> _PLACE_BITS << bits | hits[enough] & width - 1) - shift + place
+                before = self.symbols[place - 1]
+                continued = (symbols[position - 1] == before) & (before != _BARRIER)
+                anchors.append((position << _PLACE_BITS | place)[~continued & (symbols[position] != _BARRIER)])
+            anchors = np.sort(np.concatenate(anchors))
+            yield np.stack(np.divmod(anchors[run_starts(anchors)], 2**_PLACE_BITS))
+
+    def _align(self, symbols: np.ndarray, offsets: np.ndarray, position: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Distinct rows of (text, item, fewest edits) for the anchors through which some passage matches."""
+        item = np.searchsorted(self.start, place, "right") - 1
+        left, right = self._reach(symbols, position - 1, place - 1, -1), self._reach(symbols, position, place, 1)
+        longest = np.stack([(left[: edits + 1] + right[edits::-1]).max(axis=0) for edits in range(len(left))])
+        matched = longest >= np.maximum(self.length_allowing[:, None], self.shortest[item])
+        text = np.searchsorted(offsets, position, "right") - 1
+        return np.unique(np.column_stack([text, item, matched.argmax(axis=0)])[matched.any(axis=0)], axis=0)
+
+    def _reach(self, symbols: np.ndarray, position: np.ndarray, place: np.ndarray, step: int) -> np.ndarray:
+        """Per number of edits and anchor, how many of the item's characters align from there in one direction."""
+        most = self.most_edits
+        reach, alive = np.zeros((most + 2, len(place)), np.int32), np.arange(len(place))
+        lanes = np.arange(-most, most + 1)[:, None]
+        cost = np.tile(np.abs(lanes).astype(np.min_scalar_type(4 * most + 2)), len(place))
+        text = symbols.take(position + step * lanes, mode="clip")
+        for row in range(self.rule.passage_chars):
+            wanted = self.symbols[place[alive] + step * row]
+            above, cost = cost, cost + (text != wanted)
+            np.minimum(cost[:-1], above[1:] + 1, out=cost[:-1])
+            for skipped in (2**power for power in range(most.bit_length())):
+                np.minimum(cost[skipped:], cost[:-skipped] + skipped, out=cost[skipped:])
+            edits = np.where(wanted == _BARRIER, most + 1, cost.min(axis=0))
+            reach[edits, alive] = row + 1
+            if not len(kept := np.flatnonzero(edits <= most)):
+                break
+            if len(kept) < len(alive):
+                alive, cost, text = alive[kept], cost.take(kept, axis=1), text.take(kept, axis=1)
+            text = np.vstack([text[1:], symbols.take(position[alive] + step * (row + 1 + most), mode="clip")])
+        return np.maximum.accumulate(reach[:-1], axis=0)
+
+
+def _trimmed(items: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The folded code points of the items with barriers for their outer blanks, and each one's start and length."""
+    symbols, offsets = _normalise(items, 1)
+    start, end = offsets[:-1], offsets[1:] - 1
+    edges = np.concatenate([start, end - 1])
+    start, end = start + (symbols[start] == _BLANK), end - (symbols[end - 1] == _BLANK)
+    symbols[edges[symbols[edges] == _BLANK]] = _BARRIER
+    return symbols, start, np.maximum(end - start, 0)
 
 
 def _normalise(texts: pa.Array, barrier: int) -> tuple[np.ndarray, np.ndarray]:

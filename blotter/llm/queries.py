@@ -14,6 +14,7 @@ from blotter.llm import (
     simhash,
     token_files,
 )
+from blotter.llm.qgrams import EXCERPTS
 from blotter.llm.tokens import Vocabulary
 from blotter.sources.storage import scratch_folder
 
@@ -52,9 +53,9 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the benchmark items of which it holds a passage with up to a tenth of its characters edited."""
+    """Per document, the benchmark items of which it holds any 60 to 100 characters, up to a tenth of them edited."""
     docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_contamination(docs, benchmark)
+    return decontamination.find_contamination(docs, benchmark, EXCERPTS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

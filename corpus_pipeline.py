@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import decontamination, packing, personal_data, quality, simhash
 from blotter.llm.frames import settle
+from blotter.llm.qgrams import EXCERPTS
 from blotter.llm.queries import BYTE_VOCABULARY, corpus_table
 from blotter.llm.tokens import Vocabulary
 from blotter.sources.storage import discard
@@ -27,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a benchmark passage. Null and empty texts stay; repeated rows are judged alike."""
-    return decontamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"), EXCERPTS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

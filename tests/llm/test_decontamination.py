@@ -1,11 +1,14 @@
 import re
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from blotter.llm.decontamination import drop_contaminated, find_contamination
-from blotter.llm.qgrams import MatchRule, PassageIndex
+from blotter.llm.qgrams import EXCERPTS, MatchRule, PassageIndex
+from blotter.llm.queries import benchmark_contamination
 from tests.llm.corpus import documents, in_order, prose
 
 ITEMS = [(1, prose(1, 14)), (2, prose(2, 80)), (2, prose(2, 80)), (None, prose(3, 20)), (4, None), (5, ""), (6, "an")]
@@ -28,28 +31,35 @@ def benchmark(spark, items=ITEMS):
     return documents(spark, items, "item_id long, text string")
 
 
-def fewest_edits(passage, text):
-    costs = [0] * (len(text) + 1)
-    for row, wanted in enumerate(passage, 1):
-        above, costs = costs, [row]
-        for column, given in enumerate(text):
-            costs.append(min(above[column] + (wanted != given), above[column + 1] + 1, costs[-1] + 1))
-    return min(costs)
+def fewest_edits(item, text, longest):
+    """For each length, the fewest edits from the item's stretches at all offsets to any stretch of the text."""
+    item, text = (np.array([ord(character) for character in string]) for string in (item, text))
+    columns = np.arange(len(text) + 1)
+    costs = np.zeros((len(item) + 1, len(columns)), int)
+    for length in range(1, min(longest, len(item)) + 1):
+        above = costs[:-1]
+        costs = above + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + (item[length - 1 :, None] != text))
+        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
+        yield length, costs.min()
 
 
 def plain_search(texts, items, rule):
     def fold(text):
-        return re.sub("[^a-zé]+", " ", text.lower())
+        return re.sub(r"[\W_]+", " ", text.lower())
 
     for place, text in enumerate(map(fold, texts)):
         for number, item in enumerate(fold(item).strip() for item in items):
-            passages = [item[start : start + rule.passage_chars] for start in rule.passage_starts(len(item))]
-            edits = min((fewest_edits(passage, text) for passage in passages), default=None)
-            if passages and edits <= rule.edit_budget(len(passages[0])):
-                yield [place, number, edits]
+            shortest = max(rule.min_chars, min(len(item), rule.shortest_passage))
+            by_length = fewest_edits(item, text, rule.passage_chars)
+            allowed = [edits for length, edits in by_length if length >= shortest and edits <= rule.edit_budget(length)]
+            if allowed:
+                yield [place, number, min(allowed)]
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(30, 0.2, 3, 10), MatchRule(20, 0, 8, 8)])
+@pytest.mark.parametrize(
+    "rule", [MatchRule(), MatchRule(30, 0.2, 3, 10), MatchRule(20, 0, 8, 8), EXCERPTS, MatchRule(40, 0.2, 4, 10, 23)]
+)
 def test_filter_loses_no_match_that_full_alignment_finds(rule, monkeypatch):
     monkeypatch.setattr("blotter.llm.qgrams._HITS_AT_ONCE", 300)
     random = Random(0)
@@ -70,6 +80,26 @@ def test_filter_loses_no_match_that_full_alignment_finds(rule, monkeypatch):
     assert PassageIndex(pa.array(items), rule).search(pa.array(texts)).tolist() == expected
 
 
+@pytest.mark.parametrize(("rule", "length"), [(MatchRule(), 100), (EXCERPTS, 60)])
+def test_an_excerpt_is_found_wherever_it_starts(rule, length):
+    item = re.sub("[,.]", "", prose(20, 60))
+    texts = [f"{prose(21, 9)} {item[start : start + length]} {prose(22, 9)}" for start in range(len(item) - length + 1)]
+    found = PassageIndex(pa.array([item]), rule).search(pa.array(texts))
+    assert found.tolist() == [[place, 0, 0] for place in range(len(texts))]
+
+
+def test_query_and_pipeline_catch_excerpts_and_passages_with_bunched_edits(spark, tmp_path):
+    item = re.sub("[,.]", "", prose(20, 60))
+    # Made-up leaks: a passage, an excerpt, a passage with its middle blotted out, and too little to count.
+    texts = [item[25:125], item[77:137], item[:45] + "x" * 10 + item[55:100], item[77:117]]
+    docs, folder = documents(spark, list(enumerate(texts))), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    benchmark(spark, [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    found = benchmark_contamination(spark, folder).collect()
+    assert {row.doc_id: row.fewest_edits for row in found} == {0: 0, 1: 0, 2: 10, 3: None}
+    assert [row.doc_id for row in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()] == [3]
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 120], ids=["one_block", "several_blocks"])
 def test_leaks_are_found_and_clean_rows_left_alone(spark, block_bytes):
     found = find_contamination(documents(spark, ROWS), benchmark(spark), block_bytes=block_bytes).collect()
