@@ -8,6 +8,7 @@ null ids are treated like any other. Items that share an id, or have none, are r
 benchmark leaves every document clean, and an empty corpus gives an empty result. Other columns play no part.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrays import text_portions
 from blotter.llm.frames import free_name, id_and_text, named, settle, text_of
-from blotter.llm.qgrams import MatchRule, PassageIndex
+from blotter.llm.qgrams import MatchRule, PassageIndex, ShortItems
 from blotter.operators.ranking import running_totals
 from blotter.session import ship_library
 from blotter.sources.storage import discard
 
+log = logging.getLogger(__name__)
+
 BLOCK_BYTES = 2**21
 
 _MATCHES = "array<struct<item_id:long, edits:long>>"
@@ -65,7 +68,7 @@ def _with_matches(
     docs: DataFrame, text_col: str, name: str, benchmark: DataFrame, rule: MatchRule, block_bytes: int
 ) -> DataFrame:
     ship_library(docs.sparkSession)
-    searched, stored = docs.withColumn(name, F.array().cast(_MATCHES)), []
+    searched, stored, n_skipped = docs.withColumn(name, F.array().cast(_MATCHES)), [], 0
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         if number:
             # Ending the pass here keeps one block at a time in a worker's memory.
@@ -74,6 +77,9 @@ def _with_matches(
             stored = [searched]
         block = docs.sparkSession.sparkContext.broadcast(items)
         searched = searched.withColumn(name, F.concat(named(name), _search(text_of(text_col), block, rule)))
+        n_skipped += ShortItems(items["text"].combine_chunks(), rule).n_skipped
+    if n_skipped:
+        log.warning("%d benchmark items are empty or too short to mean anything, and are not searched for", n_skipped)
     return searched
 
 

@@ -4,13 +4,14 @@ By the q-gram lemma, a passage of m characters that matches with k edits shares
 q-grams with the text, and those lie on k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping
 bands of diagonals, in a window that slides over the item. Where they reach the bound, the item is aligned in both
 directions from the first of them, which settles all passages through that point at once. No match is lost.
+Items too short to be allowed any edits are looked up whole, in a trie.
 """
 
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from unicodedata import category
+from unicodedata import category, east_asian_width
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,17 @@ _BARRIER = 0
 _HITS_AT_ONCE = 2**19
 _ALIGNMENTS_AT_ONCE = 2**13
 _PLACE_BITS = 31
+_SYMBOL_BITS = sys.maxunicode.bit_length()
+# Scripts without blanks between words: Thai and Lao, Burmese, Khmer, and the blocks of Han and kana.
+_UNSPACED = [
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x2E80, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+]
 
 
 @dataclass(frozen=True)
@@ -33,7 +45,11 @@ class MatchRule:
     any `passage_chars` characters of an item, wherever they start, or the whole item if it is shorter. With
     `excerpt_chars`, so is every shorter stretch down to that length. A passage matches with up to `error_rate`
     times its length in insertions, deletions and substitutions; a short one gets no more than leave it a whole
-    q-gram. An item under `min_chars` would match by chance and never matches.
+    q-gram.
+
+    With edits, an item under `min_chars` would match by chance, so it must occur whole and unchanged between word
+    boundaries. Only an item under `min_exact_chars`, such as "yes", says too little to be searched for; there a wide
+    character, as in Chinese, Japanese or Korean, counts twice.
     """
 
     passage_chars: int = 100
@@ -41,6 +57,7 @@ class MatchRule:
     q: int = 8
     min_chars: int = 30
     excerpt_chars: int | None = None
+    min_exact_chars: int = 8
 
     def __post_init__(self):
         if not (1 <= self.q <= min(8, self.min_chars) and self.min_chars <= self.shortest_passage):
@@ -68,6 +85,7 @@ class PassageIndex:
         self.most_edits = int(rule.edit_budget(rule.passage_chars))
         self.band_bits = max(self.most_edits - 1, 1).bit_length() + 1
         self.symbols, self.start, self.length = _trimmed(items)
+        self.short_items = ShortItems(items, rule)
 
         lengths = np.arange(rule.passage_chars + 1)
         budgets = rule.edit_budget(lengths)
@@ -92,7 +110,7 @@ class PassageIndex:
     def search(self, texts: pa.Array) -> np.ndarray:
         """Rows of (text, item, edits of its best passage), by their places, sorted."""
         symbols, offsets = _normalise(texts, self.most_edits + 1)
-        found = [np.zeros((0, 3), np.int64)]
+        found = [np.zeros((0, 3), np.int64), *self.short_items.search(symbols, offsets)]
         for anchors in self._anchors(symbols):
             for start in range(0, anchors.shape[1], _ALIGNMENTS_AT_ONCE):
                 found.append(self._align(symbols, offsets, *anchors[:, start : start + _ALIGNMENTS_AT_ONCE]))
@@ -175,6 +193,63 @@ class PassageIndex:
         return np.maximum.accumulate(reach[:-1], axis=0)
 
 
+class ShortItems:
+    """The items under `min_chars` in a trie. `n_skipped` counts those that say too little to be in it."""
+
+    def __init__(self, items: pa.Array, rule: MatchRule):
+        symbols, start, length = _trimmed(items)
+        short = np.flatnonzero(length < rule.min_chars)
+        widths = np.array([_width(symbols[start[item] : start[item] + length[item]]) for item in short])
+        item = short[widths >= max(rule.min_exact_chars, 1)]
+        self.n_skipped = len(short) - len(item)
+
+        # Per depth: the sorted edges, whose places number the nodes, and the nodes at which items end, with those.
+        self.levels = []
+        node = np.zeros(len(item), np.int64)
+        while len(item):
+            depth = len(self.levels)
+            edges, node = np.unique(node << _SYMBOL_BITS | symbols[start[item] + depth], return_inverse=True)
+            ends = length[item] == depth + 1
+            order = np.argsort(node[ends])
+            self.levels.append((edges, node[ends][order], item[ends][order]))
+            item, node = item[~ends], node[~ends]
+
+    def search(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of (text, item, 0) for the items that stand between word boundaries in the normalised texts."""
+        if not self.levels:
+            return
+        boundary = _separators()[symbols]
+        boundary[1:] |= boundary[:-1].copy()
+        position = np.flatnonzero(boundary & (symbols > _BLANK))
+        node = np.zeros(len(position), np.int64)
+        for edges, last_nodes, items in self.levels:
+            edge = node << _SYMBOL_BITS | symbols[position]
+            node = np.searchsorted(edges, edge)
+            known = edges.take(node, mode="clip") == edge
+            position, node = position[known] + 1, node[known]
+            whole = boundary[position]
+            text = np.searchsorted(offsets, position[whole], "right") - 1
+            text, reached = np.divmod(np.unique(text << 32 | node[whole]), 2**32)
+            first = np.searchsorted(last_nodes, reached)
+            counts = np.searchsorted(last_nodes, reached, "right") - first
+            item = items[ranges(first, counts)]
+            yield np.column_stack([np.repeat(text, counts), item, np.zeros_like(item)])
+
+
+def _width(symbols: np.ndarray) -> int:
+    return sum(2 if east_asian_width(chr(symbol)) == "W" else 1 for symbol in symbols.tolist())
+
+
+@cache
+def _separators() -> np.ndarray:
+    """Per code point, whether a word may end on either side of it."""
+    separates = np.zeros(sys.maxunicode + 1, bool)
+    separates[[_BLANK, _BARRIER]] = True
+    for first, last in _UNSPACED:
+        separates[first : last + 1] = True
+    return separates
+
+
 def _trimmed(items: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The folded code points of the items with barriers for their outer blanks, and each one's start and length."""
     symbols, offsets = _normalise(items, 1)

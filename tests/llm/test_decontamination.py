@@ -55,6 +55,8 @@ def plain_search(texts, items, rule):
             allowed = [edits for length, edits in by_length if length >= shortest and edits <= rule.edit_budget(length)]
             if allowed:
                 yield [place, number, min(allowed)]
+            elif rule.min_exact_chars <= len(item) < rule.min_chars and f" {item} " in f" {text} ":
+                yield [place, number, 0]
 
 
 @pytest.mark.parametrize(
@@ -108,6 +110,28 @@ def test_leaks_are_found_and_clean_rows_left_alone(spark, block_bytes):
     assert {row.doc_id: row.fewest_edits for row in found if row.contaminated} == {0: 0, 1: 2, 2: 0, 3: 0}
 
 
+def test_short_items_match_whole_between_word_boundaries(spark, caplog):
+    # Made-up questions, and texts that hold them or nearly do.
+    items = ["Who wrote Emma?", "who wrote emma", "Who wrote Emma first?", "今天天气好吗？", "What is 2+2?"]
+    items += ["yes", "?!"]
+    cases = {
+        "Say, WHO wrote\n'Emma' first": [0, 1, 2],
+        "who wrote emma": [0, 1],
+        "Who wrote Emmanuel?": [],
+        "Who wrote Emme?": [],
+        "他问今天天气好吗然后走了": [3],
+        "请问what is 2+2呢": [4],
+        "Somewhat is 2+2": [],
+        "Yes, who wrote": [],
+        "Emma?!": [],
+    }
+    docs, questions = documents(spark, list(enumerate(cases))), benchmark(spark, list(enumerate(items)))
+    found = sorted(find_contamination(docs, questions).collect())
+    assert [row.item_ids for row in found] == list(cases.values())
+    assert {row.fewest_edits for row in found if row.contaminated} == {0}
+    assert "2 benchmark items are empty or too short" in caplog.text
+
+
 def test_filter_keeps_clean_rows_with_all_columns(spark):
     clean = documents(spark, [row for row in ROWS if not LEAKS[row[0]][1]])
     assert in_order(drop_contaminated(documents(spark, ROWS), benchmark(spark)).collect()) == in_order(clean.collect())
