@@ -24,14 +24,17 @@ from blotter.session import in_parallel
 
 # Adam's usual decay rates and its guard against division by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+# Replicas are added only while an epoch keeps this many averages for each; with fewer steps, training falls short.
+_AVERAGES_PER_REPLICA = 8
 
 
 @dataclass(frozen=True)
 class NetworkParams:
     """Training stops after `patience` epochs that don't lower the validation loss by `min_improvement`.
 
-    `replicas` tasks train side by side and are averaged after about `steps_per_average` batches each. More of
-    them shorten an epoch but leave it fewer steps, so raise their number as tables grow to many millions.
+    At least `replicas` tasks train side by side and are averaged after about `steps_per_average` batches each.
+    More of them shorten an epoch but leave it fewer steps, so on large tables both their number and the steps
+    grow with the square root of the rows. The size of the cluster plays no part.
     """
 
     learning_rate: float = 1e-3
@@ -70,10 +73,12 @@ def fit_networks(train: TrainingSet, candidates: Sequence[NetworkParams]) -> lis
 
 def _fit_network(train: TrainingSet, params: NetworkParams) -> Network:
     train.require_rows()
-    encoder, replicas = train.encoder, params.replicas
+    encoder = train.encoder
     sizes = [encoder.width, *params.hidden_layers, len(train.classes)]
     # A partition holds what one replica sees between two averages.
-    partitions = replicas * math.ceil(train.n_rows / (replicas * params.steps_per_average * params.batch_size))
+    needed = math.ceil(train.n_rows / (params.steps_per_average * params.batch_size))
+    replicas = max(params.replicas, math.isqrt(needed // _AVERAGES_PER_REPLICA))
+    partitions = replicas * math.ceil(needed / replicas)
     # `state` stacks the weights and Adam's two moment estimates.
     state, steps = _initial_state(sizes, train.seed), 0.0
     history, best_epoch, best_weights = [], 0, state[0]

@@ -12,7 +12,7 @@ from blotter.models.blocks import Blocks
 from blotter.models.catalogue import SEARCHES
 from blotter.models.logistic import LogisticParams, fit_logistic
 from blotter.models.naive_bayes import BayesParams, fit_bayes
-from blotter.models.network import NetworkParams, backpropagate, fit_networks
+from blotter.models.network import NetworkParams, _train_replica, backpropagate, fit_networks
 from blotter.models.search import GridSearch, held_out_f1
 from blotter.models.store import load_encoder, load_model, save_encoder, save_model
 from blotter.models.training_set import TrainingSet
@@ -145,15 +145,23 @@ def test_network_stops_early_and_keeps_its_best_epoch(spark, train):
     assert (chances.argmax(axis=1) == y).mean() == pytest.approx(best.val_accuracy)
 
 
-def test_a_networks_steps_per_epoch_grow_with_the_rows(train, monkeypatch):
+@pytest.fixture
+def averages(monkeypatch):
+    """The tasks, rows and step count of each training pass."""
     averages, subtotal = [], Blocks.subtotal
 
     def recorded(self, measure, partitions):
-        n_rows, _, steps, _ = outcome = subtotal(self, measure, partitions)
-        averages.append((len(partitions), n_rows, steps / n_rows))
+        outcome = subtotal(self, measure, partitions)
+        if measure.func is _train_replica:
+            n_rows, _, steps, _ = outcome
+            averages.append((len(partitions), n_rows, steps / n_rows))
         return outcome
 
     monkeypatch.setattr(Blocks, "subtotal", recorded)
+    return averages
+
+
+def test_a_networks_steps_per_epoch_grow_with_the_rows(train, averages):
     params = NetworkParams(hidden_layers=(4,), batch_size=1, max_epochs=1, replicas=3, steps_per_average=25)
     for data in (TrainingSet(train.rows.where("row_index % 4 = 0")), train):
         averages.clear()
@@ -163,6 +171,17 @@ def test_a_networks_steps_per_epoch_grow_with_the_rows(train, monkeypatch):
         assert sum(n_rows) == data.n_rows * 9 // 10 and steps[-1] == pytest.approx(sum(n_rows) / 3, rel=0.15)
 
 
+def test_a_network_spreads_a_larger_table_over_more_tasks(train, averages):
+    params, last_steps = NetworkParams(hidden_layers=(4,), batch_size=1, max_epochs=1, steps_per_average=4), 0
+    for data, expected in ((TrainingSet(train.rows.where("row_index % 4 = 0")), 2), (train, 4)):
+        averages.clear()
+        fit_networks(data, [params])
+        replicas, n_rows, steps = zip(*averages)
+        assert set(replicas) == {expected} and sum(n_rows) == data.n_rows * 9 // 10
+        assert steps[-1] > last_steps
+        last_steps = steps[-1]
+
+
 def test_cross_validation_equals_a_loop_over_folds(train):
     search = GridSearch(fit_bayes, BayesParams(), {"var_smoothing": (1e-3, 0.1, 0.1)})
     results = search.tune(train).results.collect()
