@@ -10,7 +10,7 @@ from tests.invented import labelled_rows
 
 def test_crowns_share_their_passes_however_many_shuffles_the_subtrees_need(spark, monkeypatch):
     """With one feature per split, some large node draws a constant one and is counted again in full."""
-    train = TrainingSet(labelled_rows(spark, range(300)).replace(list(range(2, 13)), 1, "month"))
+    train = TrainingSet(labelled_rows(spark, range(300)).replace(list(range(24)), 1, ["hour", "month"]))
     params = TreeParams(trees=24, randomised=True, max_depth=2, max_features=1)
     (expected,) = fit_forests(train, [params])
     levels, large_children = [], growing._large_children
